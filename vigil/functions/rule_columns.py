@@ -15,14 +15,22 @@ rule text); readings never do.
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from vigil.functions.rule_language import OPCODES, compile_rule
+from vigil.functions import rule_language
+from vigil.functions.rule_language import OPCODES, compile_rule_text
+
+# The rule compiler runs in Python workers. Ship its two modules with the UDF,
+# so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(rule_language)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COMPILED_TYPE = T.StructType(
     [
@@ -41,9 +49,13 @@ PROGRAM_TYPE = "array<struct<op:int,arg:double>>"
 @pandas_udf(COMPILED_TYPE)
 def compile_rules_udf(rules: pd.Series) -> pd.DataFrame:
     """Parse a batch of rule texts into status, shape, params and program."""
-    rows = []
+    rows, seen = [], {}
     for text in rules:
-        c = compile_rule(None if text is None or (isinstance(text, float) and math.isnan(text)) else text)
+        if text is None or (isinstance(text, float) and math.isnan(text)):
+            text = None
+        c = seen.get(text)
+        if c is None:
+            c = seen[text] = compile_rule_text(text)
         rows.append(
             (
                 c.status,

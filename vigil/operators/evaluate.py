@@ -14,6 +14,7 @@ is not ``ok`` (``invalid_rule``, ``non_boolean_rule``) and ``null_verdict``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -125,24 +126,42 @@ def verdict_expression(rule_set: RuleSet, value: Column) -> Column:
     return F.when(value.isNull() & ~cmp_only, F.lit(None).cast("boolean")).otherwise(evaluated)
 
 
-def evaluate(readings: DataFrame, rule_set: RuleSet, tag: str = "tagName", value: str = "value", **limits) -> DataFrame:
+def evaluate(
+    readings: DataFrame,
+    rule_set: RuleSet,
+    tag: str = "tagName",
+    value: str = "value",
+    prior_reason: str | None = None,
+    condition: Callable[[DataFrame, DataFrame], Column] | None = None,
+    **limits,
+) -> DataFrame:
     """Add ``rule``, ``isAlarm`` and ``reason`` to every reading.
 
-    One output row per input row: rule tags are unique, and the join is a left
-    join. ``isAlarm`` is null exactly when ``reason`` is set.
+    One output row per input row: the join is a left join and at most one rule
+    matches a reading (tags are unique among rules; ``condition`` may narrow
+    the match further, e.g. to the rule version in force). A reading whose
+    ``prior_reason`` column is set keeps that reason. ``isAlarm`` is null
+    exactly when ``reason`` is set.
     """
     side = rule_set.join_side(**limits)
-    joined = readings.join(side, tag_matches(readings[tag], side[f"{_R}tag"]), "left")
+    on = tag_matches(readings[tag], side[f"{_R}tag"])
+    if condition is not None:
+        on = on & condition(readings, side)
+    joined = readings.join(side, on, "left")
     status = F.col(f"{_R}status")
     with_verdict = joined.withColumn("_verdict", F.when(status == OK, verdict_expression(rule_set, F.col(value))))
-    reason = (
-        F.when(F.col(tag).isNull() | (F.col(tag) == ""), F.lit(MISSING_TAG))
-        .when(F.col(f"{_R}found").isNull(), F.lit(NO_RULE))
-        .when(status != OK, status)
-        .when(F.col("_verdict").isNull(), F.lit(NULL_VERDICT))
-    )
+    arms = [] if prior_reason is None else [(F.col(prior_reason).isNotNull(), F.col(prior_reason))]
+    arms += [
+        (F.col(tag).isNull() | (F.col(tag) == ""), F.lit(MISSING_TAG)),
+        (F.col(f"{_R}found").isNull(), F.lit(NO_RULE)),
+        (status != OK, status),
+        (F.col("_verdict").isNull(), F.lit(NULL_VERDICT)),
+    ]
+    reason = F.when(*arms[0])
+    for cond, val in arms[1:]:
+        reason = reason.when(cond, val)
     return with_verdict.select(
-        *readings.columns,
+        *[c for c in readings.columns if c != prior_reason],
         *[F.col(f"{_R}{c}").alias(c) for c in rule_set.extra],
         F.col(f"{_R}rule").alias("rule"),
         F.when(reason.isNull(), F.col("_verdict")).alias("isAlarm"),
