@@ -112,14 +112,18 @@ def tag_matches(readings_tag: Column, rule_tag: Column) -> Column:
     return (readings_tag == rule_tag) & (readings_tag != F.lit(""))
 
 
-def verdict_expression(rule_set: RuleSet, value: Column) -> Column:
-    """The rule's boolean value with ``x`` bound to ``value`` (null when it has none)."""
+def verdict_expression(rule_set: RuleSet, x: Column, value: Column) -> Column:
+    """The rule's boolean value with ``x`` bound (null when it has none).
+
+    ``x`` is the value already bound for the row's rule (see :func:`bind_x`),
+    so every arm reads one column instead of repeating the binding.
+    """
     params = F.col(f"{_R}params")
     cmp_only = F.col(f"{_R}cmp_only")
-    generic = program_expression(F.col(f"{_R}program"), bind_x(value, cmp_only))
+    generic = program_expression(F.col(f"{_R}program"), x)
     expr = None
-    for i, (shape, shape_cmp_only) in enumerate(rule_set.shapes):
-        arm = shape_expression(shape, params, bind_x(value, shape_cmp_only))
+    for i, (shape, _) in enumerate(rule_set.shapes):
+        arm = shape_expression(shape, params, x)
         cond = F.col(f"{_R}arm") == i
         expr = F.when(cond, arm) if expr is None else expr.when(cond, arm)
     evaluated = generic if expr is None else expr.otherwise(generic)
@@ -149,7 +153,9 @@ def evaluate(
         on = on & condition(readings, side)
     joined = readings.join(side, on, "left")
     status = F.col(f"{_R}status")
-    with_verdict = joined.withColumn("_verdict", F.when(status == OK, verdict_expression(rule_set, F.col(value))))
+    bound = joined.withColumn("_x", bind_x(F.col(value), F.col(f"{_R}cmp_only")))
+    verdict = verdict_expression(rule_set, F.col("_x"), F.col(value))
+    with_verdict = bound.withColumn("_verdict", F.when(status == OK, verdict))
     arms = [] if prior_reason is None else [(F.col(prior_reason).isNotNull(), F.col(prior_reason))]
     arms += [
         (F.col(tag).isNull() | (F.col(tag) == ""), F.lit(MISSING_TAG)),

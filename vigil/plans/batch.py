@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vigil import TOPIC
 from vigil.functions import codecs
 from vigil.operators import evaluate as ev
+from vigil.operators.partitioning import by_tag, spread
 from vigil.operators import positions as pos
 from vigil.operators import rules as rule_ops
 from vigil.sinks import files
@@ -61,7 +62,9 @@ def _evaluated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _evaluated_messages(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
     """Every topic message decoded and evaluated, as the alarm service does per batch."""
-    decoded = codecs.decode_messages(_messages(spark, tables_dir, topic)).withColumnRenamed("reason", "decode_reason")
+    decoded = codecs.decode_messages(spread(_messages(spark, tables_dir, topic))).withColumnRenamed(
+        "reason", "decode_reason"
+    )
     return ev.evaluate(decoded, _rule_set(spark, tables_dir), prior_reason="decode_reason")
 
 
@@ -70,7 +73,7 @@ def _evaluated_messages(spark: SparkSession, tables_dir: str, topic: str = TOPIC
 
 def decode_readings(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
     """Each message of the readings topic as a typed reading, or the reason it is not one."""
-    messages = _messages(spark, tables_dir, topic).select("msg_partition", "msg_offset", "value")
+    messages = spread(_messages(spark, tables_dir, topic).select("msg_partition", "msg_offset", "value"))
     return codecs.decode_messages(messages).select(
         "msg_partition", "msg_offset", "tagName", "dataTime", "value", "reason"
     )
@@ -150,7 +153,7 @@ def skip_failed_evaluations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skip_malformed(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
     """Undecodable messages with position, original text and reason, via a quarantine table."""
     out = os.path.join(new_run_dir(spark, "skip_malformed"), "quarantine")
-    decoded = codecs.decode_messages(_messages(spark, tables_dir, topic).select("msg_partition", "msg_offset", "value"))
+    decoded = codecs.decode_messages(spread(_messages(spark, tables_dir, topic).select("msg_partition", "msg_offset", "value")))
     decoded.where(F.col("reason").isNotNull()).select(
         "msg_partition", "msg_offset", F.col("message").alias("value"), "reason"
     ).write.parquet(out)
@@ -159,9 +162,9 @@ def skip_malformed(spark: SparkSession, tables_dir: str, topic: str = TOPIC) ->
 
 def partition_by_tag(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """Decoded readings hash-partitioned by tag: each tag's rows in one partition."""
-    decoded = decode_readings(spark, tables_dir).where(F.col("reason").isNull())
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return decoded.select("tagName", "dataTime", "value").repartition(n, "tagName")
+    decoded = codecs.decode_messages(_messages(spark, tables_dir).select("value"))
+    readings = decoded.where(F.col("reason").isNull()).select("tagName", "dataTime", "value")
+    return by_tag(readings, partitions)
 
 
 def alarm_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,10 +53,11 @@ def run_service(
     rules=None,
     source_filter: Column | None = None,
     root: str | None = None,
+    alarm_layout: str = files.BUCKETED,
 ) -> str:
     """Run the alarm service over the topic until caught up; returns its output folder."""
     root = root or new_run_dir(spark, name)
-    service = AlarmService(rules or current_rules(spark, tables_dir), root, keyed=keyed)
+    service = AlarmService(rules or current_rules(spark, tables_dir), root, keyed=keyed, alarm_layout=alarm_layout)
     stream = _messages_stream(spark, tables_dir, topic)
     if source_filter is not None:
         stream = stream.where(source_filter)
@@ -86,7 +87,8 @@ def write_alarms(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> Da
 
 def route_alarms_by_tag(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
     """Every per-tag location of the alarm store, tag taken from the location name."""
-    return files.read_alarm_store(spark, run_service(spark, tables_dir, "route_alarms_by_tag", topic))
+    root = run_service(spark, tables_dir, "route_alarms_by_tag", topic, alarm_layout=files.PER_TAG)
+    return files.read_alarm_store(spark, root, files.PER_TAG)
 
 
 def alarms_for_tag(spark: SparkSession, tables_dir: str, tag: str = HOT_TAG, topic: str = TOPIC) -> DataFrame:

@@ -1,13 +1,20 @@
 """File sinks of the alarm service.
 
 Every writer is idempotent per micro-batch: rows are written under a
-``batch_id`` partition with dynamic partition overwrite, so a replayed batch
+``batch_id`` partition that the batch overwrites, so a replayed batch
 replaces exactly what its first attempt wrote, and no verdict is lost or
 repeated after a restart.
 
 * verdicts: JSON messages (one per line), as a result topic would carry them;
-* alarm store ``alarm_data``: one folder per tag (``tagName=<tag>``), so each
-  tag's alarm snapshots are their own collection;
+* alarm snapshots, in one of two layouts:
+
+  - ``alarm_store`` (default): hash buckets of the tag, rows sorted by tag,
+    so a batch writes a bounded number of files however many tags alarm, and
+    reading one tag touches one bucket and skips row groups by tag range;
+  - ``alarm_data``: one folder per tag (``tagName=<tag>``) within each
+    batch's folder, each tag's snapshots a collection of their own; one file
+    per tag and batch, so use it where the number of tags is moderate;
+
 * quarantine: rejected messages and readings with their reason.
 """
 
@@ -24,8 +31,13 @@ from vigil.functions.codecs import decode_result, encode_alarm, encode_result
 
 RESULTS = "results"
 ALARM_DATA = "alarm_data"
+ALARM_STORE = "alarm_store"
 QUARANTINE = "quarantine"
 
+PER_TAG = "per_tag"
+BUCKETED = "bucketed"
+DEFAULT_BUCKETS = 64
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("stage", T.StringType()),
@@ -65,15 +77,36 @@ def write_verdicts_kafka(verdicts: DataFrame, bootstrap_servers: str, topic: str
     )
 
 
-def write_alarm_snapshots(alarms: DataFrame, root: str, batch_id: int) -> None:
-    """Append alarm snapshots to the per-tag alarm store.
+def tag_bucket(tag, buckets: int = DEFAULT_BUCKETS):
+    """The alarm store bucket of a tag (a column or a literal tag)."""
+    col = F.lit(tag) if isinstance(tag, str) else tag
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
 
-    A rebalance by tag lets adaptive execution split a hot tag across tasks
-    while keeping small tags together, so each tag gets few files per batch.
+def write_alarm_snapshots(
+    alarms: DataFrame, root: str, batch_id: int, layout: str = BUCKETED, buckets: int = DEFAULT_BUCKETS
+) -> None:
+    """Append one batch of alarm snapshots to the alarm store.
+
+    Bucketed: a rebalance on the bucket lets adaptive execution split a hot
+    tag's bucket across tasks and merge small ones; rows are sorted by tag.
+    Per tag: a hash repartition on the tag over the session's shuffle
+    partitions writes the tag folders in parallel, one file per tag.
     """
-    out = alarms.select("tagName", "rule", "dataTime", "value", F.lit(batch_id).alias("batch_id"))
-    out = out.hint("rebalance", "tagName")
-    _overwrite_batch(out, "tagName", "batch_id").parquet(os.path.join(root, ALARM_DATA))
+    out = alarms.select("tagName", "rule", "dataTime", "value", F.lit(batch_id).cast("bigint").alias("batch_id"))
+    if layout == PER_TAG:
+        n = int(alarms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.drop("batch_id").repartition(n, "tagName")
+        batch_dir = os.path.join(root, ALARM_DATA, f"batch_id={batch_id}")
+        # Tasks commit their own tag folders; the job commit then has no per-folder
+        # merge. A batch that fails midway is rewritten whole by its replay.
+        out.write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy(
+            "tagName"
+        ).parquet(batch_dir)
+        return
+    out = out.withColumn("tag_bucket", tag_bucket(F.col("tagName"), buckets))
+    out = out.hint("rebalance", "tag_bucket").sortWithinPartitions("tag_bucket", "tagName")
+    _overwrite_batch(out, "batch_id", "tag_bucket").parquet(os.path.join(root, ALARM_STORE))
 
 
 def write_quarantine(rejects: DataFrame, root: str, batch_id: int) -> None:
@@ -101,7 +134,7 @@ def read_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return parsed.select("r.tagName", "r.isAlarm", "r.dataTime")
 
 
-ALARM_STORE_SCHEMA = T.StructType(
+PER_TAG_SCHEMA = T.StructType(
     [
         T.StructField("rule", T.StringType()),
         T.StructField("dataTime", T.LongType()),
@@ -111,19 +144,42 @@ ALARM_STORE_SCHEMA = T.StructType(
     ]
 )
 
+BUCKETED_SCHEMA = T.StructType(
+    [
+        T.StructField("tagName", T.StringType()),
+        T.StructField("rule", T.StringType()),
+        T.StructField("dataTime", T.LongType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("tag_bucket", T.IntegerType()),
+    ]
+)
+
 
-def read_alarm_store(spark: SparkSession, root: str) -> DataFrame:
-    """All alarm snapshots, the tag taken from each folder name.
+def read_alarm_store(spark: SparkSession, root: str, layout: str = BUCKETED) -> DataFrame:
+    """All alarm snapshots. In the per-tag layout the tag comes from the folder name.
 
-    The explicit schema keeps tags such as ``0007`` as text.
+    Explicit schemas keep tags such as ``0007`` as text.
     """
-    df = _read(spark, ALARM_STORE_SCHEMA, "parquet", os.path.join(root, ALARM_DATA))
+    if layout == PER_TAG:
+        df = _read(spark, PER_TAG_SCHEMA, "parquet", os.path.join(root, ALARM_DATA))
+    else:
+        df = _read(spark, BUCKETED_SCHEMA, "parquet", os.path.join(root, ALARM_STORE))
     return df.select("tagName", "rule", "dataTime", "value")
 
 
-def read_alarms_of_tag(spark: SparkSession, root: str, tag: str) -> DataFrame:
-    """The alarm snapshots stored for exactly ``tag`` (partition-pruned)."""
-    return read_alarm_store(spark, root).where(F.col("tagName") == tag)
+def read_alarms_of_tag(
+    spark: SparkSession, root: str, tag: str, layout: str = BUCKETED, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """The alarm snapshots stored for exactly ``tag``; only its folder or bucket is read."""
+    if layout == PER_TAG:
+        df = _read(spark, PER_TAG_SCHEMA, "parquet", os.path.join(root, ALARM_DATA))
+        return df.where(F.col("tagName") == tag).select("tagName", "rule", "dataTime", "value")
+    df = _read(spark, BUCKETED_SCHEMA, "parquet", os.path.join(root, ALARM_STORE))
+    bucket = spark.range(1).select(tag_bucket(tag, buckets)).first()[0]
+    return df.where((F.col("tag_bucket") == bucket) & (F.col("tagName") == tag)).select(
+        "tagName", "rule", "dataTime", "value"
+    )
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:

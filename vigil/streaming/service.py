@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.functions.codecs import decode_messages
+from vigil.operators.partitioning import by_tag, spread
 from vigil.operators.evaluate import RuleSet, SideSize, compile_rule_set, evaluate
 from vigil.operators.rules import load_rules, rule_history
 from vigil.sinks import files
@@ -111,20 +112,21 @@ class AlarmService:
     keyed: bool = False
     partitions: int | None = None
     result_writer: Callable[[DataFrame, int], None] | None = None
+    alarm_layout: str = files.BUCKETED
     batches: list[int] = field(default_factory=list)
 
     def _partitions(self, df: DataFrame) -> int:
         return self.partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch).withColumnRenamed("reason", "decode_reason")
+        decoded = decode_messages(batch if self.keyed else spread(batch)).withColumnRenamed("reason", "decode_reason")
         if self.keyed:
-            decoded = decoded.repartition(self._partitions(batch), "tagName")
+            decoded = by_tag(decoded, self._partitions(batch))
         evaluated = self.rules.evaluate(decoded).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             verdicts = evaluated.where(F.col("reason").isNull()).select("tagName", "isAlarm", "dataTime")
             if self.keyed:
-                verdicts = verdicts.repartition(self._partitions(batch), "tagName")
+                verdicts = by_tag(verdicts, self._partitions(batch))
             if self.result_writer is not None:
                 self.result_writer(verdicts, batch_id)
             else:
@@ -133,6 +135,7 @@ class AlarmService:
                 evaluated.where(F.col("isAlarm")).select("tagName", "rule", "dataTime", "value"),
                 self.output_root,
                 batch_id,
+                layout=self.alarm_layout,
             )
             rejects = evaluated.where(F.col("reason").isNotNull()).select(
                 F.when(F.col("tagName").isNull(), F.lit("decode")).otherwise(F.lit("evaluate"))
