@@ -68,21 +68,32 @@ def compile_rule_set(
 ) -> RuleSet:
     """Compile ``(tagName, rule)`` rows into a :class:`RuleSet`.
 
-    Two small jobs run over the rule table: one measures it, one picks the
-    most common shapes (only those shape strings reach the driver).
+    One small job over the rule table measures it and ranks the usable shapes
+    by rule count; only the top shape strings reach the driver.
     """
     compiled = rules.select("tagName", "rule", *extra, compile_rules_udf(F.col("rule")).alias("c"))
-    size = measure(rules, text_width("tagName", "rule"))
-    # A compiled row also carries its numbers and maybe its program.
-    size = SideSize(size.rows, size.bytes * 4)
-    top = (
-        compiled.where(F.col("c.status") == OK)
-        .groupBy(F.col("c.shape").alias("shape"), F.col("c.cmp_only").alias("cmp_only"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), "shape")
-        .limit(max_native_shapes)
+    # One small job: a rollup gives the row count and bytes of the whole table
+    # (grouping id 3, sorted first) and the rule count of each usable shape.
+    width = text_width("tagName", "rule") + F.lit(8) * F.coalesce(F.size("c.params"), F.lit(0)) + F.lit(12) * F.coalesce(
+        F.size("c.ops"), F.lit(0)
+    )
+    stats = (
+        compiled.select(
+            F.when(F.col("c.status") == OK, F.col("c.shape")).alias("shape"),
+            F.col("c.cmp_only").alias("cmp_only"),
+            width.alias("w"),
+        )
+        .rollup("shape", "cmp_only")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("b"), F.grouping_id().alias("g"))
+        .where(((F.col("g") == 0) & F.col("shape").isNotNull()) | (F.col("g") == 3))
+        .orderBy(F.desc("g"), F.desc("n"), "shape")
+        .limit(max_native_shapes + 1)
         .collect()
     )
+    if stats and stats[0]["g"] == 3:
+        size, top = SideSize(int(stats[0]["n"]), int(stats[0]["b"] or 0)), stats[1:]
+    else:  # an empty rule table
+        size, top = SideSize(0, 0), []
     shapes, used = [], 0
     for row in top:
         tokens = row["shape"].count(" ") + 1
