@@ -35,10 +35,14 @@ NO_RULE = "no_rule"
 NULL_VERDICT = "null_verdict"
 REASONS = (MISSING_TAG, NO_RULE, "invalid_rule", "non_boolean_rule", NULL_VERDICT)
 
-# At most this many shapes get their own native arm, within this many postfix
-# tokens in total; all other usable rules go through the generic evaluator.
+# At most this many shapes get their own native arm, each of at most
+# MAX_ARM_TOKENS postfix tokens and all within NATIVE_TOKEN_BUDGET tokens: the
+# generated code must stay small enough for the JVM to compile it to machine
+# code, or every row slows down. All other usable rules go through the
+# generic evaluator.
 MAX_NATIVE_SHAPES = 32
-NATIVE_TOKEN_BUDGET = 1024
+MAX_ARM_TOKENS = 48
+NATIVE_TOKEN_BUDGET = 384
 
 _R = "_r_"  # prefix of rule-side columns while joined to readings
 
@@ -65,6 +69,7 @@ def compile_rule_set(
     max_native_shapes: int = MAX_NATIVE_SHAPES,
     token_budget: int = NATIVE_TOKEN_BUDGET,
     extra: tuple[str, ...] = (),
+    max_arm_tokens: int = MAX_ARM_TOKENS,
 ) -> RuleSet:
     """Compile ``(tagName, rule)`` rows into a :class:`RuleSet`.
 
@@ -85,7 +90,10 @@ def compile_rule_set(
         )
         .rollup("shape", "cmp_only")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("b"), F.grouping_id().alias("g"))
-        .where(((F.col("g") == 0) & F.col("shape").isNotNull()) | (F.col("g") == 3))
+        .where(
+            ((F.col("g") == 0) & F.col("shape").isNotNull() & (F.size(F.split("shape", " ")) <= max_arm_tokens))
+            | (F.col("g") == 3)
+        )
         .orderBy(F.desc("g"), F.desc("n"), "shape")
         .limit(max_native_shapes + 1)
         .collect()
@@ -123,22 +131,23 @@ def tag_matches(readings_tag: Column, rule_tag: Column) -> Column:
     return (readings_tag == rule_tag) & (readings_tag != F.lit(""))
 
 
-def verdict_expression(rule_set: RuleSet, x: Column, value: Column) -> Column:
-    """The rule's boolean value with ``x`` bound (null when it has none).
+def native_expression(rule_set: RuleSet, x: Column, value: Column) -> Column:
+    """The verdict from the native shape arms; null for rules outside them.
 
     ``x`` is the value already bound for the row's rule (see :func:`bind_x`),
     so every arm reads one column instead of repeating the binding.
     """
     params = F.col(f"{_R}params")
-    cmp_only = F.col(f"{_R}cmp_only")
-    generic = program_expression(F.col(f"{_R}program"), x)
-    expr = None
+    expr = F.when(value.isNull() & ~F.col(f"{_R}cmp_only"), F.lit(None).cast("boolean"))
     for i, (shape, _) in enumerate(rule_set.shapes):
-        arm = shape_expression(shape, params, x)
-        cond = F.col(f"{_R}arm") == i
-        expr = F.when(cond, arm) if expr is None else expr.when(cond, arm)
-    evaluated = generic if expr is None else expr.otherwise(generic)
-    return F.when(value.isNull() & ~cmp_only, F.lit(None).cast("boolean")).otherwise(evaluated)
+        expr = expr.when(F.col(f"{_R}arm") == i, shape_expression(shape, params, x))
+    return expr
+
+
+def generic_expression(x: Column, value: Column) -> Column:
+    """The verdict from the generic stack evaluator, for usable rules without a native arm."""
+    needed = (F.col(f"{_R}status") == OK) & F.col(f"{_R}arm").isNull() & ~(value.isNull() & ~F.col(f"{_R}cmp_only"))
+    return F.when(needed, program_expression(F.col(f"{_R}program"), x))
 
 
 def evaluate(
@@ -165,8 +174,14 @@ def evaluate(
     joined = readings.join(side, on, "left")
     status = F.col(f"{_R}status")
     bound = joined.withColumn("_x", bind_x(F.col(value), F.col(f"{_R}cmp_only")))
-    verdict = verdict_expression(rule_set, F.col("_x"), F.col(value))
-    with_verdict = bound.withColumn("_verdict", F.when(status == OK, verdict))
+    native = bound.withColumn("_native", F.when(status == OK, native_expression(rule_set, F.col("_x"), F.col(value))))
+    # The generic evaluator cannot be compiled into whole-stage code. Reading
+    # ``_native`` twice keeps this projection from being merged into the one
+    # above, so the scan, the join and the native arms stay compiled.
+    with_verdict = native.withColumn(
+        "_verdict",
+        F.when(F.col("_native").isNotNull(), F.col("_native")).otherwise(generic_expression(F.col("_x"), F.col(value))),
+    )
     arms = [] if prior_reason is None else [(F.col(prior_reason).isNotNull(), F.col(prior_reason))]
     arms += [
         (F.col(tag).isNull() | (F.col(tag) == ""), F.lit(MISSING_TAG)),
