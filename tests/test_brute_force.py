@@ -144,13 +144,14 @@ def test_every_reading_against_brute_force(spark, sf001):
 
 def test_brute_force_on_unusual_rules(spark):
     rules = ["sqrt(x)>1", "x%3==1", "least(x,5)<greatest(10,x)", "log(x)<1||x>5", "!(x<=20)&&x!=25", "x*1.8+32>100",
-             "pow(x,2)>=4", "tan(x)>0", "-x>=-5&&x>0", "x/4>0.5"]
+             "pow(x,2)>=4", "tan(x)>0", "-x>=-5&&x>0", "x/4>0.5", "x==4||x!=5&&x>=25", "(x>1)==(x<=20)", "x>-1",
+             "!(x>1&&x<5||x==20)", "x<=4&&x>=4", "true&&x!=25"]
     values = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.0, -4.0, 4.0, 5.0, 25.0, 20.0, 1e308]
     readings = [(f"t{i}", j, v) for i in range(len(rules)) for j, v in enumerate(values)]
-    for native in (32, 0):
+    modes = ({}, {"max_native_shapes": 0}, {"max_native_shapes": 0, "interval_rules": False})
+    for native in modes:
         rule_set = ev.compile_rule_set(
-            spark.createDataFrame([(f"t{i}", r) for i, r in enumerate(rules)], "tagName string, rule string"),
-            max_native_shapes=native,
+            spark.createDataFrame([(f"t{i}", r) for i, r in enumerate(rules)], "tagName string, rule string"), **native
         )
         out = ev.evaluate(spark.createDataFrame(readings, "tagName string, dataTime bigint, value double"), rule_set)
         for r in out.collect():

@@ -1,12 +1,14 @@
 """Spark columns that classify, compile and evaluate alarm rules.
 
-Rules are data, so a reading's verdict cannot be one fixed expression. Two
-evaluators cover every usable rule, and both stay inside the JVM:
+Rules are data, so a reading's verdict cannot be one fixed expression. Three
+evaluators cover every usable rule, and all stay inside the JVM:
 
 * a *shape* expression, built once per frequent rule shape, that reads the
   rule's numbers from its ``params`` array (whole-stage code generation);
+* for other rules that only compare ``x`` with literals, a membership test in
+  the rule's precomputed set of firing intervals (``exists``);
 * a generic postfix stack evaluator written with Spark's ``aggregate``
-  higher-order function, for rules whose shape is not among the frequent ones.
+  higher-order function, for every remaining usable rule.
 
 Only the rule table passes through Python (one Arrow batch at a time, to parse
 rule text); readings never do.
@@ -40,10 +42,15 @@ COMPILED_TYPE = T.StructType(
         T.StructField("ops", T.ArrayType(T.IntegerType())),
         T.StructField("args", T.ArrayType(T.DoubleType())),
         T.StructField("cmp_only", T.BooleanType()),
+        T.StructField("ivl_lo", T.ArrayType(T.DoubleType())),
+        T.StructField("ivl_hi", T.ArrayType(T.DoubleType())),
+        T.StructField("ivl_flags", T.ArrayType(T.IntegerType())),
+        T.StructField("nan_fires", T.BooleanType()),
     ]
 )
 
 PROGRAM_TYPE = "array<struct<op:int,arg:double>>"
+INTERVALS_TYPE = "array<struct<lo:double,hi:double,flags:int>>"
 
 
 @pandas_udf(COMPILED_TYPE)
@@ -64,6 +71,10 @@ def compile_rules_udf(rules: pd.Series) -> pd.DataFrame:
                 None if c.ops is None else list(c.ops),
                 None if c.args is None else list(c.args),
                 c.cmp_only,
+                None if c.intervals is None else [i[0] for i in c.intervals],
+                None if c.intervals is None else [i[1] for i in c.intervals],
+                None if c.intervals is None else [i[2] for i in c.intervals],
+                c.nan_fires,
             )
         )
     return pd.DataFrame(rows, columns=[f.name for f in COMPILED_TYPE.fields])
@@ -195,6 +206,25 @@ def program_expression(program: Column, x: Column) -> Column:
     return F.aggregate(program, empty, step, lambda stack: truth(F.element_at(stack, 1)))
 
 
+def intervals_column(lo: Column, hi: Column, flags: Column) -> Column:
+    """Zip interval bounds and flags into the intervals type."""
+    return F.arrays_zip(lo, hi, flags).cast(INTERVALS_TYPE)
+
+
+def intervals_expression(intervals: Column, nan_fires: Column, x: Column) -> Column:
+    """Whether ``x`` lies in any of the intervals (flags: 1 = lo included, 2 = hi included).
+
+    NaN lies above every number, so it fires exactly when the rule says so.
+    """
+
+    def inside(i: Column) -> Column:
+        above = (x > i["lo"]) | ((x == i["lo"]) & ((i["flags"].bitwiseAND(F.lit(1))) == 1))
+        below = (x < i["hi"]) | ((x == i["hi"]) & ((i["flags"].bitwiseAND(F.lit(2))) == 2))
+        return above & below
+
+    return F.when(F.isnan(x), nan_fires).otherwise(F.exists(intervals, inside))
+
+
 def program_column(ops: Column, args: Column) -> Column:
     """Zip opcode and operand arrays into the program type."""
     return F.arrays_zip(ops, args).cast(PROGRAM_TYPE)

@@ -24,6 +24,8 @@ from vigil.functions.codecs import MISSING_TAG
 from vigil.functions.rule_columns import (
     bind_x,
     compile_rules_udf,
+    intervals_column,
+    intervals_expression,
     program_column,
     program_expression,
     shape_expression,
@@ -70,6 +72,7 @@ def compile_rule_set(
     token_budget: int = NATIVE_TOKEN_BUDGET,
     extra: tuple[str, ...] = (),
     max_arm_tokens: int = MAX_ARM_TOKENS,
+    interval_rules: bool = True,
 ) -> RuleSet:
     """Compile ``(tagName, rule)`` rows into a :class:`RuleSet`.
 
@@ -112,6 +115,7 @@ def compile_rule_set(
     for i, (shape, _) in reversed(list(enumerate(shapes))):
         arm = F.when(F.col("c.shape") == shape, F.lit(i)).otherwise(arm)
     generic = (F.col("c.status") == OK) & arm.isNull()
+    by_intervals = generic & F.col("c.ivl_lo").isNotNull() & F.lit(interval_rules)
     table = compiled.select(
         F.col("tagName").alias(f"{_R}tag"),
         F.lit(True).alias(f"{_R}found"),
@@ -120,7 +124,11 @@ def compile_rule_set(
         F.col("c.status").alias(f"{_R}status"),
         arm.alias(f"{_R}arm"),
         F.col("c.params").alias(f"{_R}params"),
-        F.when(generic, program_column(F.col("c.ops"), F.col("c.args"))).alias(f"{_R}program"),
+        F.when(by_intervals, intervals_column(F.col("c.ivl_lo"), F.col("c.ivl_hi"), F.col("c.ivl_flags"))).alias(
+            f"{_R}intervals"
+        ),
+        F.col("c.nan_fires").alias(f"{_R}nan_fires"),
+        F.when(generic & ~by_intervals, program_column(F.col("c.ops"), F.col("c.args"))).alias(f"{_R}program"),
         F.col("c.cmp_only").alias(f"{_R}cmp_only"),
     )
     return RuleSet(table, shapes, size, extra)
@@ -145,9 +153,16 @@ def native_expression(rule_set: RuleSet, x: Column, value: Column) -> Column:
 
 
 def generic_expression(x: Column, value: Column) -> Column:
-    """The verdict from the generic stack evaluator, for usable rules without a native arm."""
+    """The verdict for usable rules without a native arm.
+
+    Rules that only compare ``x`` with literals test membership in their
+    firing intervals; all others run the generic stack evaluator.
+    """
     needed = (F.col(f"{_R}status") == OK) & F.col(f"{_R}arm").isNull() & ~(value.isNull() & ~F.col(f"{_R}cmp_only"))
-    return F.when(needed, program_expression(F.col(f"{_R}program"), x))
+    intervals = F.col(f"{_R}intervals")
+    return F.when(needed & intervals.isNotNull(), intervals_expression(intervals, F.col(f"{_R}nan_fires"), x)).when(
+        needed, program_expression(F.col(f"{_R}program"), x)
+    )
 
 
 def evaluate(
