@@ -167,21 +167,28 @@ def partition_by_tag(spark: SparkSession, tables_dir: str, partitions: int | Non
     return by_tag(readings, partitions)
 
 
+EVALUATIONS = "evaluations"
+
+
 def alarm_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-evaluate the whole reading history against the current rules.
 
-    Writes a verdict table, the alarm snapshots partitioned by tag and the
-    rejected readings; returns the snapshots read back. The rule table is
-    checkpointed once so all three outputs use the same rules; the readings
-    are scanned per output rather than cached, which costs a column-pruned
-    scan instead of holding the whole history in executor storage.
+    One evaluation pass writes every reading once into an ``evaluations``
+    table partitioned by outcome: ``outcome=verdict`` is the verdict table and
+    ``outcome=rejected`` holds the rejected readings with their reason. The
+    alarm snapshots are then taken from the verdict rows only (column-pruned)
+    into the tag-bucketed alarm store, whose content is returned.
     """
     root = new_run_dir(spark, "alarm_backfill")
-    rule_set = ev.compile_rule_set(checkpointed(_rules(spark, tables_dir)))
-    evaluated = ev.evaluate(_readings(spark, tables_dir), rule_set)
-    ev.results(evaluated).write.parquet(os.path.join(root, "verdicts"))
-    files.write_alarm_snapshots(ev.alarms(evaluated), root, 0)
-    ev.rejected(evaluated).write.parquet(os.path.join(root, "rejected"))
+    evaluated = ev.evaluate(_readings(spark, tables_dir), _rule_set(spark, tables_dir))
+    outcome = F.when(F.col("reason").isNull(), F.lit("verdict")).otherwise(F.lit("rejected"))
+    evaluated.select("tagName", "dataTime", "value", "rule", "isAlarm", "reason", outcome.alias("outcome")).write.partitionBy(
+        "outcome"
+    ).parquet(os.path.join(root, EVALUATIONS))
+    verdicts = spark.read.schema(
+        "tagName string, dataTime bigint, value double, rule string, isAlarm boolean, reason string"
+    ).parquet(os.path.join(root, EVALUATIONS, "outcome=verdict"))
+    files.write_alarm_snapshots(ev.alarms(verdicts), root, 0)
     return files.read_alarm_store(spark, root)
 
 
