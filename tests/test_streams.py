@@ -151,3 +151,16 @@ def test_resume_starts_from_committed_positions(spark, folder):
     again = streams.resume_stream(spark, folder, root=root)
     assert sorted(r.dataTime for r in again.collect()) == [2, 3, 14]
     assert multiset([(2,), (3,), (14,)]) == multiset([(r.dataTime,) for r in again.collect()])
+
+
+def test_hot_tags_are_split_over_tasks_and_nothing_is_lost(spark):
+    from vigil.sinks.files import spread_hot_tags
+
+    rows = [("hot", "x>0", i, float(i)) for i in range(400)] + [(f"t{i}", "x>0", i, 1.0) for i in range(20)]
+    df = spark.createDataFrame(rows, "tagName string, rule string, dataTime bigint, value double")
+    out = spread_hot_tags(df, 8, rows_per_task=100)
+    placed = out.select("tagName", F.spark_partition_id().alias("p")).distinct()
+    per_tag = dict(placed.groupBy("tagName").count().collect())
+    assert per_tag["hot"] > 1
+    assert all(v == 1 for k, v in per_tag.items() if k != "hot")
+    assert multiset(out.collect()) == multiset(rows)

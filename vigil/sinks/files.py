@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.operators.joins import maybe_broadcast, measure, text_width
+
 from vigil.functions.codecs import decode_result, encode_alarm, encode_result
 
 RESULTS = "results"
@@ -37,6 +39,9 @@ QUARANTINE = "quarantine"
 PER_TAG = "per_tag"
 BUCKETED = "bucketed"
 DEFAULT_BUCKETS = 64
+# In the per-tag layout, a tag with more alarms than this in one batch is
+# written by several tasks (several files in its folder).
+ROWS_PER_TASK = 1_000_000
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -83,20 +88,45 @@ def tag_bucket(tag, buckets: int = DEFAULT_BUCKETS):
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
+def spread_hot_tags(df: DataFrame, partitions: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Hash-partition rows by tag, splitting only tags with more than ``rows_per_task`` rows.
+
+    Rows are counted per tag (combined map-side); the heavy tags, at most
+    ``rows / rows_per_task`` of them, are joined back after a size check and
+    their rows spread over ``ceil(count / rows_per_task)`` salts.
+    """
+    heavy = (
+        df.groupBy("tagName")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > rows_per_task)
+        .select("tagName", F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_ways"))
+    )
+    side = maybe_broadcast(heavy, measure(heavy, text_width("tagName")))
+    salted = df.join(side, "tagName", "left")
+    salt = F.pmod(F.xxhash64(*df.columns), F.coalesce(F.col("_ways"), F.lit(1)))
+    return salted.repartition(partitions, F.col("tagName"), salt).drop("_ways")
+
+
 def write_alarm_snapshots(
-    alarms: DataFrame, root: str, batch_id: int, layout: str = BUCKETED, buckets: int = DEFAULT_BUCKETS
+    alarms: DataFrame,
+    root: str,
+    batch_id: int,
+    layout: str = BUCKETED,
+    buckets: int = DEFAULT_BUCKETS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> None:
     """Append one batch of alarm snapshots to the alarm store.
 
     Bucketed: a rebalance on the bucket lets adaptive execution split a hot
     tag's bucket across tasks and merge small ones; rows are sorted by tag.
     Per tag: a hash repartition on the tag over the session's shuffle
-    partitions writes the tag folders in parallel, one file per tag.
+    partitions writes the tag folders in parallel, one file per tag, except
+    that a tag with more than ``rows_per_task`` alarms is split over tasks.
     """
     out = alarms.select("tagName", "rule", "dataTime", "value", F.lit(batch_id).cast("bigint").alias("batch_id"))
     if layout == PER_TAG:
         n = int(alarms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.drop("batch_id").repartition(n, "tagName")
+        out = spread_hot_tags(out.drop("batch_id"), n, rows_per_task)
         batch_dir = os.path.join(root, ALARM_DATA, f"batch_id={batch_id}")
         # Tasks commit their own tag folders; the job commit then has no per-folder
         # merge. A batch that fails midway is rewritten whole by its replay.
