@@ -27,10 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.codecs import decode_result, encode_result
 from vigil.operators.joins import maybe_broadcast, measure, text_width
 
-from vigil.functions.codecs import decode_result, encode_alarm, encode_result
-
 RESULTS = "results"
 ALARM_DATA = "alarm_data"
 ALARM_STORE = "alarm_store"
@@ -128,11 +127,7 @@ def write_alarm_snapshots(
         n = int(alarms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         out = spread_hot_tags(out.drop("batch_id"), n, rows_per_task)
         batch_dir = os.path.join(root, ALARM_DATA, f"batch_id={batch_id}")
-        # Tasks commit their own tag folders; the job commit then has no per-folder
-        # merge. A batch that fails midway is rewritten whole by its replay.
-        out.write.mode("overwrite").option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy(
-            "tagName"
-        ).parquet(batch_dir)
+        out.write.mode("overwrite").partitionBy("tagName").parquet(batch_dir)
         return
     out = out.withColumn("tag_bucket", tag_bucket(F.col("tagName"), buckets))
     out = out.hint("rebalance", "tag_bucket").sortWithinPartitions("tag_bucket", "tagName")
@@ -206,8 +201,8 @@ def read_alarms_of_tag(
         df = _read(spark, PER_TAG_SCHEMA, "parquet", os.path.join(root, ALARM_DATA))
         return df.where(F.col("tagName") == tag).select("tagName", "rule", "dataTime", "value")
     df = _read(spark, BUCKETED_SCHEMA, "parquet", os.path.join(root, ALARM_STORE))
-    bucket = spark.range(1).select(tag_bucket(tag, buckets)).first()[0]
-    return df.where((F.col("tag_bucket") == bucket) & (F.col("tagName") == tag)).select(
+    # The bucket of a literal tag folds to a constant, so only its folders are listed.
+    return df.where((F.col("tag_bucket") == tag_bucket(tag, buckets)) & (F.col("tagName") == tag)).select(
         "tagName", "rule", "dataTime", "value"
     )
 

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.functions.codecs import decode_messages
+from vigil.operators.evaluate import compile_rule_set, evaluate
+from vigil.operators.joins import SideSize
 from vigil.operators.partitioning import by_tag, spread
-from vigil.operators.evaluate import RuleSet, SideSize, compile_rule_set, evaluate
 from vigil.operators.rules import load_rules, rule_history
 from vigil.sinks import files
 from vigil.workspace import checkpointed
@@ -120,6 +121,8 @@ class AlarmService:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(batch if self.keyed else spread(batch)).withColumnRenamed("reason", "decode_reason")
+        # Only undecodable messages are quarantined as text; decoded ones drop it early.
+        decoded = decoded.withColumn("message", F.when(F.col("decode_reason").isNotNull(), F.col("message")))
         if self.keyed:
             decoded = by_tag(decoded, self._partitions(batch))
         evaluated = self.rules.evaluate(decoded).persist(StorageLevel.MEMORY_AND_DISK)
