@@ -164,3 +164,37 @@ def test_hot_tags_are_split_over_tasks_and_nothing_is_lost(spark):
     assert per_tag["hot"] > 1
     assert all(v == 1 for k, v in per_tag.items() if k != "hot")
     assert multiset(out.collect()) == multiset(rows)
+
+
+def test_versioned_rule_choice_matches_an_as_of_query(spark, sf001):
+    import duckdb
+
+    from vigil.functions.codecs import decode_messages
+    from vigil.plans.reference_sql import DECODED_MESSAGES_SQL, STORED_RULES_SQL
+    from vigil.streaming.service import VersionedRules
+
+    rules = VersionedRules(
+        lambda: src.read_rule_store(spark, src.table_path(sf001, "rule_store")),
+        lambda: src.read_rule_changes(spark, src.table_path(sf001, "rule_changes")),
+    )
+    messages = src.read_messages(spark, src.table_path(sf001, "reading_messages"), "plant.readings.v1")
+    decoded = decode_messages(messages).withColumnRenamed("reason", "decode_reason")
+    got = multiset(
+        rules.evaluate(decoded).where("decode_reason IS NULL AND tagName IS NOT NULL")
+        .select("msg_partition", "msg_offset", "tagName", "rule").collect()
+    )
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in ("reading_messages", "rule_store", "rule_changes"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{src.table_path(sf001, t)}')")
+    sql = f"""
+        WITH d AS ({DECODED_MESSAGES_SQL}), s AS ({STORED_RULES_SQL}),
+        ch AS (SELECT DISTINCT seq, tagName, rule, changed_at FROM rule_changes)
+        SELECT d.msg_partition, d.msg_offset, d.tagName,
+               CASE WHEN EXISTS (SELECT 1 FROM ch WHERE ch.tagName = d.tagName AND ch.changed_at <= d.broker_ts)
+                    THEN (SELECT rule FROM ch WHERE ch.tagName = d.tagName AND ch.changed_at <= d.broker_ts
+                          ORDER BY seq DESC LIMIT 1)
+                    ELSE (SELECT rule FROM s WHERE s.tagName = d.tagName) END AS rule
+        FROM d WHERE d.reason IS NULL
+    """
+    assert got == multiset(con.sql(sql).fetchall())

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from vigil import TOPIC
 from vigil.functions import codecs
 from vigil.operators import positions as pos
+from vigil.operators.partitioning import spread
 from vigil.sinks import files
 from vigil.sources import tables as src
 from vigil.sources.topic import file_stream
@@ -188,26 +190,29 @@ def land_readings(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> D
     root = new_run_dir(spark, "land_readings")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        decoded = codecs.decode_messages(batch)
-        decoded.where(F.col("reason").isNull()).select(
-            "msg_partition", "msg_offset", "broker_ts", "tagName", "dataTime", "value", F.lit(batch_id).alias("batch_id")
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            os.path.join(root, LANDED)
-        )
-        files.write_quarantine(
-            decoded.where(F.col("reason").isNotNull()).select(
-                F.lit("decode").alias("stage"),
-                "msg_partition",
-                "msg_offset",
-                "message",
-                "tagName",
-                "dataTime",
-                "value",
-                "reason",
-            ),
-            root,
-            batch_id,
-        )
+        decoded = codecs.decode_messages(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            decoded.where(F.col("reason").isNull()).select(
+                "msg_partition", "msg_offset", "broker_ts", "tagName", "dataTime", "value", F.lit(batch_id).alias("batch_id")
+            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+                os.path.join(root, LANDED)
+            )
+            files.write_quarantine(
+                decoded.where(F.col("reason").isNotNull()).select(
+                    F.lit("decode").alias("stage"),
+                    "msg_partition",
+                    "msg_offset",
+                    "message",
+                    "tagName",
+                    "dataTime",
+                    "value",
+                    "reason",
+                ),
+                root,
+                batch_id,
+            )
+        finally:
+            decoded.unpersist()
 
     query = (
         _messages_stream(spark, tables_dir, topic)

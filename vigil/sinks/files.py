@@ -81,6 +81,15 @@ def write_verdicts_kafka(verdicts: DataFrame, bootstrap_servers: str, topic: str
     )
 
 
+def kafka_verdict_writer(bootstrap_servers: str, topic: str):
+    """A verdict writer for the alarm service that publishes to a Kafka topic."""
+
+    def write(verdicts: DataFrame, batch_id: int) -> None:
+        write_verdicts_kafka(verdicts, bootstrap_servers, topic)
+
+    return write
+
+
 def tag_bucket(tag, buckets: int = DEFAULT_BUCKETS):
     """The alarm store bucket of a tag (a column or a literal tag)."""
     col = F.lit(tag) if isinstance(tag, str) else tag
