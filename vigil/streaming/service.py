@@ -9,8 +9,9 @@ so verdicts, alarm snapshots and rejects always agree on the rule version:
 * every rejected message or reading, with its reason, in the quarantine.
 
 Rules are read afresh for every batch, so rule writes take effect without a
-restart; within a batch the rule table is checkpointed to the shared folder,
-so a recomputation after an executor loss uses the same version. Outputs are
+restart; within a batch the rule table is pinned by writing it next to the
+outputs (``rules_used``), so a recomputation after an executor loss uses the
+same version, and every batch's rules can be audited later. Outputs are
 written per batch with dynamic partition overwrite, so a replay after a crash
 replaces its own earlier attempt: no verdict is lost or repeated in files.
 """
@@ -37,14 +38,31 @@ from vigil.workspace import checkpointed
 DAY_SECONDS = 86_400
 
 
+RULES_USED = "rules_used"
+
+
+def pin_rules(rules: DataFrame, root: str | None, batch_id: int | None) -> DataFrame:
+    """Fix the rule version a batch uses, cutting its lineage to the live store.
+
+    With an output folder the rules are written to ``rules_used/batch_id=<n>``
+    (replaced if the batch is replayed), which also records what each batch
+    applied; otherwise they are checkpointed to the shared folder.
+    """
+    if root is None or batch_id is None:
+        return checkpointed(rules)
+    path = os.path.join(root, RULES_USED, f"batch_id={batch_id}")
+    rules.write.mode("overwrite").parquet(path)
+    return rules.sparkSession.read.schema(rules.schema).parquet(path)
+
+
 @dataclass
 class CurrentRules:
     """The store's current rules, read by ``read_store`` for every batch."""
 
     read_store: Callable[[], DataFrame]
 
-    def evaluate(self, readings: DataFrame) -> DataFrame:
-        rules = checkpointed(load_rules(self.read_store()))
+    def evaluate(self, readings: DataFrame, root: str | None = None, batch_id: int | None = None) -> DataFrame:
+        rules = pin_rules(load_rules(self.read_store()), root, batch_id)
         return evaluate(readings, compile_rule_set(rules), prior_reason="decode_reason")
 
 
@@ -65,8 +83,8 @@ class VersionedRules:
     def _bucket(self, ts: Column) -> Column:
         return F.floor(F.unix_micros(ts) / F.lit(self.bucket_seconds * 1_000_000))
 
-    def evaluate(self, readings: DataFrame) -> DataFrame:
-        versions = checkpointed(rule_history(load_rules(self.read_store()), self.read_changes()))
+    def evaluate(self, readings: DataFrame, root: str | None = None, batch_id: int | None = None) -> DataFrame:
+        versions = pin_rules(rule_history(load_rules(self.read_store()), self.read_changes()), root, batch_id)
         rule_set = compile_rule_set(versions, extra=("seq", "valid_from", "valid_to"))
         span = readings.agg(F.min("broker_ts").alias("lo"), F.max("broker_ts").alias("hi")).first()
         if span["lo"] is None:
@@ -125,7 +143,7 @@ class AlarmService:
         decoded = decoded.withColumn("message", F.when(F.col("decode_reason").isNotNull(), F.col("message")))
         if self.keyed:
             decoded = by_tag(decoded, self._partitions(batch))
-        evaluated = self.rules.evaluate(decoded).persist(StorageLevel.MEMORY_AND_DISK)
+        evaluated = self.rules.evaluate(decoded, self.output_root, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             verdicts = evaluated.where(F.col("reason").isNull()).select("tagName", "isAlarm", "dataTime")
             if self.keyed:
