@@ -8,8 +8,11 @@ logic), sharing nothing with the Spark evaluators but the rule status.
 
 import ast
 import math
+import os
 import re
 
+import pytest
+
 from vigil.functions.rule_language import OK, compile_rule
 from vigil.operators import evaluate as ev
 from vigil.plans import batch
@@ -119,9 +122,11 @@ def brute_force_verdict(rule, value):
     return walk(tree, value)
 
 
-def test_every_reading_against_brute_force(spark, sf001):
-    rules = {r.tagName: r.rule for r in batch._rules(spark, sf001).collect()}
-    got = batch.evaluate_rules(spark, sf001).collect()
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_every_reading_against_brute_force(spark, data_dir, tables):
+    path = os.path.join(data_dir, tables)
+    rules = {r.tagName: r.rule for r in batch._rules(spark, path).collect()}
+    got = batch.evaluate_rules(spark, path).collect()
     assert got
     checked = 0
     for r in got:

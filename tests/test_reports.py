@@ -1,12 +1,21 @@
 """Laws that tie the reports to the alarm service's outputs."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from vigil.plans import batch
 from vigil.sources import tables as src
 
 
-def test_reject_report_and_verdicts_account_for_every_message(spark, sf001):
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
+def test_reject_report_and_verdicts_account_for_every_message(spark, tables):
+    sf001 = tables
     evaluated = batch._evaluated_messages(spark, sf001)
     verdicts = evaluated.where("reason IS NULL").count()
     report = {r.reason: (r.rejects, r.tags) for r in batch.reject_report(spark, sf001).collect()}
@@ -15,13 +24,15 @@ def test_reject_report_and_verdicts_account_for_every_message(spark, sf001):
     assert report["malformed"][1] == 0 and report["missing_tag"][1] == 0
 
 
-def test_tag_output_counts_balance(spark, sf001):
+def test_tag_output_counts_balance(spark, tables):
+    sf001 = tables
     counts = batch.tag_output_counts(spark, sf001)
     assert counts.where("readings != verdicts + rejected OR alarms > verdicts").count() == 0
     assert counts.select("tagName").distinct().count() == counts.count()
 
 
-def test_rule_coverage_counts_every_reading_of_a_named_tag(spark, sf001):
+def test_rule_coverage_counts_every_reading_of_a_named_tag(spark, tables):
+    sf001 = tables
     coverage = batch.rule_coverage(spark, sf001)
     readings = src.read_tag_readings(spark, src.table_path(sf001, "tag_readings"))
     named = readings.where("tagName IS NOT NULL AND tagName != ''").count()
