@@ -13,6 +13,7 @@ Either way the stream's position lives in the query's checkpoint.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,3 +61,13 @@ def kafka_stream(
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"),
     )
+
+
+def kafka_starting_offsets(topic: str, positions: dict[int, int | None]) -> str:
+    """``startingOffsets`` JSON that resumes a consumer group on Kafka.
+
+    A partition with a committed position starts there; one the group never
+    committed (``None``) starts at the latest record (-1).
+    """
+    offsets = {str(p): (-1 if o is None else int(o)) for p, o in sorted(positions.items())}
+    return json.dumps({topic: offsets})
