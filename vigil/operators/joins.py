@@ -41,5 +41,9 @@ def text_width(*columns: str) -> Column:
 
 
 def maybe_broadcast(df: DataFrame, size: SideSize, **limits) -> DataFrame:
-    """Broadcast ``df`` when its measured size is within the limits."""
-    return F.broadcast(df) if size.fits(**limits) else df
+    """Broadcast ``df`` when its measured size is within the limits.
+
+    Beyond them the side is hinted to a sort-merge join, so a static size
+    estimate cannot broadcast it anyway.
+    """
+    return F.broadcast(df) if size.fits(**limits) else df.hint("merge")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigil.operators.joins import maybe_broadcast, measure
+
 
 def committed_positions(commits: DataFrame) -> DataFrame:
     """Current position of every group on every partition.
@@ -37,13 +39,12 @@ def group_positions(commits: DataFrame, group_id: str) -> DataFrame:
 def consumer_lag(messages: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """Per topic partition: the group's position, pending records and oldest pending arrival.
 
-    Positions are one row per partition, so the join side is tiny; the
-    messages are aggregated map-side per partition.
+    Positions are one row per partition; they are measured and broadcast.
+    The messages are aggregated map-side per partition.
     """
     positions = group_positions(commits, group_id)
-    joined = messages.select("msg_partition", "msg_offset", "broker_ts").join(
-        F.broadcast(positions), "msg_partition", "left"
-    )
+    side = maybe_broadcast(positions, measure(positions, F.lit(48)))
+    joined = messages.select("msg_partition", "msg_offset", "broker_ts").join(side, "msg_partition", "left")
     pending = F.col("msg_offset") >= F.col("position")
     return joined.groupBy("msg_partition").agg(
         F.max("position").alias("position"),
