@@ -198,3 +198,24 @@ def test_versioned_rule_choice_matches_an_as_of_query(spark, sf001):
         FROM d WHERE d.reason IS NULL
     """
     assert got == multiset(con.sql(sql).fetchall())
+
+
+def test_many_micro_batches_equal_one_batch_evaluation(spark, sf0001, folder):
+    topic = os.path.join(folder, "topic")
+    messages = src.read_messages(spark, src.table_path(sf0001, "reading_messages"))
+    for i in range(3):
+        messages.where(F.pmod(F.col("msg_offset"), F.lit(3)) == i).coalesce(1).write.mode("append").parquet(topic)
+    rules = CurrentRules(lambda: src.read_rule_store(spark, src.table_path(sf0001, "rule_store")))
+    root = os.path.join(folder, "out")
+    stream = file_stream(spark, topic, "plant.readings.v1", max_files_per_trigger=1)
+    service = AlarmService(rules, root)
+    run_until_caught_up(service.start(stream, checkpoint_dir(root)))
+    assert len(service.batches) == 3
+    expected = batch._evaluated_messages(spark, sf0001)
+    assert table_rows(files.read_verdicts(spark, root)) == table_rows(
+        expected.where("reason IS NULL").select("tagName", "isAlarm", "dataTime")
+    )
+    assert table_rows(files.read_alarm_store(spark, root)) == table_rows(
+        expected.where("isAlarm").select("tagName", "rule", "dataTime", "value")
+    )
+    assert files.read_quarantine(spark, root).count() == expected.where("reason IS NOT NULL").count()

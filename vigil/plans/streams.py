@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,7 +133,7 @@ def start_positions(spark: SparkSession, tables_dir: str, root: str, group_id: s
     try:
         saved = spark.read.schema(schema).json(path).collect()
         return {r["msg_partition"]: r["position"] for r in saved}
-    except Exception as e:  # the first start of a run has nothing saved yet
+    except AnalysisException as e:  # the first start of a run has nothing saved yet
         if "PATH_NOT_FOUND" not in str(e):
             raise
     commits = src.read_offset_commits(spark, src.table_path(tables_dir, "offset_commits"))
