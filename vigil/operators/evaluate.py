@@ -82,8 +82,14 @@ def compile_rule_set(
     compiled = rules.select("tagName", "rule", *extra, compile_rules_udf(F.col("rule")).alias("c"))
     # One small job: a rollup gives the row count and bytes of the whole table
     # (grouping id 3, sorted first) and the rule count of each usable shape.
-    width = text_width("tagName", "rule") + F.lit(8) * F.coalesce(F.size("c.params"), F.lit(0)) + F.lit(12) * F.coalesce(
-        F.size("c.ops"), F.lit(0)
+    def elements(c: str) -> Column:
+        return F.coalesce(F.size(c), F.lit(0))
+
+    width = (
+        text_width("tagName", "rule")
+        + F.lit(8) * elements("c.params")
+        + F.lit(12) * elements("c.ops")
+        + F.lit(20) * elements("c.ivl_lo")
     )
     stats = (
         compiled.select(
