@@ -1,7 +1,8 @@
 """DuckDB statements of what the jobs return, over tables registered as views by name.
 
 They restate each job's result independently of its Spark plan, for testing:
-the building blocks live in ``sql/`` and are combined here per job.
+the building blocks live in ``sql/`` and are combined here per job. Instants
+are returned as UTC timestamps without zone, as Spark returns them.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ DECODE_READINGS_SQL = (
 DECODED_READINGS_SQL = f"WITH d AS ({DECODED_MESSAGES_SQL}) SELECT tagName, dataTime, value FROM d WHERE reason IS NULL"
 LANDED_READINGS_SQL = (
     f"WITH d AS ({DECODED_MESSAGES_SQL}) "
-    "SELECT msg_partition, msg_offset, broker_ts, tagName, dataTime, value FROM d WHERE reason IS NULL"
+    "SELECT msg_partition, msg_offset, timezone('UTC', broker_ts) AS broker_ts, tagName, dataTime, value "
+    "FROM d WHERE reason IS NULL"
 )
 MALFORMED_MESSAGES_SQL = (
     f"WITH d AS ({DECODED_MESSAGES_SQL}) "
@@ -49,8 +51,18 @@ BAND_ALARM_SQL = (
 RULE_KEYS_SQL = "SELECT DISTINCT tagName, 'rule:' || tagName AS key FROM tag_readings WHERE tagName <> ''"
 UPSERTED_RULES_SQL = _load("upserted_rules", stored_rules=STORED_RULES_SQL)
 EXPORTED_RULE_STORE_SQL = _load("exported_rule_store", stored_rules=STORED_RULES_SQL)
-RULE_VERSIONS_SQL = _load("rule_versions", stored_rules=STORED_RULES_SQL)
-PARTITION_LAG_SQL = _load("partition_lag", current_positions=CURRENT_POSITIONS_SQL)
+RULE_VERSIONS_SQL = (
+    f"WITH v AS ({_load('rule_versions', stored_rules=STORED_RULES_SQL)}) "
+    "SELECT tagName, seq, rule, timezone('UTC', valid_from) AS valid_from, timezone('UTC', valid_to) AS valid_to FROM v"
+)
+COMMITTED_POSITIONS_SQL = (
+    f"WITH p AS ({CURRENT_POSITIONS_SQL}) "
+    "SELECT group_id, msg_partition, next_offset, timezone('UTC', committed_at) AS committed_at, commits FROM p"
+)
+PARTITION_LAG_SQL = (
+    f"WITH l AS ({_load('partition_lag', current_positions=CURRENT_POSITIONS_SQL)}) "
+    "SELECT msg_partition, position, pending, timezone('UTC', oldest_pending) AS oldest_pending FROM l"
+)
 
 # Job name -> the statement of what it returns.
 REFERENCE_SQL: dict[str, str] = {
@@ -67,6 +79,6 @@ REFERENCE_SQL: dict[str, str] = {
     "upsert_rules": UPSERTED_RULES_SQL,
     "export_rule_store": EXPORTED_RULE_STORE_SQL,
     "rule_history": RULE_VERSIONS_SQL,
-    "committed_positions": CURRENT_POSITIONS_SQL,
+    "committed_positions": COMMITTED_POSITIONS_SQL,
     "consumer_lag": PARTITION_LAG_SQL,
 }
