@@ -166,7 +166,16 @@ def test_hot_tags_are_split_over_tasks_and_nothing_is_lost(spark):
     assert multiset(out.collect()) == multiset(rows)
 
 
-def test_versioned_rule_choice_matches_an_as_of_query(spark, sf001):
+@pytest.mark.parametrize("zone", ["UTC", "Pacific/Chatham"])
+def test_versioned_rule_choice_matches_an_as_of_query(spark, sf001, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        check_versioned_rule_choice(spark, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def check_versioned_rule_choice(spark, sf001):
     import duckdb
 
     from vigil.functions.codecs import decode_messages

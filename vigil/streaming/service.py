@@ -86,11 +86,14 @@ class VersionedRules:
     def evaluate(self, readings: DataFrame, root: str | None = None, batch_id: int | None = None) -> DataFrame:
         versions = pin_rules(rule_history(load_rules(self.read_store()), self.read_changes()), root, batch_id)
         rule_set = compile_rule_set(versions, extra=("seq", "valid_from", "valid_to"))
-        span = readings.agg(F.min("broker_ts").alias("lo"), F.max("broker_ts").alias("hi")).first()
+        # The batch's first and last time buckets, computed in Spark so they do
+        # not depend on the session or machine time zone.
+        span = readings.agg(
+            F.min(self._bucket(F.col("broker_ts"))).alias("lo"), F.max(self._bucket(F.col("broker_ts"))).alias("hi")
+        ).first()
         if span["lo"] is None:
             return evaluate(readings, rule_set, prior_reason="decode_reason")
-        lo_b = F.lit(int(span["lo"].timestamp() // self.bucket_seconds))
-        hi_b = F.lit(int(span["hi"].timestamp() // self.bucket_seconds))
+        lo_b, hi_b = F.lit(int(span["lo"])), F.lit(int(span["hi"]))
         start = F.greatest(F.coalesce(self._bucket(F.col("_r_valid_from")), lo_b), lo_b)
         end = F.least(F.coalesce(self._bucket(F.col("_r_valid_to")), hi_b), hi_b)
         table = (
@@ -100,7 +103,7 @@ class VersionedRules:
             .withColumn("_r_bucket", F.explode(F.sequence(F.col("_s"), F.col("_e"))))
             .drop("_s", "_e")
         )
-        buckets = int(span["hi"].timestamp() // self.bucket_seconds) - int(span["lo"].timestamp() // self.bucket_seconds) + 1
+        buckets = int(span["hi"]) - int(span["lo"]) + 1
         bucketed = replace(
             rule_set, table=table, size=SideSize(rule_set.size.rows * buckets, rule_set.size.bytes * buckets)
         )
