@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread ``df`` over at least the cluster's parallelism before CPU-heavy work.
+    """Spread ``df`` over more tasks before CPU-heavy work when it has too few partitions.
 
     A topic with few partitions, or an export in one file, reaches Spark as a
     few partitions; JSON decoding would then run in a few tasks. Below the
-    threshold the rows are redistributed round-robin (deterministically, so
-    a retried task sees the same rows); large inputs pass through unchanged.
+    target (the cluster's cores, at most the session's shuffle partitions) the
+    rows are redistributed round-robin (deterministically, so a retried task
+    sees the same rows); inputs with enough partitions pass through unchanged.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    target = min_partitions or min(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
