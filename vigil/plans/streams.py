@@ -191,7 +191,7 @@ def land_readings(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> D
     root = new_run_dir(spark, "land_readings")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        decoded = codecs.decode_messages(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = codecs.decode_messages(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             decoded.where(F.col("reason").isNull()).select(
                 "msg_partition", "msg_offset", "broker_ts", "tagName", "dataTime", "value", F.lit(batch_id).alias("batch_id")

@@ -146,7 +146,7 @@ class AlarmService:
         decoded = decoded.withColumn("message", F.when(F.col("decode_reason").isNotNull(), F.col("message")))
         if self.keyed:
             decoded = by_tag(decoded, self._partitions(batch))
-        evaluated = self.rules.evaluate(decoded, self.output_root, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        evaluated = self.rules.evaluate(decoded, self.output_root, batch_id).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             verdicts = evaluated.where(F.col("reason").isNull()).select("tagName", "isAlarm", "dataTime")
             if self.keyed:
