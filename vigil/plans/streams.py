@@ -191,13 +191,16 @@ def land_readings(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> D
     root = new_run_dir(spark, "land_readings")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        decoded = codecs.decode_messages(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        # Only undecodable messages keep their text. The batch is kept on local
+        # disk: both outputs are large Parquet writes, whose row-group buffers
+        # need the heap more than a cache would.
+        decoded = codecs.decode_messages(spread(batch))
+        decoded = decoded.withColumn("message", F.when(F.col("reason").isNotNull(), F.col("message")))
+        decoded = decoded.persist(StorageLevel.DISK_ONLY)
         try:
             decoded.where(F.col("reason").isNull()).select(
-                "msg_partition", "msg_offset", "broker_ts", "tagName", "dataTime", "value", F.lit(batch_id).alias("batch_id")
-            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-                os.path.join(root, LANDED)
-            )
+                "msg_partition", "msg_offset", "broker_ts", "tagName", "dataTime", "value"
+            ).write.mode("overwrite").parquet(files.batch_path(root, LANDED, batch_id))
             files.write_quarantine(
                 decoded.where(F.col("reason").isNotNull()).select(
                     F.lit("decode").alias("stage"),

@@ -1,9 +1,9 @@
 """File sinks of the alarm service.
 
-Every writer is idempotent per micro-batch: rows are written under a
-``batch_id`` partition that the batch overwrites, so a replayed batch
+Every writer is idempotent per micro-batch: each batch writes its own
+``batch_id=<n>`` folder of each output and overwrites it, so a replayed batch
 replaces exactly what its first attempt wrote, and no verdict is lost or
-repeated after a restart.
+repeated after a restart. Readers see all batches as one partitioned table.
 
 * verdicts: JSON messages (one per line), as a result topic would carry them;
 * alarm snapshots, in one of two layouts:
@@ -56,18 +56,14 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def _overwrite_batch(df: DataFrame, *partition_by: str):
-    return (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-    )
+def batch_path(root: str, output: str, batch_id: int) -> str:
+    """The folder of one batch of one output; a replay overwrites exactly this folder."""
+    return os.path.join(root, output, f"batch_id={batch_id}")
 
 
 def write_verdicts(verdicts: DataFrame, root: str, batch_id: int) -> None:
     """Publish verdicts as keyless JSON messages (text lines) for one batch."""
-    out = verdicts.select(encode_result().alias("value"), F.lit(batch_id).alias("batch_id"))
-    _overwrite_batch(out, "batch_id").text(os.path.join(root, RESULTS))
+    verdicts.select(encode_result().alias("value")).write.mode("overwrite").text(batch_path(root, RESULTS, batch_id))
 
 
 def write_verdicts_kafka(verdicts: DataFrame, bootstrap_servers: str, topic: str) -> None:
@@ -131,21 +127,20 @@ def write_alarm_snapshots(
     partitions writes the tag folders in parallel, one file per tag, except
     that a tag with more than ``rows_per_task`` alarms is split over tasks.
     """
-    out = alarms.select("tagName", "rule", "dataTime", "value", F.lit(batch_id).cast("bigint").alias("batch_id"))
+    out = alarms.select("tagName", "rule", "dataTime", "value")
     if layout == PER_TAG:
         n = int(alarms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = spread_hot_tags(out.drop("batch_id"), n, rows_per_task)
-        batch_dir = os.path.join(root, ALARM_DATA, f"batch_id={batch_id}")
-        out.write.mode("overwrite").partitionBy("tagName").parquet(batch_dir)
+        out = spread_hot_tags(out, n, rows_per_task)
+        out.write.mode("overwrite").partitionBy("tagName").parquet(batch_path(root, ALARM_DATA, batch_id))
         return
     out = out.withColumn("tag_bucket", tag_bucket(F.col("tagName"), buckets))
     out = out.hint("rebalance", "tag_bucket").sortWithinPartitions("tag_bucket", "tagName")
-    _overwrite_batch(out, "batch_id", "tag_bucket").parquet(os.path.join(root, ALARM_STORE))
+    out.write.mode("overwrite").partitionBy("tag_bucket").parquet(batch_path(root, ALARM_STORE, batch_id))
 
 
 def write_quarantine(rejects: DataFrame, root: str, batch_id: int) -> None:
-    out = rejects.select(*[F.col(f.name).cast(f.dataType) for f in QUARANTINE_SCHEMA.fields], F.lit(batch_id).alias("batch_id"))
-    _overwrite_batch(out, "batch_id").parquet(os.path.join(root, QUARANTINE))
+    out = rejects.select(*[F.col(f.name).cast(f.dataType) for f in QUARANTINE_SCHEMA.fields])
+    out.write.mode("overwrite").parquet(batch_path(root, QUARANTINE, batch_id))
 
 
 def _read(spark: SparkSession, schema: T.StructType, fmt: str, path: str) -> DataFrame:
