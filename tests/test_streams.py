@@ -228,3 +228,14 @@ def test_many_micro_batches_equal_one_batch_evaluation(spark, sf0001, folder):
         expected.where("isAlarm").select("tagName", "rule", "dataTime", "value")
     )
     assert files.read_quarantine(spark, root).count() == expected.where("reason IS NOT NULL").count()
+
+
+def test_keyed_service_sends_each_tag_through_one_partition(spark, sf001):
+    from vigil.functions.codecs import decode_result
+
+    root = streams.run_service(spark, sf001, "keyed_files", keyed=True)
+    messages = spark.read.text(os.path.join(root, files.RESULTS))
+    placed = messages.select(decode_result(F.col("value"))["tagName"].alias("tagName"), F.input_file_name().alias("f"))
+    files_per_tag = placed.groupBy("tagName").agg(F.countDistinct("f").alias("n"))
+    assert files_per_tag.count() > 100
+    assert files_per_tag.where("n > 1").count() == 0
