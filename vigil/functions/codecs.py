@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil import schemas
+
 MALFORMED = "malformed"
 MISSING_TAG = "missing_tag"
 
@@ -111,15 +113,6 @@ def encode_reading() -> Column:
     return F.to_json(F.struct("tagName", "dataTime", "value"))
 
 
-RESULT_JSON = T.StructType(
-    [
-        T.StructField("tagName", T.StringType()),
-        T.StructField("isAlarm", T.BooleanType()),
-        T.StructField("dataTime", T.LongType()),
-    ]
-)
-
-
 def decode_result(text: Column) -> Column:
     """Parse a verdict message back into (tagName, isAlarm, dataTime)."""
-    return F.from_json(text, RESULT_JSON)
+    return F.from_json(text, schemas.RESULT)

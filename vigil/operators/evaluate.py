@@ -35,7 +35,6 @@ from vigil.operators.joins import SideSize, maybe_broadcast, measure, text_width
 
 NO_RULE = "no_rule"
 NULL_VERDICT = "null_verdict"
-REASONS = (MISSING_TAG, NO_RULE, "invalid_rule", "non_boolean_rule", NULL_VERDICT)
 
 # At most this many shapes get their own native arm, each of at most
 # MAX_ARM_TOKENS postfix tokens and all within NATIVE_TOKEN_BUDGET tokens: the

@@ -52,12 +52,3 @@ RESULT = T.StructType(
         T.StructField("dataTime", T.LongType()),
     ]
 )
-
-ALARM = T.StructType(
-    [
-        T.StructField("tagName", T.StringType()),
-        T.StructField("rule", T.StringType()),
-        T.StructField("dataTime", T.LongType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
