@@ -239,3 +239,19 @@ def test_keyed_service_sends_each_tag_through_one_partition(spark, sf001):
     files_per_tag = placed.groupBy("tagName").agg(F.countDistinct("f").alias("n"))
     assert files_per_tag.count() > 100
     assert files_per_tag.where("n > 1").count() == 0
+
+
+def test_resume_equals_evaluating_messages_after_the_committed_positions(spark, sf001):
+    import duckdb
+
+    from vigil.plans.reference_sql import COMMITTED_POSITIONS_SQL
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW offset_commits AS SELECT * FROM read_parquet('{src.table_path(sf001, 'offset_commits')}')")
+    positions = con.sql(f"SELECT msg_partition, next_offset FROM ({COMMITTED_POSITIONS_SQL}) WHERE group_id = 'alarm-eval'").fetchall()
+    assert positions
+    start = spark.createDataFrame(positions, "msg_partition int, position bigint")
+    evaluated = batch._evaluated_messages(spark, sf001).join(F.broadcast(start), "msg_partition")
+    expected = evaluated.where("msg_offset >= position AND reason IS NULL").select("tagName", "isAlarm", "dataTime")
+    assert table_rows(streams.resume_stream(spark, sf001)) == table_rows(expected)
