@@ -36,8 +36,6 @@ from vigil.sinks import files
 from vigil.workspace import checkpointed
 
 DAY_SECONDS = 86_400
-
-
 RULES_USED = "rules_used"
 
 
