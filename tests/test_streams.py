@@ -39,7 +39,9 @@ def folder():
     return tempfile.mkdtemp(prefix="vigil-stream-test-")
 
 
-def test_stream_equals_batch_and_laws_hold(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_stream_equals_batch_and_laws_hold(spark, data_dir, tables):
+    sf001 = os.path.join(data_dir, tables)
     root = streams.run_service(spark, sf001, "alarm_job_test")
     verdicts = files.read_verdicts(spark, root)
     evaluated = batch._evaluated_messages(spark, sf001)
