@@ -65,6 +65,11 @@ class RuleSet:
         return maybe_broadcast(self.table, self.size, **limits)
 
 
+def compile_rules(rules: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Add the compiled form ``c`` (status, shape, params, intervals, program) to each rule."""
+    return rules.select("tagName", "rule", *extra, compile_rules_udf(F.col("rule")).alias("c"))
+
+
 def compile_rule_set(
     rules: DataFrame,
     max_native_shapes: int = MAX_NATIVE_SHAPES,
@@ -73,12 +78,23 @@ def compile_rule_set(
     max_arm_tokens: int = MAX_ARM_TOKENS,
     interval_rules: bool = True,
 ) -> RuleSet:
-    """Compile ``(tagName, rule)`` rows into a :class:`RuleSet`.
+    """Compile ``(tagName, rule)`` rows into a :class:`RuleSet`."""
+    return rule_set_of(compile_rules(rules, extra), max_native_shapes, token_budget, extra, max_arm_tokens, interval_rules)
+
+
+def rule_set_of(
+    compiled: DataFrame,
+    max_native_shapes: int = MAX_NATIVE_SHAPES,
+    token_budget: int = NATIVE_TOKEN_BUDGET,
+    extra: tuple[str, ...] = (),
+    max_arm_tokens: int = MAX_ARM_TOKENS,
+    interval_rules: bool = True,
+) -> RuleSet:
+    """Build a :class:`RuleSet` from rules already compiled by :func:`compile_rules`.
 
     One small job over the rule table measures it and ranks the usable shapes
     by rule count; only the top shape strings reach the driver.
     """
-    compiled = rules.select("tagName", "rule", *extra, compile_rules_udf(F.col("rule")).alias("c"))
     # One small job: a rollup gives the row count and bytes of the whole table
     # (grouping id 3, sorted first) and the rule count of each usable shape.
     def elements(c: str) -> Column:

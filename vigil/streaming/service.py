@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.functions.codecs import decode_messages
-from vigil.operators.evaluate import compile_rule_set, evaluate
+from vigil.operators.evaluate import compile_rules, evaluate, rule_set_of
 from vigil.operators.joins import SideSize
 from vigil.operators.partitioning import by_tag, spread
 from vigil.operators.rules import load_rules, rule_history
@@ -42,9 +42,10 @@ RULES_USED = "rules_used"
 def pin_rules(rules: DataFrame, root: str | None, batch_id: int | None) -> DataFrame:
     """Fix the rule version a batch uses, cutting its lineage to the live store.
 
-    With an output folder the rules are written to ``rules_used/batch_id=<n>``
-    (replaced if the batch is replayed), which also records what each batch
-    applied; otherwise they are checkpointed to the shared folder.
+    The rules, already compiled so that the compiler runs once per batch, are
+    written to ``rules_used/batch_id=<n>`` (replaced if the batch is replayed),
+    which also records what each batch applied; without an output folder they
+    are checkpointed to the shared folder.
     """
     if root is None or batch_id is None:
         return checkpointed(rules)
@@ -60,8 +61,8 @@ class CurrentRules:
     read_store: Callable[[], DataFrame]
 
     def evaluate(self, readings: DataFrame, root: str | None = None, batch_id: int | None = None) -> DataFrame:
-        rules = pin_rules(load_rules(self.read_store()), root, batch_id)
-        return evaluate(readings, compile_rule_set(rules), prior_reason="decode_reason")
+        compiled = pin_rules(compile_rules(load_rules(self.read_store())), root, batch_id)
+        return evaluate(readings, rule_set_of(compiled), prior_reason="decode_reason")
 
 
 @dataclass
@@ -82,8 +83,9 @@ class VersionedRules:
         return F.floor(F.unix_micros(ts) / F.lit(self.bucket_seconds * 1_000_000))
 
     def evaluate(self, readings: DataFrame, root: str | None = None, batch_id: int | None = None) -> DataFrame:
-        versions = pin_rules(rule_history(load_rules(self.read_store()), self.read_changes()), root, batch_id)
-        rule_set = compile_rule_set(versions, extra=("seq", "valid_from", "valid_to"))
+        extra = ("seq", "valid_from", "valid_to")
+        versions = rule_history(load_rules(self.read_store()), self.read_changes())
+        rule_set = rule_set_of(pin_rules(compile_rules(versions, extra), root, batch_id), extra=extra)
         # The batch's first and last time buckets, computed in Spark so they do
         # not depend on the session or machine time zone.
         span = readings.agg(
