@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil import TOPIC
+from vigil import ALARM_GROUP, TOPIC
 from vigil.functions import codecs
 from vigil.operators import evaluate as ev
 from vigil.operators import positions as pos
@@ -24,9 +24,6 @@ from vigil.sinks import files
 from vigil.sources import tables as src
 from vigil.workspace import checkpointed, new_run_dir
 
-HOT_TAG = "GRID.MAIN.FREQ"
-ALARM_GROUP = "alarm-eval"
-
 
 def _store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.read_rule_store(spark, src.table_path(tables_dir, "rule_store"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil import TOPIC
+from vigil import ALARM_GROUP, GRID_FREQUENCY_TAG, TOPIC
 from vigil.functions import codecs
 from vigil.operators import positions as pos
 from vigil.operators.partitioning import spread
@@ -34,9 +34,6 @@ from vigil.streaming.service import (
 )
 from vigil.workspace import new_run_dir
 
-HOT_TAG = "GRID.MAIN.FREQ"
-ALARM_GROUP = "alarm-eval"
-
 
 def _messages_stream(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     return file_stream(spark, src.table_path(tables_dir, "reading_messages"), topic)
@@ -94,7 +91,7 @@ def route_alarms_by_tag(spark: SparkSession, tables_dir: str, topic: str = TOPIC
     return files.read_alarm_store(spark, root, files.PER_TAG)
 
 
-def alarms_for_tag(spark: SparkSession, tables_dir: str, tag: str = HOT_TAG, topic: str = TOPIC) -> DataFrame:
+def alarms_for_tag(spark: SparkSession, tables_dir: str, tag: str = GRID_FREQUENCY_TAG, topic: str = TOPIC) -> DataFrame:
     """The stored alarm snapshots of exactly one tag."""
     return files.read_alarms_of_tag(spark, run_service(spark, tables_dir, "alarms_for_tag", topic), tag)
 
