@@ -79,7 +79,8 @@ def compile_rule_set(
     interval_rules: bool = True,
 ) -> RuleSet:
     """Compile ``(tagName, rule)`` rows into a :class:`RuleSet`."""
-    return rule_set_of(compile_rules(rules, extra), max_native_shapes, token_budget, extra, max_arm_tokens, interval_rules)
+    compiled = compile_rules(rules, extra)
+    return rule_set_of(compiled, max_native_shapes, token_budget, extra, max_arm_tokens, interval_rules)
 
 
 def rule_set_of(
@@ -240,7 +241,8 @@ def evaluate(
 def lookup_rules(readings: DataFrame, rules: DataFrame, **limits) -> DataFrame:
     """Attach each reading's rule text by exact tag; null when the tag has none."""
     size = measure(rules, text_width("tagName", "rule"))
-    side = maybe_broadcast(rules.select(F.col("tagName").alias(f"{_R}tag"), F.col("rule").alias(f"{_R}rule")), size, **limits)
+    renamed = rules.select(F.col("tagName").alias(f"{_R}tag"), F.col("rule").alias(f"{_R}rule"))
+    side = maybe_broadcast(renamed, size, **limits)
     joined = readings.join(side, tag_matches(readings["tagName"], side[f"{_R}tag"]), "left")
     return joined.select(*readings.columns, F.col(f"{_R}rule").alias("rule"))
 

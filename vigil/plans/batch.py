@@ -150,7 +150,8 @@ def skip_failed_evaluations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skip_malformed(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
     """Undecodable messages with position, original text and reason, via a quarantine table."""
     out = os.path.join(new_run_dir(spark, "skip_malformed"), "quarantine")
-    decoded = codecs.decode_messages(spread(_messages(spark, tables_dir, topic).select("msg_partition", "msg_offset", "value")))
+    messages = _messages(spark, tables_dir, topic).select("msg_partition", "msg_offset", "value")
+    decoded = codecs.decode_messages(spread(messages))
     decoded.where(F.col("reason").isNotNull()).select(
         "msg_partition", "msg_offset", F.col("message").alias("value"), "reason"
     ).write.parquet(out)
@@ -179,9 +180,8 @@ def alarm_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "alarm_backfill")
     evaluated = ev.evaluate(_readings(spark, tables_dir), _rule_set(spark, tables_dir))
     outcome = F.when(F.col("reason").isNull(), F.lit("verdict")).otherwise(F.lit("rejected"))
-    evaluated.select("tagName", "dataTime", "value", "rule", "isAlarm", "reason", outcome.alias("outcome")).write.partitionBy(
-        "outcome"
-    ).parquet(os.path.join(root, EVALUATIONS))
+    outcomes = evaluated.select("tagName", "dataTime", "value", "rule", "isAlarm", "reason", outcome.alias("outcome"))
+    outcomes.write.partitionBy("outcome").parquet(os.path.join(root, EVALUATIONS))
     verdicts = spark.read.schema(
         "tagName string, dataTime bigint, value double, rule string, isAlarm boolean, reason string"
     ).parquet(os.path.join(root, EVALUATIONS, "outcome=verdict"))
@@ -232,7 +232,8 @@ def rule_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
         changed.select("tagName", F.lit("new").alias("variant"), F.col("new_rule").alias("rule"))
     )
     rule_set = ev.compile_rule_set(variants, extra=("variant",))
-    readings = ev.drop_unruled(_readings(spark, tables_dir), changed.select("tagName", F.lit(None).cast("string").alias("rule")))
+    changed_tags = changed.select("tagName", F.lit(None).cast("string").alias("rule"))
+    readings = ev.drop_unruled(_readings(spark, tables_dir), changed_tags)
     evaluated = ev.evaluate(readings, rule_set)
     counts = evaluated.groupBy("tagName").agg(
         (F.count(F.lit(1)) / 2).cast("bigint").alias("readings"),

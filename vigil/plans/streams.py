@@ -91,7 +91,9 @@ def route_alarms_by_tag(spark: SparkSession, tables_dir: str, topic: str = TOPIC
     return files.read_alarm_store(spark, root, files.PER_TAG)
 
 
-def alarms_for_tag(spark: SparkSession, tables_dir: str, tag: str = GRID_FREQUENCY_TAG, topic: str = TOPIC) -> DataFrame:
+def alarms_for_tag(
+    spark: SparkSession, tables_dir: str, tag: str = GRID_FREQUENCY_TAG, topic: str = TOPIC
+) -> DataFrame:
     """The stored alarm snapshots of exactly one tag."""
     return files.read_alarms_of_tag(spark, run_service(spark, tables_dir, "alarms_for_tag", topic), tag)
 
