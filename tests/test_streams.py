@@ -257,3 +257,20 @@ def test_resume_equals_evaluating_messages_after_the_committed_positions(spark,
     evaluated = batch._evaluated_messages(spark, sf001).join(F.broadcast(start), "msg_partition")
     expected = evaluated.where("msg_offset >= position AND reason IS NULL").select("tagName", "isAlarm", "dataTime")
     assert table_rows(streams.resume_stream(spark, sf001)) == table_rows(expected)
+
+
+def test_versioned_rules_with_few_wide_buckets_choose_the_same_rules(spark, sf001):
+    from vigil.functions.codecs import decode_messages
+    from vigil.streaming.service import VersionedRules
+
+    def chosen(**options):
+        rules = VersionedRules(
+            lambda: src.read_rule_store(spark, src.table_path(sf001, "rule_store")),
+            lambda: src.read_rule_changes(spark, src.table_path(sf001, "rule_changes")),
+            **options,
+        )
+        messages = src.read_messages(spark, src.table_path(sf001, "reading_messages"), "plant.readings.v1")
+        decoded = decode_messages(messages).withColumnRenamed("reason", "decode_reason")
+        return table_rows(rules.evaluate(decoded).select("msg_partition", "msg_offset", "rule", "isAlarm", "reason"))
+
+    assert chosen(bucket_seconds=3600) == chosen(max_buckets=3)

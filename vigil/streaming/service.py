@@ -78,24 +78,34 @@ class VersionedRules:
     read_store: Callable[[], DataFrame]
     read_changes: Callable[[], DataFrame]
     bucket_seconds: int = DAY_SECONDS
-
-    def _bucket(self, ts: Column) -> Column:
-        return F.floor(F.unix_micros(ts) / F.lit(self.bucket_seconds * 1_000_000))
+    max_buckets: int = 256
 
     def evaluate(self, readings: DataFrame, root: str | None = None, batch_id: int | None = None) -> DataFrame:
         extra = ("seq", "valid_from", "valid_to")
         versions = rule_history(load_rules(self.read_store()), self.read_changes())
         rule_set = rule_set_of(pin_rules(compile_rules(versions, extra), root, batch_id), extra=extra)
-        # The batch's first and last time buckets, computed in Spark so they do
-        # not depend on the session or machine time zone.
+        # The batch's time span, as integer microseconds so nothing depends on a
+        # time zone. Buckets are a day wide, wider when the batch spans more than
+        # max_buckets days, so a version is repeated at most max_buckets times.
         span = readings.agg(
-            F.min(self._bucket(F.col("broker_ts"))).alias("lo"), F.max(self._bucket(F.col("broker_ts"))).alias("hi")
+            F.min(F.unix_micros("broker_ts")).alias("lo"), F.max(F.unix_micros("broker_ts")).alias("hi")
         ).first()
         if span["lo"] is None:
             return evaluate(readings, rule_set, prior_reason="decode_reason")
-        lo_b, hi_b = F.lit(int(span["lo"])), F.lit(int(span["hi"]))
-        start = F.greatest(F.coalesce(self._bucket(F.col("_r_valid_from")), lo_b), lo_b)
-        end = F.least(F.coalesce(self._bucket(F.col("_r_valid_to")), hi_b), hi_b)
+        lo, hi = int(span["lo"]), int(span["hi"])
+        width = max(self.bucket_seconds * 1_000_000, -(-(hi - lo + 1) // self.max_buckets))
+
+        def bucket(column: str) -> Column:
+            # Integer division, identical to ``truncated`` below, so both agree exactly.
+            return F.expr(f"unix_micros(`{column}`) div {width}")
+
+        def truncated(micros: int) -> int:
+            q = abs(micros) // width
+            return -q if micros < 0 else q
+
+        lo_b, hi_b = F.lit(truncated(lo)), F.lit(truncated(hi))
+        start = F.greatest(F.coalesce(bucket("_r_valid_from"), lo_b), lo_b)
+        end = F.least(F.coalesce(bucket("_r_valid_to"), hi_b), hi_b)
         table = (
             rule_set.table.withColumn("_s", start)
             .withColumn("_e", end)
@@ -103,7 +113,7 @@ class VersionedRules:
             .withColumn("_r_bucket", F.explode(F.sequence(F.col("_s"), F.col("_e"))))
             .drop("_s", "_e")
         )
-        buckets = int(span["hi"]) - int(span["lo"]) + 1
+        buckets = truncated(hi) - truncated(lo) + 1
         bucketed = replace(
             rule_set, table=table, size=SideSize(rule_set.size.rows * buckets, rule_set.size.bytes * buckets)
         )
@@ -115,7 +125,7 @@ class VersionedRules:
                 & (s["_r_valid_to"].isNull() | (r["broker_ts"] < s["_r_valid_to"]))
             )
 
-        with_bucket = readings.withColumn("_bucket", self._bucket(F.col("broker_ts")))
+        with_bucket = readings.withColumn("_bucket", bucket("broker_ts"))
         return evaluate(with_bucket, bucketed, prior_reason="decode_reason", condition=in_force).drop("_bucket")
 
 
