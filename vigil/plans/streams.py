@@ -35,8 +35,10 @@ from vigil.streaming.service import (
 from vigil.workspace import new_run_dir
 
 
-def _messages_stream(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    return file_stream(spark, src.table_path(tables_dir, "reading_messages"), topic)
+def _messages_stream(
+    spark: SparkSession, tables_dir: str, topic: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    return file_stream(spark, src.table_path(tables_dir, "reading_messages"), topic, max_files_per_trigger)
 
 
 def current_rules(spark: SparkSession, tables_dir: str) -> CurrentRules:
@@ -54,11 +56,16 @@ def run_service(
     source_filter: Column | None = None,
     root: str | None = None,
     alarm_layout: str = files.BUCKETED,
+    max_files_per_trigger: int | None = None,
 ) -> str:
-    """Run the alarm service over the topic until caught up; returns its output folder."""
+    """Run the alarm service over the topic until caught up; returns its output folder.
+
+    ``max_files_per_trigger`` bounds each micro-batch when the topic export
+    is a folder of many files.
+    """
     root = root or new_run_dir(spark, name)
     service = AlarmService(rules or current_rules(spark, tables_dir), root, keyed=keyed, alarm_layout=alarm_layout)
-    stream = _messages_stream(spark, tables_dir, topic)
+    stream = _messages_stream(spark, tables_dir, topic, max_files_per_trigger)
     if source_filter is not None:
         stream = stream.where(source_filter)
     run_until_caught_up(service.start(stream, checkpoint_dir(root)))
