@@ -47,3 +47,16 @@ def test_failed_evaluations_plus_results_are_the_readings(spark, sf001):
     readings = src.read_tag_readings(spark, src.table_path(sf001, "tag_readings")).count()
     assert batch.skip_failed_evaluations(spark, sf001).count() + batch.project_results(spark, sf001).count() == readings
     assert batch.filter_alarms(spark, sf001).count() == batch.alarm_snapshots(spark, sf001).count()
+
+
+def test_spread_only_widens_skinny_inputs(spark):
+    from vigil.operators.partitioning import spread
+
+    skinny = spark.range(1000).coalesce(1)
+    widened = spread(skinny)
+    assert widened.rdd.getNumPartitions() == min(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    assert sorted(r.id for r in widened.collect()) == list(range(1000))
+    wide = spark.range(1000).repartition(16)
+    assert spread(wide) is wide
