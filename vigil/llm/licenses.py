@@ -41,11 +41,13 @@ WORDINGS = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 )
 
-#: A line with one of these may belong to a license; each wording has at least one.
+#: Every wording has at least one of these.
 CUE = r"licen[cs]|copyright|redistribut|permission is hereby"
 WORD = re.compile(r"\w+(?:[.'-]\w+)*")
-#: Lines between two cues that still belong to one passage, and wordings compared in full.
-GAP, FINALISTS = 4, 3
+#: Characters around a cue that belong to its passage: as many as the longest wording has.
+REACH = max(len(text) for _, text in WORDINGS)
+#: Wordings compared in full.
+FINALISTS = 3
 
 
 def words_of(text: str) -> list[str]:
@@ -53,16 +55,16 @@ def words_of(text: str) -> list[str]:
 
 
 def passages(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each passage: lines with a cue, those between near ones, and one line around."""
-    starts = [0, *(m.end() for m in re.finditer("\n", text))]
-    lines = sorted({int(np.searchsorted(starts, m.start(), side="right")) - 1 for m in re.finditer(CUE, text, re.IGNORECASE)})
-    while lines:
-        last = 0
-        while last + 1 < len(lines) and lines[last + 1] - lines[last] <= GAP:
-            last += 1
-        end = lines[last] + 2
-        yield starts[max(0, lines[0] - 1)], starts[end] if end < len(starts) else len(text)
-        lines = lines[last + 1 :]
+    """Start and end of each passage: the cues and what is within reach of them."""
+    start, end = 0, -1
+    for cue in re.finditer(CUE, text, re.IGNORECASE):
+        if cue.start() - REACH > end:
+            if end >= 0:
+                yield start, end
+            start = max(0, cue.start() - REACH)
+        end = cue.end() + REACH
+    if end >= 0:
+        yield start, end
 
 
 def edits_to(wording: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -103,6 +105,8 @@ class Scanner:
         dictionary = lambda text: zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.alone = zstandard.ZstdCompressor(level=9)
         self.given = [zstandard.ZstdCompressor(level=9, dict_data=dictionary(text)) for text in plain]
+        #: What each wording saves on itself: the most it can save.
+        self.most = [len(self.alone.compress(text)) - len(given.compress(text)) for given, text in zip(self.given, plain)]
 
     def search(self, tokens: list[re.Match]) -> Iterator[dict]:
         """Licenses among ``tokens``; what lies before and after one is searched again."""
@@ -112,7 +116,7 @@ class Scanner:
         text = " ".join(words).encode()
         alone = len(self.alone.compress(text))
         gains = [alone - len(compressor.compress(text)) for compressor in self.given]
-        finalists = sorted(range(len(gains)), key=lambda i: -gains[i])[:FINALISTS]
+        finalists = sorted(range(len(gains)), key=lambda i: -gains[i] / self.most[i])[:FINALISTS]
         confirmed = []
         for i in finalists:
             name, wording = self.wordings[i]

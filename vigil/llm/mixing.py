@@ -12,6 +12,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from vigil.llm.tables import saved, table
@@ -21,7 +22,7 @@ from vigil.llm.tables import saved, table
 CLASSES, PARTS = 4, 16
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def counted_words(texts: pa.Array) -> pa.Array:
     return pa.array([len(text.split()) if text else 0 for text in texts.cast(pa.binary()).to_pylist()], pa.int64())
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.llm.tables import saved, table
 
@@ -20,7 +21,7 @@ from vigil.llm.tables import saved, table
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 SYMBOLS = b"#*$%&|<>"
 
-COUNTS = pa.struct([(name, pa.int64()) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")])
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def words_in_repeats(words: list[bytes]) -> int:
@@ -43,7 +44,7 @@ def repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-@F.arrow_udf("struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long>")
+@F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in COUNTS]))
 def measured(texts: pa.Array) -> pa.Array:
     rows = []
     for text, chars in zip(texts.cast(pa.binary()).to_pylist(), pc.utf8_length(texts).to_pylist()):
@@ -51,7 +52,7 @@ def measured(texts: pa.Array) -> pa.Array:
         spaces = len(text) - len(text.translate(None, WHITE_SPACE))
         symbols = len(text) - len(text.translate(None, SYMBOLS))
         rows.append((len(words), (chars or 0) - spaces, symbols, repeated_lines(text), words_in_repeats(words)))
-    return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)] or [pa.array([], pa.int64())] * 5, fields=list(COUNTS))
+    return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)] or [pa.array([], pa.int64())] * len(COUNTS), names=COUNTS)
 
 
 def text_counts(text: Column) -> Column:

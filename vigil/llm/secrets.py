@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.llm.tables import table
 
@@ -152,7 +153,7 @@ def secret_spans(text: Column, rules: tuple[Rule, ...]) -> Column:
     return scan.asNondeterministic()(text)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Texts with ``[SECRET]`` in place of each span; overlapping spans become one."""
     out = []

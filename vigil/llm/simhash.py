@@ -154,25 +154,31 @@ def links_by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield links(rest)
 
 
-def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id", shingle_size: int = 3) -> DataFrame:
-    """Fingerprint and group of every document: ``doc_id``, ``fingerprint``, ``component_id``.
+def grouped(prints: DataFrame) -> DataFrame:
+    """``prints`` (doc_id, fingerprint) with ``component_id``, the smallest ``doc_id`` reachable over links.
 
-    The group is named by its smallest key; a document without near copies is a
-    group of its own. Texts without words have fingerprint zero and are linked
-    like any other. Equal fingerprints are compared once, however many
-    documents share them. Repeated rows get one row each.
+    Equal fingerprints are compared once, however many documents share them.
     """
-    prints = saved(documents.select(F.col(key).alias("doc_id"), fingerprints(F.col(text), shingle_size).alias("fingerprint")), "fingerprints")
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     dealt = distinct.select("fingerprint").mapInArrow(to_anchors, "anchor long, fingerprint long")
     links = dealt.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(links_by_anchor, "a long, b long")
-    groups = connected_components(links)
-    # Only fingerprints with near ones need a look-up; the others' group is their own smallest key.
-    member = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    # A fingerprint without links is a component of its own.
+    component = F.coalesce("component", "fingerprint").alias("component")
+    member = distinct.join(connected_components(links), F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first_id", component)
     first = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return prints.join(member.join(first, "component").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id", shingle_size: int = 3) -> DataFrame:
+    """Fingerprint and group of every document: ``doc_id``, ``fingerprint``, ``component_id``.
+
+    The group is named by its smallest key; a document without near copies is a
+    group of its own. Texts without words have fingerprint zero and are linked
+    like any other. Repeated rows get one row each.
+    """
+    return grouped(saved(documents.select(F.col(key).alias("doc_id"), fingerprints(F.col(text), shingle_size).alias("fingerprint")), "fingerprints"))
+
+
 def first_of_each_group(documents: DataFrame) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest ``doc_id``.
 
