@@ -8,14 +8,15 @@ fullest one when it needs room for another.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,32 +27,16 @@ PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 PIECE = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
 
-class TokenIds(dict):
-    """Token ids of text parts, as packed unsigned 32-bit numbers; each part is tokenized once.
+#: How a text is parted before its parts are tokenized.
+PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
 
-    A space between two other characters always begins a token, so the parts
-    between single spaces have the same ids alone as within their text. Texts
-    with runs of spaces are tokenized whole.
-    """
-
-    #: Parts remembered before the memory is cleared, about 200 MB.
-    LIMIT = 1_000_000
-
-    def __init__(self, tokenizer) -> None:
-        super().__init__()
-        self.tokenizer = tokenizer
 
-    def learn(self, parts: set[str]) -> None:
-        new = list(parts - self.keys())
-        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[part] = array("I", encoded.ids).tobytes()
-
-    def of(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self) > self.LIMIT:
-            self.clear()
-        split = [[text] if "  " in text else text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text] for text in texts]
-        self.learn({part for parts in split for part in parts})
-        return (b"".join(map(self.__getitem__, parts)) for parts in split)
+def encoding(ranks: str) -> tiktoken.Encoding:
+    """The byte-level BPE tokenizer of a rank file: on each line a token in base 64 and its id."""
+    with open(ranks, "rb") as lines:
+        tokens = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-level", pat_str=PARTS, mergeable_ranks=tokens, special_tokens=SPECIAL)
 
 
 def pieces_of(ids: bytes, longest: int) -> list[tuple[int, int, int, int]]:
@@ -62,21 +47,16 @@ def pieces_of(ids: bytes, longest: int) -> list[tuple[int, int, int, int]]:
     return [(k, a, b - a, zlib.crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
 
-def token_pieces(vocabulary: str, end_id: int, longest: int):
+def token_pieces(ranks: str, end_id: int, longest: int):
     """A column function: the pieces of each text's token ids, followed by ``end_id``."""
 
     @F.arrow_udf(PIECES)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        known, end = TokenIds(Tokenizer.from_file(vocabulary)), array("I", [end_id]).tobytes()
+        tokenizer, end = encoding(ranks), np.uint32(end_id).tobytes()
         for texts in batches:
-            found = []
-            for start in range(0, len(texts), 500):
-                some = [text or "" for text in texts[start : start + 500].to_pylist()]
-                found += [pieces_of(ids + end, longest) for ids in known.of(some)]
-            yield pa.array([[dict(zip(PIECE.names, piece)) for piece in pieces] for pieces in found], pa.list_(PIECE))
+            ids = (tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all") for text in texts)
+            pieces = [pieces_of(x.astype(np.uint32).tobytes() + end, longest) for x in ids]
+            yield pa.array([[dict(zip(PIECE.names, piece)) for piece in found] for found in pieces], pa.list_(PIECE))
 
     return cut.asNondeterministic()
 
@@ -136,25 +116,25 @@ def packed(pieces: DataFrame, capacity: int, most_open: int = 4096, per_task: in
     return rows.withColumn("sequence_id", F.col("task") * F.lit(1 << 40) + F.col("place")).drop("task", "place")
 
 
-def pack_documents(documents: DataFrame, vocabulary: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def pack_documents(documents: DataFrame, ranks: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Where each piece of each document lies: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
 
     A document is the token ids of its text and ``end_id``; a null or empty text
     is ``end_id`` alone. Repeated rows are packed as often as they occur.
     """
-    cut = token_pieces(vocabulary, end_id, capacity)
+    cut = token_pieces(ranks, end_id, capacity)
     pieces = documents.select("doc_id", F.explode(cut("text")).alias("cut")).select("doc_id", "cut.*")
     return packed(saved(pieces, "token-pieces"), capacity)
 
 
-def default_vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_ranks() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packed_sequences(documents: DataFrame) -> DataFrame:
-    return pack_documents(documents, default_vocabulary())
+    return pack_documents(documents, default_ranks())
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens."""
-    return pack_documents(table(spark, folder, "documents"), default_vocabulary())
+    return pack_documents(table(spark, folder, "documents"), default_ranks())
