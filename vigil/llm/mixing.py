@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from vigil.llm.tables import saved, table
+from vigil.llm.tables import in_small_batches, saved, table
 
 #: Size classes for each doubling of the size, and the parts that each class of a source
 #: is dealt over, so that no task orders a large source alone.
@@ -96,7 +96,7 @@ def three_one_two(sources: list) -> list[float]:
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken."""
-    taken = mix(documents, three_one_two, n_words(F.col("text"))).where("copies > 0")
+    taken = mix(in_small_batches(documents), three_one_two, n_words(F.col("text"))).where("copies > 0")
     return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
 
 

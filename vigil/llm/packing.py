@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.llm.tables import saved, table
+from vigil.llm.tables import in_small_batches, saved, table
 
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
 PIECE = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
@@ -132,7 +132,7 @@ def default_ranks() -> str:
 
 
 def packed_sequences(documents: DataFrame) -> DataFrame:
-    return pack_documents(documents, default_ranks())
+    return pack_documents(in_small_batches(documents), default_ranks())
 
 
 def document_packing(spark: SparkSession, folder: str) -> DataFrame:

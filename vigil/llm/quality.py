@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.llm.tables import saved, table
+from vigil.llm.tables import in_small_batches, saved, table
 
 #: What ``bytes.split()`` splits on: the six ASCII white-space bytes.
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
@@ -123,7 +123,7 @@ def judge(documents: DataFrame, text: str = "text", host: str = "source", max_fa
 
 def kept_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns."""
-    return judge(documents).where("kept").select("document.*")
+    return judge(in_small_batches(documents)).where("kept").select("document.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

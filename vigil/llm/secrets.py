@@ -19,9 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from vigil.llm.tables import table
+from vigil.llm.tables import in_small_batches, table
 
 
 @dataclass(frozen=True)
@@ -94,7 +93,7 @@ def trigram_query(pattern: str) -> Query:
 class TrigramIndex:
     """For each trigram of some queries, the documents of a block that hold it."""
 
-    SLICE = 1 << 22
+    SLICE = 1 << 20
 
     def __init__(self, queries: list[Query]) -> None:
         self.numbers = {t: n for n, t in enumerate(sorted({t for query in queries for part in query for t in part}), 1)}
@@ -128,54 +127,69 @@ def matches(rule: Rule, pattern: re.Pattern, text: str) -> list[tuple[str, int,
     return [(rule.kind, *m.span()) for m in pattern.finditer(text) if m.end(rule.group) - m.start(rule.group) >= rule.shortest]
 
 
+class Scanner:
+    """The rules, ready to scan batches of texts."""
+
+    def __init__(self, rules: tuple[Rule, ...]) -> None:
+        self.rules = [(rule, re.compile(rule.pattern, re.ASCII), trigram_query(rule.pattern)) for rule in rules]
+        self.index = TrigramIndex([query for _, _, query in self.rules])
+
+    def spans(self, texts: list[str]) -> list[list[tuple[str, int, int]]]:
+        """For each text its spans by start, then by order of the rules."""
+        postings = self.index.postings([text.encode() for text in texts])
+        found: list[list] = [[] for _ in texts]
+        for rule, pattern, query in self.rules:
+            for i in self.index.candidates(query, postings):
+                found[i] += matches(rule, pattern, texts[i])
+        return [sorted(spans, key=lambda span: span[1]) for spans in found]
+
+
 def secret_spans(text: Column, rules: tuple[Rule, ...]) -> Column:
-    """Spans ``kind``, ``start``, ``end`` (in characters, end exclusive) by start, then by order of the rules; none in a null text."""
-    span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    """Spans ``kind``, ``start``, ``end`` (in characters, end exclusive) of each text; none in a null text."""
+    names = ("kind", "start", "end")
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     @F.arrow_udf("array<struct<kind:string,start:long,end:long>>")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        queries = [trigram_query(rule.pattern) for rule in rules]
-        patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
-        index = TrigramIndex(queries)
+        scanner = Scanner(rules)
         for batch in batches:
-            found = []
-            for start in range(0, len(batch), 1000):
-                block = batch[start : start + 1000]
-                texts = [text or "" for text in block.to_pylist()]
-                postings = index.postings([text or b"" for text in block.cast(pa.binary()).to_pylist()])
-                spans: list[list] = [[] for _ in texts]
-                for rule, pattern, query in zip(rules, patterns, queries):
-                    for i in index.candidates(query, postings):
-                        spans[i] += matches(rule, pattern, texts[i])
-                found += [sorted(x, key=lambda s: s[1]) for x in spans]
-            yield pa.array([[dict(zip(("kind", "start", "end"), s)) for s in x] for x in found], pa.list_(span))
+            found = scanner.spans([text or "" for text in batch.to_pylist()])
+            yield pa.array([[dict(zip(names, span)) for span in spans] for spans in found], kind)
 
     return scan.asNondeterministic()(text)
 
 
-@F.arrow_udf(T.StringType())
-def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts with ``[SECRET]`` in place of each span; overlapping spans become one."""
-    out = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-        if found:
-            parts, at = [], 0
-            for s in found:
-                if s["start"] >= at:
-                    parts += [text[at : s["start"]], "[SECRET]"]
-                at = max(at, s["end"])
-            text = "".join([*parts, text[at:]])
-        out.append(text)
-    return pa.array(out, pa.string())
+def mask(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """``text`` with ``[SECRET]`` in place of each span; overlapping spans become one."""
+    parts, at = [], 0
+    for _, start, end in spans:
+        if start >= at:
+            parts += [text[at:start], "[SECRET]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def masked(text: Column, rules: tuple[Rule, ...]) -> Column:
+    """Each text with its secrets masked; null stays null."""
+
+    @F.arrow_udf("string")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scanner = Scanner(rules)
+        for batch in batches:
+            texts = batch.to_pylist()
+            found = scanner.spans([text or "" for text in texts])
+            yield pa.array([mask(text, spans) if spans else text for text, spans in zip(texts, found)], pa.string())
+
+    return clean.asNondeterministic()(text)
 
 
 def without_secrets(documents: DataFrame) -> DataFrame:
     """All documents, with their secrets masked and ``n_chars`` of changed texts counted again."""
-    rows = documents.select(F.struct("*").alias("document"), secret_spans(F.col("text"), BASE_RULES + PROVIDER_RULES).alias("spans"))
-    rows = rows.withColumn("clean", masked("document.text", "spans"))
+    rows = in_small_batches(documents).select(F.struct("*").alias("document"), masked(F.col("text"), BASE_RULES + PROVIDER_RULES).alias("clean"))
     new = {"text": F.col("clean")}
     if "n_chars" in documents.columns:
-        new["n_chars"] = F.when(F.size("spans") > 0, F.char_length("clean").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("document.n_chars"))
+        changed = ~F.col("clean").eqNullSafe(F.col("document.text"))
+        new["n_chars"] = F.when(changed, F.char_length("clean").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("document.n_chars"))
     return rows.select(*[new.get(c, F.col(f"document.`{c}`")).alias(c) for c in documents.columns])
 
 

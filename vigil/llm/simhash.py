@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.components import connected_components
-from vigil.llm.tables import saved, table
+from vigil.llm.tables import in_small_batches, saved, table
 
 HALF = 31
 MOST_BITS = 3
@@ -184,7 +184,7 @@ def first_of_each_group(documents: DataFrame) -> DataFrame:
 
     Rows that repeat the same ``doc_id`` stay together.
     """
-    groups = near_duplicates(documents)
+    groups = near_duplicates(in_small_batches(documents))
     repeats = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return documents.join(repeats, "doc_id", "left_anti").select(*documents.columns)
 

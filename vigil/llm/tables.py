@@ -8,7 +8,7 @@ from vigil.workspace import new_run_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return in_small_batches(spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -20,3 +20,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, whose session now hands Python at most 1,000 rows at a time.
+
+    Texts can be long, and Spark's usual 10,000 of them may exceed a worker's memory.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= 1000:
+        conf.set(name, 1000)
+    return df
