@@ -20,22 +20,25 @@ MISSING_TAG = "missing_tag"
 
 RULE_KEY_PREFIX = "rule:"
 
-_FIELDS = T.StructType(
+# A message is parsed inside an object of ours, whose last member must be intact:
+# so text after the message, or a second one, does not pass.
+_WRAPPED = T.StructType(
     [
-        T.StructField("tagName", T.StringType()),
-        T.StructField("dataTime", T.StringType()),
-        T.StructField("value", T.StringType()),
+        T.StructField("m", T.StructType([T.StructField(name, T.StringType()) for name in ("tagName", "dataTime", "value")])),
+        T.StructField("end", T.StringType()),
         T.StructField("_corrupt_record", T.StringType()),
     ]
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
 
-# An integer, optionally negative: the accepted text of dataTime.
-INTEGER_TEXT = r"^-?[0-9]+$"
+# A number as JSON spells it; dataTime must also be whole.
+JSON_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # A decimal number with optional exponent, or NaN / Infinity with optional sign.
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"
-# One JSON string literal, optionally surrounded by JSON white space.
-JSON_STRING_TEXT = r'^[ \t\n\r]*"([^"\\\x00-\x1f]|\\(["\\/bfnrt]|u[0-9a-fA-F]{4}))*"[ \t\n\r]*$'
+# One JSON string literal, optionally surrounded by JSON white space, is left as a
+# quoted text without backslashes once its escapes are removed.
+JSON_ESCAPE = r'\\(["\\/bfnrt]|u[0-9a-fA-F]{4})'
+PLAIN_STRING_TEXT = r'^[ \t\n\r]*"[^"\\\x00-\x1f]*"[ \t\n\r]*$'
 
 
 def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
@@ -46,22 +49,27 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     ``malformed`` for null, empty or non-object text and for a present
     ``dataTime`` or ``value`` that is not numeric; else ``missing_tag`` for an
     absent, null or empty ``tagName``; else null. Rejected rows carry null
-    reading fields. An absent ``dataTime`` decodes as 0.
+    reading fields. An absent ``dataTime`` decodes as 0. A ``tagName`` that is a
+    number keeps the spelling it has in the message.
     """
     passthrough = [c for c in messages.columns if c != value]
+    end = F.xxhash64(F.col(value)).cast("string")
+    wrapped = F.concat(F.lit('{"m":'), F.col(value), F.lit(',"end":"'), end, F.lit('"}'))
     parsed = messages.select(
         *passthrough,
         F.col(value).alias("message"),
-        F.from_json(F.col(value), _FIELDS, _JSON_OPTIONS).alias("_j"),
+        F.from_json(wrapped, _WRAPPED, _JSON_OPTIONS).alias("_j"),
+        end.alias("_end"),
     )
-    j = F.col("_j")
-    dt, v, tag = j["dataTime"], j["value"], j["tagName"]
-    dt_long = dt.try_cast("bigint")
+    j = F.col("_j")["m"]
+    dt, v, tag = j["dataTime"], j["value"], _as_spelled(F.col("message"), j["tagName"])
+    dt_long = _whole_number(dt)
     malformed = (
         F.col("message").isNull()
         | j.isNull()
-        | j["_corrupt_record"].isNotNull()
-        | (dt.isNotNull() & (~dt.rlike(INTEGER_TEXT) | dt_long.isNull()))
+        | F.col("_j")["_corrupt_record"].isNotNull()
+        | ~F.col("_j")["end"].eqNullSafe(F.col("_end"))
+        | (dt.isNotNull() & dt_long.isNull())
         | (v.isNotNull() & ~v.rlike(NUMBER_TEXT))
     )
     reason = F.when(malformed, F.lit(MALFORMED)).when(tag.isNull() | (tag == ""), F.lit(MISSING_TAG))
@@ -76,10 +84,25 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
+def _whole_number(text: Column) -> Column:
+    """The BIGINT that ``text`` spells as a JSON number (12, 12.0, 1.2e1), else null."""
+    exact = text.try_cast("decimal(38,18)")
+    # Digits beyond the decimal's places would be rounded away; the double still shows them.
+    whole = (exact == F.floor(exact)) & (exact.cast("double") == text.try_cast("double"))
+    return F.when(text.rlike(JSON_NUMBER_TEXT) & whole, F.coalesce(text.try_cast("bigint"), exact.try_cast("bigint")))
+
+
+def _as_spelled(message: Column, tag: Column) -> Column:
+    """``tag``, with the digits of the message where the parser has rewritten a number."""
+    spelled = F.regexp_extract(message, r'"tagName"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)', 1)
+    rewritten = tag.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$") & (spelled.try_cast("double") == tag.try_cast("double"))
+    return F.when(rewritten, spelled).otherwise(tag)
+
+
 def json_string_literal(text: Column) -> Column:
     """Decode one JSON string literal; null when the text is not exactly one."""
     decoded = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()))
-    return F.when(text.rlike(JSON_STRING_TEXT), F.element_at(decoded, 1))
+    return F.when(F.regexp_replace(text, JSON_ESCAPE, "").rlike(PLAIN_STRING_TEXT), F.element_at(decoded, 1))
 
 
 def to_json_string_literal(text: Column) -> Column:

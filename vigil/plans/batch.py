@@ -165,27 +165,23 @@ def partition_by_tag(spark: SparkSession, tables_dir: str, partitions: int | Non
     return by_tag(readings, partitions)
 
 
-EVALUATIONS = "evaluations"
+VERDICTS = "verdicts"
+REJECTED = "rejected"
 
 
-def alarm_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alarm_backfill(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Re-evaluate the whole reading history against the current rules.
 
-    One evaluation pass writes every reading once into an ``evaluations``
-    table partitioned by outcome: ``outcome=verdict`` is the verdict table and
-    ``outcome=rejected`` holds the rejected readings with their reason. The
-    alarm snapshots are then taken from the verdict rows only (column-pruned)
-    into the tag-bucketed alarm store, whose content is returned.
+    Writes three tables under ``root``: the verdict of every evaluated reading
+    (``verdicts``), readings without one and the reason (``rejected``), and the
+    alarm store, whose content is returned. The rules are compiled once;
+    evaluating for each table costs less than storing all readings in between.
     """
-    root = new_run_dir(spark, "alarm_backfill")
+    root = root or new_run_dir(spark, "alarm_backfill")
     evaluated = ev.evaluate(_readings(spark, tables_dir), _rule_set(spark, tables_dir))
-    outcome = F.when(F.col("reason").isNull(), F.lit("verdict")).otherwise(F.lit("rejected"))
-    outcomes = evaluated.select("tagName", "dataTime", "value", "rule", "isAlarm", "reason", outcome.alias("outcome"))
-    outcomes.write.partitionBy("outcome").parquet(os.path.join(root, EVALUATIONS))
-    verdicts = spark.read.schema(
-        "tagName string, dataTime bigint, value double, rule string, isAlarm boolean, reason string"
-    ).parquet(os.path.join(root, EVALUATIONS, "outcome=verdict"))
-    files.write_alarm_snapshots(ev.alarms(verdicts), root, 0)
+    ev.results(evaluated).write.parquet(os.path.join(root, VERDICTS))
+    ev.rejected(evaluated).write.parquet(os.path.join(root, REJECTED))
+    files.write_alarm_snapshots(ev.alarms(evaluated), root, 0)
     return files.read_alarm_store(spark, root)
 
 

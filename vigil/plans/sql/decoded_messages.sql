@@ -16,8 +16,11 @@ WITH m AS (
            CASE
                WHEN j IS NULL THEN 'malformed'
                WHEN d_type IS NOT NULL AND d_type <> 'NULL'
-                    AND NOT (d_type IN ('UBIGINT', 'BIGINT')
-                             OR (d_type = 'VARCHAR' AND regexp_full_match(d_text, '-?[0-9]+'))) THEN 'malformed'
+                    AND NOT (d_type IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'VARCHAR')
+                             AND regexp_full_match(d_text, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+                             AND coalesce(TRY_CAST(d_text AS DECIMAL(38, 18)) % 1 = 0
+                                          AND TRY_CAST(TRY_CAST(d_text AS DECIMAL(38, 18)) AS BIGINT) IS NOT NULL, false))
+                    THEN 'malformed'
                WHEN v_type IS NOT NULL AND v_type <> 'NULL'
                     AND NOT (v_type IN ('UBIGINT', 'BIGINT', 'DOUBLE')
                              OR (v_type = 'VARCHAR' AND regexp_full_match(
@@ -28,7 +31,7 @@ WITH m AS (
 )
 SELECT msg_partition, msg_offset, broker_ts, message,
        CASE WHEN reason IS NULL THEN t_text END AS tagName,
-       CASE WHEN reason IS NULL THEN coalesce(CAST(d_text AS BIGINT), 0) END AS dataTime,
+       CASE WHEN reason IS NULL THEN coalesce(CAST(CAST(d_text AS DECIMAL(38, 18)) AS BIGINT), 0) END AS dataTime,
        CASE WHEN reason IS NULL THEN CAST(v_text AS DOUBLE) END AS value,
        reason
 FROM c

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +31,7 @@ from vigil.streaming.service import (
     run_until_caught_up,
     start_positions_filter,
 )
-from vigil.workspace import new_run_dir
+from vigil.workspace import is_complete, new_run_dir
 
 
 def _messages_stream(
@@ -72,14 +71,18 @@ def run_service(
     return root
 
 
-def alarm_job(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
-    """The alarm service: verdicts of every decodable, evaluable message."""
-    return files.read_verdicts(spark, run_service(spark, tables_dir, "alarm_job", topic))
+def alarm_job(spark: SparkSession, tables_dir: str, topic: str = TOPIC, root: str | None = None) -> DataFrame:
+    """The alarm service: verdicts of every decodable, evaluable message.
+
+    With the ``root`` of an earlier run, only new messages are evaluated; the
+    verdicts of all runs are returned.
+    """
+    return files.read_verdicts(spark, run_service(spark, tables_dir, "alarm_job", topic, root=root))
 
 
-def alarm_job_keyed(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
+def alarm_job_keyed(spark: SparkSession, tables_dir: str, topic: str = TOPIC, root: str | None = None) -> DataFrame:
     """The alarm service with readings and verdicts partitioned by tag."""
-    return files.read_verdicts(spark, run_service(spark, tables_dir, "alarm_job_keyed", topic, keyed=True))
+    return files.read_verdicts(spark, run_service(spark, tables_dir, "alarm_job_keyed", topic, keyed=True, root=root))
 
 
 def write_results(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
@@ -99,10 +102,14 @@ def route_alarms_by_tag(spark: SparkSession, tables_dir: str, topic: str = TOPIC
 
 
 def alarms_for_tag(
-    spark: SparkSession, tables_dir: str, tag: str = GRID_FREQUENCY_TAG, topic: str = TOPIC
+    spark: SparkSession, tables_dir: str, tag: str = GRID_FREQUENCY_TAG, topic: str = TOPIC, root: str | None = None
 ) -> DataFrame:
-    """The stored alarm snapshots of exactly one tag."""
-    return files.read_alarms_of_tag(spark, run_service(spark, tables_dir, "alarms_for_tag", topic), tag)
+    """The stored alarm snapshots of exactly one tag.
+
+    They are read from the run at ``root``, without starting the service;
+    without a ``root`` the service runs first.
+    """
+    return files.read_alarms_of_tag(spark, root or run_service(spark, tables_dir, "alarms_for_tag", topic), tag)
 
 
 def split_outputs(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
@@ -115,11 +122,11 @@ def split_outputs(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> D
     )
 
 
-def refresh_rules(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
+def refresh_rules(spark: SparkSession, tables_dir: str, topic: str = TOPIC, root: str | None = None) -> DataFrame:
     """The service with rule writes applied to messages that arrive after them."""
     store, changes = src.table_path(tables_dir, "rule_store"), src.table_path(tables_dir, "rule_changes")
     rules = VersionedRules(lambda: src.read_rule_store(spark, store), lambda: src.read_rule_changes(spark, changes))
-    return files.read_verdicts(spark, run_service(spark, tables_dir, "refresh_rules", topic, rules=rules))
+    return files.read_verdicts(spark, run_service(spark, tables_dir, "refresh_rules", topic, rules=rules, root=root))
 
 
 START_POSITIONS = "start_positions"
@@ -136,12 +143,8 @@ def start_positions(spark: SparkSession, tables_dir: str, root: str, group_id: s
     """
     path = os.path.join(root, START_POSITIONS)
     schema = T.StructType([T.StructField("msg_partition", T.IntegerType()), T.StructField("position", T.LongType())])
-    try:
-        saved = spark.read.schema(schema).json(path).collect()
-        return {r["msg_partition"]: r["position"] for r in saved}
-    except AnalysisException as e:  # the first start of a run has nothing saved yet
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
+    if is_complete(spark, path):
+        return {r["msg_partition"]: r["position"] for r in spark.read.schema(schema).json(path).collect()}
     commits = src.read_offset_commits(spark, src.table_path(tables_dir, "offset_commits"))
     ends = (
         src.read_messages(spark, src.table_path(tables_dir, "reading_messages"), topic)
@@ -151,7 +154,7 @@ def start_positions(spark: SparkSession, tables_dir: str, root: str, group_id: s
     starts = ends.join(pos.group_positions(commits, group_id), "msg_partition", "full").select(
         "msg_partition", F.coalesce("position", "latest").alias("position")
     )
-    starts.coalesce(1).write.json(path)
+    starts.coalesce(1).write.mode("overwrite").json(path)
     return {r["msg_partition"]: r["position"] for r in spark.read.schema(schema).json(path).collect()}
 
 
@@ -172,9 +175,9 @@ def resume_stream(
 # --- ingestion ----------------------------------------------------------------
 
 
-def read_readings_stream(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
+def read_readings_stream(spark: SparkSession, tables_dir: str, topic: str = TOPIC, root: str | None = None) -> DataFrame:
     """Each message value of the topic as text, through an exactly-once file sink."""
-    root = new_run_dir(spark, "read_readings_stream")
+    root = root or new_run_dir(spark, "read_readings_stream")
     out = os.path.join(root, "values")
     query = (
         _messages_stream(spark, tables_dir, topic)
@@ -192,9 +195,9 @@ def read_readings_stream(spark: SparkSession, tables_dir: str, topic: str = TOPI
 LANDED = "readings"
 
 
-def land_readings(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
+def land_readings(spark: SparkSession, tables_dir: str, topic: str = TOPIC, root: str | None = None) -> DataFrame:
     """Ingest the topic into a typed reading table and a quarantine of undecodable messages."""
-    root = new_run_dir(spark, "land_readings")
+    root = root or new_run_dir(spark, "land_readings")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # Only undecodable messages keep their text. The batch is kept on local

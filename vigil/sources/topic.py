@@ -22,15 +22,24 @@ from pyspark.sql import functions as F
 from vigil import schemas
 
 
+#: Bytes of files in one micro-batch, unless the caller bounds it otherwise.
+MAX_BATCH_BYTES = 64 * 1024**3
+
+
 def file_stream(spark: SparkSession, path: str, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the records of ``topic`` from Parquet files.
 
     ``path`` is a folder of exports or a single export file; for a file, its
-    folder is watched for that file name only.
+    folder is watched for that file name only. A micro-batch takes files of up
+    to ``MAX_BATCH_BYTES``, or ``max_files_per_trigger`` of them. Files are read
+    however old they are, such as restored exports; the stream remembers every
+    file it has read.
     """
-    reader = spark.readStream.schema(schemas.MESSAGES)
+    reader = spark.readStream.schema(schemas.MESSAGES).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     if path.endswith(".parquet") and not os.path.isdir(path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path) or "."

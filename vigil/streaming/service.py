@@ -33,7 +33,7 @@ from vigil.operators.joins import SideSize
 from vigil.operators.partitioning import by_tag, spread
 from vigil.operators.rules import load_rules, rule_history
 from vigil.sinks import files
-from vigil.workspace import checkpointed
+from vigil.workspace import checkpointed, is_complete
 
 DAY_SECONDS = 86_400
 RULES_USED = "rules_used"
@@ -43,14 +43,16 @@ def pin_rules(rules: DataFrame, root: str | None, batch_id: int | None) -> DataF
     """Fix the rule version a batch uses, cutting its lineage to the live store.
 
     The rules, already compiled so that the compiler runs once per batch, are
-    written to ``rules_used/batch_id=<n>`` (replaced if the batch is replayed),
-    which also records what each batch applied; without an output folder they
-    are checkpointed to the shared folder.
+    written to ``rules_used/batch_id=<n>``, which also records what each batch
+    applied. A replayed batch uses the rules of its first attempt, so verdicts
+    that were already published are not revised. Without an output folder the
+    rules are checkpointed to the shared folder.
     """
     if root is None or batch_id is None:
         return checkpointed(rules)
     path = os.path.join(root, RULES_USED, f"batch_id={batch_id}")
-    rules.write.mode("overwrite").parquet(path)
+    if not is_complete(rules.sparkSession, path):
+        rules.write.mode("overwrite").parquet(path)
     return rules.sparkSession.read.schema(rules.schema).parquet(path)
 
 
@@ -144,6 +146,7 @@ class AlarmService:
     keyed: bool = False
     partitions: int | None = None
     result_writer: Callable[[DataFrame, int], None] | None = None
+    alarm_writer: Callable[[DataFrame, int], None] | None = None
     alarm_layout: str = files.BUCKETED
     batches: list[int] = field(default_factory=list)
 
@@ -155,7 +158,9 @@ class AlarmService:
         # Only undecodable messages are quarantined as text; decoded ones drop it early.
         decoded = decoded.withColumn("message", F.when(F.col("decode_reason").isNotNull(), F.col("message")))
         if self.keyed:
-            decoded = by_tag(decoded, self._partitions(batch))
+            # Messages without a tag need no common place and are spread by position.
+            position = F.when(F.col("tagName").isNull(), F.struct("msg_partition", "msg_offset"))
+            decoded = decoded.repartition(self._partitions(batch), "tagName", position)
         evaluated = self.rules.evaluate(decoded, self.output_root, batch_id).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
             verdicts = evaluated.where(F.col("reason").isNull()).select("tagName", "isAlarm", "dataTime")
@@ -165,12 +170,11 @@ class AlarmService:
                 self.result_writer(verdicts, batch_id)
             else:
                 files.write_verdicts(verdicts, self.output_root, batch_id)
-            files.write_alarm_snapshots(
-                evaluated.where(F.col("isAlarm")).select("tagName", "rule", "dataTime", "value"),
-                self.output_root,
-                batch_id,
-                layout=self.alarm_layout,
-            )
+            alarms = evaluated.where(F.col("isAlarm")).select("tagName", "rule", "dataTime", "value")
+            if self.alarm_writer is not None:
+                self.alarm_writer(alarms, batch_id)
+            else:
+                files.write_alarm_snapshots(alarms, self.output_root, batch_id, layout=self.alarm_layout)
             rejects = evaluated.where(F.col("reason").isNotNull()).select(
                 F.when(F.col("tagName").isNull(), F.lit("decode")).otherwise(F.lit("evaluate"))
                 .alias("stage"),
@@ -213,7 +217,8 @@ def start_positions_filter(positions: dict[int, int]) -> Column:
     Partitions absent from ``positions`` did not exist when the job first
     started, so they are read from their beginning.
     """
-    if not positions:
-        return F.lit(True)
-    lookup = F.create_map(*[F.lit(x) for p, o in sorted(positions.items()) for x in (p, o)])
-    return F.col("msg_offset") >= F.coalesce(lookup[F.col("msg_partition")], F.lit(0).cast("bigint"))
+    # Plain comparisons, which the scan can use to skip what was consumed before.
+    keep = ~F.col("msg_partition").isin(sorted(positions)) if positions else F.lit(True)
+    for partition, position in sorted(positions.items()):
+        keep = keep | ((F.col("msg_partition") == partition) & (F.col("msg_offset") >= position))
+    return keep

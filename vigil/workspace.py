@@ -8,30 +8,29 @@ to a machine-local temporary folder.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
-_local_root: str | None = None
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Only a local-mode session without that setting gets a fresh private
-    folder of its own; on a cluster the setting is required.
-    """
-    global _local_root
+    """The shared folder named by ``spark.checkpoint.dir``, which must be set."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if spark.sparkContext.master.startswith("local"):
-        if _local_root is None:
-            _local_root = tempfile.mkdtemp(prefix="vigil-")
-        return _local_root
-    raise ValueError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
+    if not root:
+        raise ValueError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
+    return root
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished; Spark marks that with a file."""
+    try:
+        spark.read.text(os.path.join(path, "_SUCCESS"))
+        return True
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return False
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
