@@ -1,9 +1,9 @@
+import pytest
+
 from vigil import workspace
 
 
 class FakeContext:
-    master = "local[2]"
-
     def getCheckpointDir(self):
         return None
 
@@ -18,25 +18,21 @@ class FakeSession:
     sparkContext = FakeContext()
 
 
-def test_local_session_without_setting_gets_a_private_folder():
-    first = workspace.new_run_dir(FakeSession(), "job")
-    second = workspace.new_run_dir(FakeSession(), "job")
-    assert first != second and first.rsplit("/", 1)[0] == second.rsplit("/", 1)[0]
+def test_session_without_setting_is_refused():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        workspace.shared_root(FakeSession())
 
 
-def test_cluster_session_without_setting_is_refused():
-    class ClusterContext(FakeContext):
-        master = "yarn"
+def test_each_run_gets_a_folder_of_its_own(spark):
+    first, second = workspace.new_run_dir(spark, "job"), workspace.new_run_dir(spark, "job")
+    assert first != second and first.rsplit("/", 1)[0] == second.rsplit("/", 1)[0]
 
-    class ClusterSession(FakeSession):
-        sparkContext = ClusterContext()
 
-    try:
-        workspace.shared_root(ClusterSession())
-    except ValueError as e:
-        assert "spark.checkpoint.dir" in str(e)
-    else:
-        raise AssertionError("a cluster session must name a shared folder")
+def test_only_finished_writes_are_complete(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/done")
+    (tmp_path / "half").mkdir()
+    assert workspace.is_complete(spark, f"{tmp_path}/done")
+    assert not workspace.is_complete(spark, f"{tmp_path}/half") and not workspace.is_complete(spark, f"{tmp_path}/none")
 
 
 def test_setting_is_used_when_present(spark):

@@ -266,6 +266,30 @@ def rule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tag_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each tag's values are distributed, for choosing the bounds of its rule.
+
+    ``usable`` counts finite values, which alone enter the other columns.
+    Percentiles are values of the tag, off by at most 0.1 % of its values in rank.
+    """
+    value = F.when(F.abs("value") < float("inf"), F.col("value"))
+    percentiles = F.percentile_approx(value, [0.01, 0.5, 0.99], 1000)
+    profile = (
+        _readings(spark, tables_dir)
+        .where(F.col("tagName") != "")
+        .groupBy("tagName")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count(value).alias("usable"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.avg(value).alias("mean_value"),
+            percentiles.alias("p"),
+        )
+    )
+    return profile.select("*", *[F.col("p")[i].alias(name) for i, name in enumerate(("p01", "p50", "p99"))]).drop("p")
+
+
 def reject_report(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
     """What the service set aside, by reason, with the number of distinct tags involved."""
     rejected = _evaluated_messages(spark, tables_dir, topic).where(F.col("reason").isNotNull())
