@@ -28,6 +28,13 @@ def test_hosts_paths_and_rules(spark):
     assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_most_frequent_words(spark):
+    counts = spark.createDataFrame([(f"w{i:03}", 1 + i % 40) for i in range(400)], "word string, n long")
+    wanted = sorted(((-r["n"], r["word"]) for r in counts.collect()))
+    for size in (1, 10, 95, 400, 1000):
+        assert [(-r["n"], r["word"]) for r in urls.most_frequent(counts, size)] == wanted[:size]
+
+
 def test_joined_names_are_split():
     words = {"free": 50, "casino": 20, "online": 40, "the": 500, "on": 300, "line": 10}
     split = urls.Segmenter({w: math.log(n / 1000) for w, n in words.items()}).split

@@ -65,10 +65,25 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, size: int) -> list:
+    """The ``size`` rows (word, n, ...) with the largest ``n``, ties by word.
+
+    Counting words by the magnitude of ``n`` first tells how rare a word can be
+    left out, so that only little more than the result is sorted and collected.
+    """
+    magnitude = F.floor(F.log2("n"))
+    held, least = 0, 0
+    for row in sorted(counts.groupBy(magnitude.alias("magnitude")).count().collect(), reverse=True):
+        held, least = held + row["count"], row["magnitude"]
+        if held >= size:
+            break
+    return counts.where(magnitude >= least).orderBy(F.desc("n"), "word").limit(size).collect()
+
+
 def log_chances(counts: DataFrame, size: int = VOCABULARY) -> dict[str, float]:
     """Log probability of each of the ``size`` most frequent words, ties by word."""
     total = counts.agg(F.sum("n")).first()[0] or 1
-    return {r["word"]: math.log(r["n"] / total) for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()}
+    return {r["word"]: math.log(r["n"] / total) for r in most_frequent(counts, size)}
 
 
 @dataclass
@@ -132,13 +147,12 @@ def train(examples: DataFrame, smoothing: float = 0.1) -> NaiveBayes:
     examples = examples.where(F.col("blocked").isNotNull())
     number = lambda blocked: F.sum((F.col("blocked") == blocked).cast("long"))
     rows = examples.agg(number(True).alias("bad"), number(False).alias("good")).first()
-    words = examples.select(F.explode("words").alias("word"), "blocked").groupBy("word").agg(number(True).alias("bad"), number(False).alias("good"))
+    words = examples.select(F.explode("words").alias("word"), "blocked").groupBy("word").agg(number(True).alias("bad"), number(False).alias("good"), F.count("*").alias("n"))
     total = words.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("n")).first()
     if not total["n"]:
         return NaiveBayes(-math.inf, {})
     bad, good = (math.log(x + smoothing * total["n"]) for x in (total["bad"], total["good"]))
-    top = words.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(VOCABULARY).collect()
-    weights = {r["word"]: math.log(r["bad"] + smoothing) - bad - math.log(r["good"] + smoothing) + good for r in top}
+    weights = {r["word"]: math.log(r["bad"] + smoothing) - bad - math.log(r["good"] + smoothing) + good for r in most_frequent(words, VOCABULARY)}
     return NaiveBayes(math.log((rows["bad"] + smoothing) / (rows["good"] + smoothing)), weights)
 
 
