@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and write its result.
 
-    python -m vigil JOB TABLES_DIR OUTPUT [--format parquet|json|csv]
+    python -m vigil JOB TABLES_DIR OUTPUT [--format parquet|json|csv] [--root FOLDER]
 
 For example ``spark-submit --py-files vigil.zip run_vigil.py alarm_backfill
 /data/plant /data/out/alarms``, where ``run_vigil.py`` calls :func:`main`.
@@ -43,9 +43,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding the service's Parquet tables")
     parser.add_argument("output", help="where to write the job's result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    parser.add_argument("--root", help="folder where the job keeps its progress and side outputs; name it again to continue")
     args = parser.parse_args(argv)
+    if args.root and "root" not in inspect.signature(available[args.job]).parameters:
+        parser.error(f"{args.job} keeps nothing, so it takes no --root")
+    options = {"root": args.root} if args.root else {}
     spark = SparkSession.builder.appName(f"vigil-{args.job}").getOrCreate()
-    available[args.job](spark, args.tables_dir).write.mode("errorifexists").format(args.format).save(args.output)
+    available[args.job](spark, args.tables_dir, **options).write.mode("errorifexists").format(args.format).save(args.output)
 
 
 if __name__ == "__main__":

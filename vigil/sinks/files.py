@@ -11,9 +11,9 @@ repeated after a restart. Readers see all batches as one partitioned table.
   - ``alarm_store`` (default): hash buckets of the tag, rows sorted by tag,
     so a batch writes a bounded number of files however many tags alarm, and
     reading one tag touches one bucket and skips row groups by tag range;
-  - ``alarm_data``: one folder per tag (``tagName=<tag>``) within each
-    batch's folder, each tag's snapshots a collection of their own; one file
-    per tag and batch, so use it where the number of tags is moderate;
+  - ``alarm_data``: one folder per tag (``tagName=<tag>``), each tag's
+    snapshots a collection of their own, with one file per batch, so use it
+    where the number of tags is moderate;
 
 * quarantine: rejected messages and readings with their reason.
 """
@@ -125,13 +125,21 @@ def write_alarm_snapshots(
     tag's bucket across tasks and merge small ones; rows are sorted by tag.
     Per tag: a hash repartition on the tag over the session's shuffle
     partitions writes the tag folders in parallel, one file per tag, except
-    that a tag with more than ``rows_per_task`` alarms is split over tasks.
+    that a tag with more than ``rows_per_task`` alarms is split over tasks. A
+    tag has one folder, which holds one for each batch; a replay replaces those
+    of its own batch, which are the same ones as it uses the same rules.
     """
     out = alarms.select("tagName", "rule", "dataTime", "value")
     if layout == PER_TAG:
         n = int(alarms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         out = spread_hot_tags(out, n, rows_per_task)
-        out.write.mode("overwrite").partitionBy("tagName").parquet(batch_path(root, ALARM_DATA, batch_id))
+        (
+            out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("tagName", "batch_id")
+            .parquet(os.path.join(root, ALARM_DATA))
+        )
         return
     out = out.withColumn("tag_bucket", tag_bucket(F.col("tagName"), buckets))
     out = out.hint("rebalance", "tag_bucket").sortWithinPartitions("tag_bucket", "tagName")

@@ -11,9 +11,10 @@ so verdicts, alarm snapshots and rejects always agree on the rule version:
 Rules are read afresh for every batch, so rule writes take effect without a
 restart; within a batch the rule table is pinned by writing it next to the
 outputs (``rules_used``), so a recomputation after an executor loss uses the
-same version, and every batch's rules can be audited later. Outputs are
-written per batch with dynamic partition overwrite, so a replay after a crash
-replaces its own earlier attempt: no verdict is lost or repeated in files.
+same version, and every batch's rules can be audited later. Each
+batch writes a folder of its own in every output, so a replay after a crash
+replaces its own earlier attempt, under the same rules: no verdict is lost,
+repeated or revised in files.
 """
 
 from __future__ import annotations
