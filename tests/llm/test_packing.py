@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vigil.llm import packing
@@ -51,5 +52,14 @@ def test_the_fullest_sequence_closes_first():
     assert [open_.put(n) for n in (6, 7, 5, 3, 4)] == [(0, 0), (1, 0), (2, 0), (0, 6), (2, 5)]
 
 
+def test_many_long_pieces_are_filled_up(spark):
+    """Far more sequences than may be open at once start with a long piece."""
+    n = 20_000
+    pieces = spark.range(n).select("id", F.when(F.col("id") % 2 == 0, 600 + F.col("id") % 100).otherwise(424 - (F.col("id") - 1) % 100).alias("length"))
+    rows = packing.packed(pieces, 1024, most_open=256, per_round=400)
+    total, used = rows.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    assert rows.count() == n and used <= 1.03 * total / 1024
+
+
 def test_empty_table(spark):
     assert packed_rows(spark, []) == []

@@ -94,15 +94,18 @@ class OpenSequences:
         return sequence, self.capacity - space
 
 
-def packed(pieces: DataFrame, capacity: int, most_open: int = 4096, per_task: int = 500_000) -> DataFrame:
+def packed(pieces: DataFrame, capacity: int, most_open: int = 4096, per_task: int = 500_000, per_round: int = 8192) -> DataFrame:
     """``pieces`` (with ``length`` of 1 to ``capacity``) with ``sequence_id`` and ``offset``.
 
-    Pieces are dealt over tasks by hash, about ``per_task`` to each, and packed
-    there from the longest to the shortest. Only the last open sequences of
-    each task stay partly empty.
+    Pieces are dealt over tasks by hash, about ``per_task`` to each. A task packs
+    them in rounds of about ``per_round``, each from the longest to the shortest.
+    The short pieces of a round come while the sequences of its long ones are
+    still open; a single round would close most of those half empty.
     """
-    tasks = max(1, -(-pieces.count() // per_task))
-    dealt = pieces.repartition(tasks, F.xxhash64(*pieces.columns)).sortWithinPartitions(F.desc("length"), *[c for c in pieces.columns if c != "length"])
+    n = pieces.count()
+    place = F.pmod(F.xxhash64(*pieces.columns), F.lit(max(1, -(-n // per_round))))
+    others = [c for c in pieces.columns if c != "length"]
+    dealt = pieces.repartition(max(1, -(-n // per_task)), place).sortWithinPartitions(place, F.desc("length"), *others)
     dealt = dealt.withColumn("task", F.spark_partition_id())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
