@@ -32,5 +32,13 @@ def test_long_texts_may_differ_a_little(spark):
     assert license == "MIT" and differences == "-this +the -sublicense" and text.startswith("Permission")
 
 
+def test_every_wording_is_found_among_parts_of_others(spark):
+    """Whichever wordings the passage saves more bytes with, the complete one is confirmed."""
+    parts = " and ".join(" ".join(text.split()[:-1]) for _, text in licenses.WORDINGS[3:8])
+    results = found(spark, [f"{text} {parts}" for _, text in licenses.WORDINGS])
+    for (name, _), licenses_found in zip(licenses.WORDINGS, results):
+        assert name in [license for license, _, _ in licenses_found]
+
+
 def test_wordings_have_a_cue():
     assert all(licenses.re.search(licenses.CUE, text, licenses.re.IGNORECASE) for _, text in licenses.WORDINGS)

@@ -46,7 +46,7 @@ CUE = r"licen[cs]|copyright|redistribut|permission is hereby"
 WORD = re.compile(r"\w+(?:[.'-]\w+)*")
 #: Characters around a cue that belong to its passage: as many as the longest wording has.
 REACH = max(len(text) for _, text in WORDINGS)
-#: Wordings compared in full.
+#: Wordings compared in full; if none of them is confirmed, the others follow in order.
 FINALISTS = 3
 
 
@@ -116,9 +116,11 @@ class Scanner:
         text = " ".join(words).encode()
         alone = len(self.alone.compress(text))
         gains = [alone - len(compressor.compress(text)) for compressor in self.given]
-        finalists = sorted(range(len(gains)), key=lambda i: -gains[i] / self.most[i])[:FINALISTS]
+        ranked = sorted(range(len(gains)), key=lambda i: -gains[i] / self.most[i])
         confirmed = []
-        for i in finalists:
+        for place, i in enumerate(ranked):
+            if confirmed and place >= FINALISTS:
+                break
             name, wording = self.wordings[i]
             edits, start, end = best_stretch(wording, words)
             # Short notices must agree in every word, as one word may name another license.
