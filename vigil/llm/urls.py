@@ -143,17 +143,20 @@ class NaiveBayes:
 
 
 def train(examples: DataFrame, smoothing: float = 0.1) -> NaiveBayes:
-    """Multinomial naive Bayes from ``examples`` (words, blocked); unlabelled rows are left out."""
+    """Multinomial naive Bayes from ``examples``: a row (host, blocked, word) for each different word of a host.
+
+    A host without words has one row with a null word; unlabelled rows are left out.
+    """
     examples = examples.where(F.col("blocked").isNotNull())
     number = lambda blocked: F.sum((F.col("blocked") == blocked).cast("long"))
-    rows = examples.agg(number(True).alias("bad"), number(False).alias("good")).first()
-    words = examples.select(F.explode("words").alias("word"), "blocked").groupBy("word").agg(number(True).alias("bad"), number(False).alias("good"), F.count("*").alias("n"))
+    hosts = examples.select("host", "blocked").distinct().agg(number(True).alias("bad"), number(False).alias("good")).first()
+    words = examples.where("word IS NOT NULL").groupBy("word").agg(number(True).alias("bad"), number(False).alias("good"), F.count("*").alias("n"))
     total = words.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("n")).first()
     if not total["n"]:
         return NaiveBayes(-math.inf, {})
     bad, good = (math.log(x + smoothing * total["n"]) for x in (total["bad"], total["good"]))
     weights = {r["word"]: math.log(r["bad"] + smoothing) - bad - math.log(r["good"] + smoothing) + good for r in most_frequent(words, VOCABULARY)}
-    return NaiveBayes(math.log((rows["bad"] + smoothing) / (rows["good"] + smoothing)), weights)
+    return NaiveBayes(math.log((hosts["bad"] + smoothing) / (hosts["good"] + smoothing)), weights)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, blocked_words: list[str] = BLOCKED_WORDS) -> DataFrame:
@@ -168,10 +171,11 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, blocked_words: l
     segmenter = Segmenter(log_chances(saved(word_counts(pages.select("html")), "word-counts")) | {word: math.log(1e-6) for word in blocked_words})
     words = url_words(segmenter)
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    # A host may have any number of sections, so their words are never gathered in one row.
     split = urls.select("host", F.regexp_extract("path", r"^/([^/]*)/", 1).alias("section")).where("host <> ''").distinct()
-    examples = split.groupBy("host").agg(F.array_sort(F.collect_set("section")).alias("sections"))
-    examples = examples.select(words("host", F.array_join("sections", "/")).alias("words"), words("host", F.lit("")).alias("name"))
-    model = train(saved(examples.select("words", F.arrays_overlap("name", F.array(*map(F.lit, blocked_words))).alias("blocked")), "example-hosts"))
+    blocked = F.arrays_overlap(words("host", F.lit("")), F.array(*map(F.lit, blocked_words)))
+    examples = split.select("host", blocked.alias("blocked"), F.explode_outer(words("host", "section")).alias("word")).distinct()
+    model = train(saved(examples, "example-words"))
 
     @F.arrow_udf("double")
     def score(hosts: pa.Array, paths: pa.Array) -> pa.Array:
