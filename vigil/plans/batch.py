@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vigil import ALARM_GROUP, TOPIC
 from vigil.functions import codecs
+from vigil.operators import episodes
 from vigil.operators import evaluate as ev
 from vigil.operators import positions as pos
 from vigil.operators import rules as rule_ops
@@ -130,6 +131,11 @@ def alarm_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.alarms(_evaluated(spark, tables_dir))
 
 
+def alarm_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tag's successive alarms as episodes with start, end and return to normal."""
+    return episodes.alarm_episodes(ev.results(_evaluated(spark, tables_dir)))
+
+
 def encode_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict records as JSON message text."""
     return ev.results(_evaluated(spark, tables_dir)).select(codecs.encode_result().alias("value"))

@@ -20,9 +20,12 @@ from vigil import ALARM_GROUP, GRID_FREQUENCY_TAG, TOPIC
 from vigil.functions import codecs
 from vigil.operators import positions as pos
 from vigil.operators.partitioning import spread
+from vigil.operators.rules import load_rules, upsert_rules
 from vigil.sinks import files
 from vigil.sources import tables as src
 from vigil.sources.topic import file_stream
+from vigil.streaming.board import start_board
+from vigil.streaming.rejects import retry_rejects
 from vigil.streaming.service import (
     AlarmService,
     CurrentRules,
@@ -56,14 +59,15 @@ def run_service(
     root: str | None = None,
     alarm_layout: str = files.BUCKETED,
     max_files_per_trigger: int | None = None,
+    **options,
 ) -> str:
     """Run the alarm service over the topic until caught up; returns its output folder.
 
     ``max_files_per_trigger`` bounds each micro-batch when the topic export
-    is a folder of many files.
+    is a folder of many files. ``options`` are those of ``AlarmService``.
     """
     root = root or new_run_dir(spark, name)
-    service = AlarmService(rules or current_rules(spark, tables_dir), root, keyed=keyed, alarm_layout=alarm_layout)
+    service = AlarmService(rules or current_rules(spark, tables_dir), root, keyed=keyed, alarm_layout=alarm_layout, **options)
     stream = _messages_stream(spark, tables_dir, topic, max_files_per_trigger)
     if source_filter is not None:
         stream = stream.where(source_filter)
@@ -129,9 +133,78 @@ def refresh_rules(spark: SparkSession, tables_dir: str, topic: str = TOPIC, root
     return files.read_verdicts(spark, run_service(spark, tables_dir, "refresh_rules", topic, rules=rules, root=root))
 
 
+def deliver_alarms(spark: SparkSession, tables_dir: str, topic: str = TOPIC, writer=None, root: str | None = None) -> DataFrame:
+    """The service with the caller's own alarm writer; returns the documents that the default writer received.
+
+    ``writer(documents, batch_id)`` gets each batch's alarm documents with the
+    ``database`` and ``collection`` they belong to: one collection per tag,
+    named exactly like it. A batch repeated after a crash is delivered again
+    under the same ``batch_id``. The default writer keeps the documents in files.
+    """
+    root = root or new_run_dir(spark, "deliver_alarms")
+
+    def keep(documents: DataFrame, batch_id: int) -> None:
+        documents.write.mode("overwrite").parquet(files.batch_path(root, DELIVERED, batch_id))
+
+    def deliver(alarms: DataFrame, batch_id: int) -> None:
+        address = F.lit(files.ALARM_DATA).alias("database"), F.col("tagName").alias("collection")
+        (writer or keep)(alarms.select(*address, "*"), batch_id)
+
+    run_service(spark, tables_dir, "deliver_alarms", topic, root=root, alarm_writer=deliver)
+    schema = "database string, collection string, tagName string, rule string, dataTime bigint, value double"
+    return files.read_batches(spark, schema, root, DELIVERED)
+
+
+DELIVERED = "delivered"
+
+
+def service_run(spark: SparkSession, tables_dir: str, topic: str = TOPIC, root: str | None = None) -> DataFrame:
+    """Run the service on what is new since the last run at ``root``, and count what this run did.
+
+    One row: ``messages`` handled, ``verdicts``, ``alarms`` and ``rejects``.
+    """
+    batches: list[int] = []
+    root = run_service(spark, tables_dir, "service_run", topic, root=root, batches=batches)
+    verdicts = files.read_verdicts(spark, root, batches).agg(F.count("*").alias("verdicts"), F.count_if("isAlarm").alias("alarms"))
+    rejects = files.read_quarantine(spark, root, batches).agg(F.count("*").alias("rejects"))
+    # Both sides are one row.
+    return verdicts.join(rejects).select((F.col("verdicts") + F.col("rejects")).alias("messages"), "verdicts", "alarms", "rejects")
+
+
+def reprocess_rejects(spark: SparkSession, tables_dir: str, topic: str = TOPIC, root: str | None = None) -> DataFrame:
+    """Evaluate quarantined readings again after the log of rule writes was merged into the store.
+
+    With the ``root`` of an earlier run its quarantine is taken, else the
+    service runs first. Returns every reading tried again.
+    """
+    root = root or run_service(spark, tables_dir, "reprocess_rejects", topic)
+    store = src.read_rule_store(spark, src.table_path(tables_dir, "rule_store"))
+    changes = src.read_rule_changes(spark, src.table_path(tables_dir, "rule_changes"))
+    retried = retry_rejects(spark, root, upsert_rules(load_rules(store), changes))
+    return retried.select("tagName", "dataTime", "value", "old_reason", "isAlarm", "reason")
+
+
+def current_tag_state(spark: SparkSession, tables_dir: str, topic: str = TOPIC, root: str | None = None) -> DataFrame:
+    """The live board: each tag's newest reading and whether it is in alarm.
+
+    With the ``root`` of an earlier run, that run's board is carried on.
+    """
+    root = root or new_run_dir(spark, "current_tag_state")
+    store = src.table_path(tables_dir, "rule_store")
+    messages = _messages_stream(spark, tables_dir, topic)
+    run_until_caught_up(start_board(messages, lambda: src.read_rule_store(spark, store), root, checkpoint_dir(root)))
+    return files.read_board(spark, root)
+
+
 START_POSITIONS = "start_positions"
 
 
+def commit_log(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """The table of commits, extended by those of the runs at ``root``."""
+    commits = src.read_offset_commits(spark, src.table_path(tables_dir, "offset_commits"))
+    return commits.unionByName(files.read_commits(spark, root))
+
+
 def start_positions(spark: SparkSession, tables_dir: str, root: str, group_id: str, topic: str) -> dict[int, int]:
     """Per partition, where a resumed service starts reading.
 
@@ -172,6 +245,34 @@ def resume_stream(
     return files.read_verdicts(spark, root)
 
 
+def commit_progress(
+    spark: SparkSession, tables_dir: str, group_id: str = ALARM_GROUP, topic: str = TOPIC, root: str | None = None
+) -> DataFrame:
+    """Run the service from the group's committed positions and record how far it got.
+
+    Each batch adds its positions to the commit log under ``root`` after its
+    outputs are written (see ``commit_log``). A partition that the group never
+    committed starts at the latest message, which is committed as its position.
+    Returns per partition the position before, the messages consumed and the
+    position after. Positions, one per partition, pass through the driver.
+    """
+    root = root or new_run_dir(spark, "commit_progress")
+    position = "msg_partition int, start_offset bigint"
+    before = [tuple(r) for r in pos.group_positions(commit_log(spark, tables_dir, root), group_id).collect()]
+    starts = start_positions(spark, tables_dir, root, group_id, topic)
+    new = [(p, at) for p, at in starts.items() if p not in dict(before)]
+    if new:
+        files.write_commits(spark.createDataFrame(new, "msg_partition int, next_offset bigint"), group_id, root, -1)
+    run_service(
+        spark, tables_dir, "commit_progress", topic, source_filter=start_positions_filter(starts), root=root, group_id=group_id
+    )
+    after = pos.group_positions(commit_log(spark, tables_dir, root), group_id).withColumnRenamed("position", "next_offset")
+    messages = src.read_messages(spark, src.table_path(tables_dir, "reading_messages"), topic)
+    started = messages.select("msg_partition", "msg_offset").join(F.broadcast(spark.createDataFrame(before, position)), "msg_partition", "left")
+    consumed = started.groupBy("msg_partition", "start_offset").agg(F.count_if(F.col("msg_offset") >= F.col("start_offset")).alias("consumed"))
+    return consumed.join(after, "msg_partition", "left").select("msg_partition", "start_offset", "consumed", "next_offset")
+
+
 # --- ingestion ----------------------------------------------------------------
 
 

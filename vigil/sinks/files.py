@@ -15,7 +15,8 @@ repeated after a restart. Readers see all batches as one partitioned table.
     snapshots a collection of their own, with one file per batch, so use it
     where the number of tags is moderate;
 
-* quarantine: rejected messages and readings with their reason.
+* quarantine: rejected messages and readings with their reason;
+* commits: the positions that a consumer group reached.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil import schemas
 from vigil.functions.codecs import decode_result, encode_result
 from vigil.operators.joins import maybe_broadcast, measure, text_width
 
@@ -34,6 +36,9 @@ RESULTS = "results"
 ALARM_DATA = "alarm_data"
 ALARM_STORE = "alarm_store"
 QUARANTINE = "quarantine"
+SETTLED = "settled"
+COMMITS = "commits"
+BOARD = "board"
 
 PER_TAG = "per_tag"
 BUCKETED = "bucketed"
@@ -151,6 +156,21 @@ def write_quarantine(rejects: DataFrame, root: str, batch_id: int) -> None:
     out.write.mode("overwrite").parquet(batch_path(root, QUARANTINE, batch_id))
 
 
+def write_settled(readings: DataFrame, root: str, batch_id: int) -> None:
+    """Release readings from the quarantine, by position in the topic."""
+    readings.select("msg_partition", "msg_offset").write.mode("overwrite").parquet(batch_path(root, SETTLED, batch_id))
+
+
+def write_commits(positions: DataFrame, group_id: str, root: str, batch_id: int) -> None:
+    """Add a group's ``positions`` (msg_partition, next_offset) to the commit log under ``root``."""
+    commits = positions.select(F.lit(group_id).alias("group_id"), "msg_partition", "next_offset", F.current_timestamp().alias("committed_at"))
+    commits.coalesce(1).write.mode("overwrite").parquet(batch_path(root, COMMITS, batch_id))
+
+
+def write_board(board: DataFrame, root: str, batch_id: int) -> None:
+    board.select(*BOARD_SCHEMA.fieldNames()[:-1]).write.mode("overwrite").parquet(batch_path(root, BOARD, batch_id))
+
+
 def _read(spark: SparkSession, schema: T.StructType, fmt: str, path: str) -> DataFrame:
     """Read a sink folder; a folder no batch has written yet reads as empty."""
     try:
@@ -161,13 +181,24 @@ def _read(spark: SparkSession, schema: T.StructType, fmt: str, path: str) -> Dat
         return spark.createDataFrame([], schema)
 
 
-def read_verdict_messages(spark: SparkSession, root: str) -> DataFrame:
+def read_batches(spark: SparkSession, columns: str, root: str, output: str) -> DataFrame:
+    """All batches of a Parquet output with the given columns."""
+    schema = T.StructType.fromDDL(columns)
+    return _read(spark, schema, "parquet", os.path.join(root, output)).select(*schema.fieldNames())
+
+
+def _of_batches(df: DataFrame, batches: list[int] | None) -> DataFrame:
+    return df if batches is None else df.where(F.col("batch_id").isin(batches))
+
+
+def read_verdict_messages(spark: SparkSession, root: str, batches: list[int] | None = None) -> DataFrame:
+    """The published messages, of all batches or of those named."""
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("batch_id", T.LongType())])
-    return _read(spark, schema, "text", os.path.join(root, RESULTS)).select("value")
+    return _of_batches(_read(spark, schema, "text", os.path.join(root, RESULTS)), batches).select("value")
 
 
-def read_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    parsed = read_verdict_messages(spark, root).select(decode_result(F.col("value")).alias("r"))
+def read_verdicts(spark: SparkSession, root: str, batches: list[int] | None = None) -> DataFrame:
+    parsed = read_verdict_messages(spark, root, batches).select(decode_result(F.col("value")).alias("r"))
     return parsed.select("r.tagName", "r.isAlarm", "r.dataTime")
 
 
@@ -219,6 +250,34 @@ def read_alarms_of_tag(
     )
 
 
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, root: str, batches: list[int] | None = None) -> DataFrame:
+    """What was rejected and has got no verdict since, of all batches or of those named."""
     schema = T.StructType(QUARANTINE_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-    return _read(spark, schema, "parquet", os.path.join(root, QUARANTINE)).drop("batch_id")
+    rejected = _of_batches(_read(spark, schema, "parquet", os.path.join(root, QUARANTINE)), batches).drop("batch_id")
+    position = QUARANTINE_SCHEMA.fields[1:3]
+    settled = _read(spark, T.StructType(position), "parquet", os.path.join(root, SETTLED))
+    return rejected.join(settled, [f.name for f in position], "left_anti").select(*QUARANTINE_SCHEMA.fieldNames())
+
+
+def read_commits(spark: SparkSession, root: str) -> DataFrame:
+    """The positions that runs at ``root`` added to the commit log."""
+    return _read(spark, schemas.OFFSET_COMMITS, "parquet", os.path.join(root, COMMITS)).select(*schemas.OFFSET_COMMITS.fieldNames())
+
+
+BOARD_SCHEMA = T.StructType(
+    [
+        T.StructField("tagName", T.StringType()),
+        T.StructField("dataTime", T.LongType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("broker_ts", T.TimestampType()),
+        T.StructField("isAlarm", T.BooleanType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def read_board(spark: SparkSession, root: str) -> DataFrame:
+    """The board of all tags as the last batch left it."""
+    boards = _read(spark, BOARD_SCHEMA, "parquet", os.path.join(root, BOARD))
+    return boards.where(F.col("batch_id") == boards.agg(F.max("batch_id")).first()[0]).drop("batch_id")

@@ -40,7 +40,8 @@ def file_stream(spark: SparkSession, path: str, topic: str, max_files_per_trigge
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:
         reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    files = spark.read.schema(schemas.MESSAGES).parquet(path).inputFiles()
+    if [os.path.basename(f) for f in files] == [os.path.basename(path)]:
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path) or "."
     return reader.parquet(path).where(F.col("topic") == topic)

@@ -149,6 +149,8 @@ class AlarmService:
     result_writer: Callable[[DataFrame, int], None] | None = None
     alarm_writer: Callable[[DataFrame, int], None] | None = None
     alarm_layout: str = files.BUCKETED
+    #: The consumer group for which each batch, once its outputs are written, adds its positions to the commit log.
+    group_id: str | None = None
     batches: list[int] = field(default_factory=list)
 
     def _partitions(self, df: DataFrame) -> int:
@@ -188,6 +190,9 @@ class AlarmService:
                 "reason",
             )
             files.write_quarantine(rejects, self.output_root, batch_id)
+            if self.group_id is not None:
+                reached = evaluated.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
+                files.write_commits(reached, self.group_id, self.output_root, batch_id)
         finally:
             evaluated.unpersist()
         self.batches.append(batch_id)
