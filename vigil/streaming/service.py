@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.functions.codecs import decode_messages
-from vigil.operators.evaluate import compile_rules, evaluate, rule_set_of
-from vigil.operators.joins import SideSize
+from vigil.operators.evaluate import compile_rules, evaluate, rule_set_of, tag_matches
+from vigil.operators.joins import maybe_broadcast, measure, text_width
 from vigil.operators.partitioning import by_tag, spread
 from vigil.operators.rules import load_rules, rule_history
 from vigil.sinks import files
@@ -73,9 +73,11 @@ class VersionedRules:
     """The rule in force at each message's arrival: the store's rules plus a log of writes.
 
     A message uses the tag's write with the greatest seq among those with
-    ``changed_at <= broker_ts``, else the store's rule. Versions are joined by
-    tag and by time bucket, so a message is only compared with the versions
-    of its tag that overlap its bucket, however often a hot tag's rule changed.
+    ``changed_at <= broker_ts``, else the store's rule. A slim table of the
+    writes' intervals, joined by tag and time bucket, tells which write it is, so
+    a message is only compared with those of its tag that overlap its bucket,
+    however often a hot tag's rule changed. The compiled rule is then joined
+    once, by tag and seq.
     """
 
     read_store: Callable[[], DataFrame]
@@ -86,50 +88,49 @@ class VersionedRules:
     def evaluate(self, readings: DataFrame, root: str | None = None, batch_id: int | None = None) -> DataFrame:
         extra = ("seq", "valid_from", "valid_to")
         versions = rule_history(load_rules(self.read_store()), self.read_changes())
-        rule_set = rule_set_of(pin_rules(compile_rules(versions, extra), root, batch_id), extra=extra)
+        compiled = pin_rules(compile_rules(versions, extra), root, batch_id)
         # The batch's time span, as integer microseconds so nothing depends on a
         # time zone. Buckets are a day wide, wider when the batch spans more than
-        # max_buckets days, so a version is repeated at most max_buckets times.
+        # max_buckets days, so an interval is repeated at most max_buckets times.
         span = readings.agg(
             F.min(F.unix_micros("broker_ts")).alias("lo"), F.max(F.unix_micros("broker_ts")).alias("hi")
         ).first()
-        if span["lo"] is None:
-            return evaluate(readings, rule_set, prior_reason="decode_reason")
-        lo, hi = int(span["lo"]), int(span["hi"])
+        lo, hi = int(span["lo"] or 0), int(span["hi"] or 0)
         width = max(self.bucket_seconds * 1_000_000, -(-(hi - lo + 1) // self.max_buckets))
 
-        def bucket(column: str) -> Column:
-            # Integer division, identical to ``truncated`` below, so both agree exactly.
-            return F.expr(f"unix_micros(`{column}`) div {width}")
-
-        def truncated(micros: int) -> int:
-            q = abs(micros) // width
-            return -q if micros < 0 else q
-
-        lo_b, hi_b = F.lit(truncated(lo)), F.lit(truncated(hi))
-        start = F.greatest(F.coalesce(bucket("_r_valid_from"), lo_b), lo_b)
-        end = F.least(F.coalesce(bucket("_r_valid_to"), hi_b), hi_b)
-        table = (
-            rule_set.table.withColumn("_s", start)
-            .withColumn("_e", end)
-            .where(F.col("_s") <= F.col("_e"))
-            .withColumn("_r_bucket", F.explode(F.sequence(F.col("_s"), F.col("_e"))))
-            .drop("_s", "_e")
+        def bucket(micros: Column) -> Column:
+            return F.floor(micros / F.lit(width).cast("decimal(20,0)")).cast("bigint")
+
+        first, last = lo // width, hi // width
+        written = (
+            compiled.where(F.col("valid_from").isNotNull())
+            .select(
+                F.col("tagName").alias("_tag"),
+                F.col("seq").alias("_seq"),
+                F.col("valid_from").alias("_from"),
+                F.col("valid_to").alias("_to"),
+                F.greatest(bucket(F.unix_micros("valid_from")), F.lit(first)).alias("_first"),
+                F.least(F.coalesce(bucket(F.unix_micros("valid_to")), F.lit(last)), F.lit(last)).alias("_last"),
+            )
+            .where("_first <= _last")
+            .select("_tag", "_seq", "_from", "_to", F.explode(F.sequence("_first", "_last")).alias("_bucket"))
         )
-        buckets = truncated(hi) - truncated(lo) + 1
-        bucketed = replace(
-            rule_set, table=table, size=SideSize(rule_set.size.rows * buckets, rule_set.size.bytes * buckets)
+        side = maybe_broadcast(written, measure(written, text_width("_tag")))
+        arrival = F.col("broker_ts")
+        in_force = (
+            tag_matches(F.col("tagName"), F.col("_tag"))
+            & (bucket(F.unix_micros(arrival)) == F.col("_bucket"))
+            & (F.col("_from") <= arrival)
+            & (F.col("_to").isNull() | (arrival < F.col("_to")))
         )
-
-        def in_force(r: DataFrame, s: DataFrame) -> Column:
-            return (
-                (r["_bucket"] == s["_r_bucket"])
-                & (s["_r_valid_from"].isNull() | (s["_r_valid_from"] <= r["broker_ts"]))
-                & (s["_r_valid_to"].isNull() | (r["broker_ts"] < s["_r_valid_to"]))
-            )
-
-        with_bucket = readings.withColumn("_bucket", bucket("broker_ts"))
-        return evaluate(with_bucket, bucketed, prior_reason="decode_reason", condition=in_force).drop("_bucket")
+        # Without a write in force it is the store's rule, whose seq is 0.
+        versioned = readings.join(side, in_force, "left").select(*readings.columns, F.coalesce("_seq", F.lit(0)).alias("_seq"))
+        return evaluate(
+            versioned,
+            rule_set_of(compiled, extra=extra),
+            prior_reason="decode_reason",
+            condition=lambda r, s: r["_seq"] == s["_r_seq"],
+        ).drop("_seq")
 
 
 @dataclass
