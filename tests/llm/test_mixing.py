@@ -15,12 +15,13 @@ def documents(spark):
     return spark.createDataFrame(rows + [(5, None, "s0"), (5, "again", "s0"), (5, "again", "s0"), (None, "x y", "s9")], "doc_id long, text string, source string")
 
 
-def mixed(spark):
-    return mixing.mix(documents(spark), mixing.three_one_two, mixing.n_words(F.col("text")))
+def mixed(spark, **options):
+    return mixing.mix(documents(spark), mixing.three_one_two, mixing.n_words(F.col("text")), **options)
 
 
-def test_mix_meets_its_targets(spark):
-    rows = mixed(spark).select("document.source", "size", "source_size", "target", "copies").collect()
+@pytest.mark.parametrize("part_documents", [mixing.PART_DOCUMENTS, 50])
+def test_mix_meets_its_targets(spark, part_documents):
+    rows = mixed(spark, part_documents=part_documents).select("document.source", "size", "source_size", "target", "copies").collect()
     assert len(rows) == 4004 and max(r["copies"] for r in rows) <= 2 and min(r["copies"] for r in rows) >= 0
     total = sum(r["size"] for r in rows)
     targets = {}

@@ -18,8 +18,9 @@ from pyspark.sql.window import Window
 from vigil.llm.tables import in_small_batches, saved, table
 
 #: Size classes for each doubling of the size, and the parts that each class of a source
-#: is dealt over, so that no task orders a large source alone.
-CLASSES, PARTS = 4, 16
+#: is dealt over: at least so many, and one for so many documents of the table. No task
+#: orders a large source alone, however many documents it has.
+CLASSES, PARTS, PART_DOCUMENTS = 4, 16, 2_000_000
 
 
 @F.arrow_udf(T.LongType())
@@ -50,7 +51,7 @@ def targets(sizes: dict[str | None, int], weights: dict[str | None, float], tota
     return found
 
 
-def mix(documents: DataFrame, weights, size: Column, share: float = 1.5, most: float = 2.0, source: str = "source", key: str = "doc_id", seed: int = 42) -> DataFrame:
+def mix(documents: DataFrame, weights, size: Column, share: float = 1.5, most: float = 2.0, source: str = "source", key: str = "doc_id", seed: int = 42, part_documents: int = PART_DOCUMENTS) -> DataFrame:
     """Each document with the number of copies that the mix takes of it.
 
     ``size`` says how many words a document has. ``weights`` turns the list of
@@ -64,12 +65,13 @@ def mix(documents: DataFrame, weights, size: Column, share: float = 1.5, most: f
     part; repeated rows are documents of their own. The list of sources, one
     row each, is held by the driver like the weights themselves.
     """
+    n_parts = max(PARTS, -(-documents.count() // part_documents))
     rows = documents.select(
         F.struct("*").alias("document"),
         F.when(F.col(source).isNull(), "").otherwise(F.concat(F.lit("="), source)).alias("origin"),
         F.xxhash64(F.lit(seed), key).alias("dealt"),
         size.alias("size"),
-    ).withColumns({"class": F.ceil(CLASSES * F.log2(F.col("size") + 1.0)), "part": F.pmod("dealt", F.lit(PARTS))})
+    ).withColumns({"class": F.ceil(CLASSES * F.log2(F.col("size") + 1.0)), "part": F.pmod("dealt", F.lit(n_parts))})
     group = ["origin", "class", "part"]
     parts = saved(rows.groupBy(*group).agg(F.count("*").alias("n"), F.sum("size").alias("words")), "mix-parts")
     words = {r["origin"]: r["words"] for r in parts.groupBy("origin").agg(F.sum("words").alias("words")).collect()}
