@@ -9,6 +9,7 @@ from vigil.operators import positions
 from vigil.plans import batch, streams
 from vigil.sinks import files
 from vigil.sources import tables as src
+from vigil.sources import topic
 
 
 def add_messages(spark, folder, *rows):
@@ -89,3 +90,11 @@ def test_each_run_handles_and_counts_only_what_is_new(spark, folder):
     add_messages(spark, folder, (4, "t", 8.0, 4))
     assert tuple(streams.service_run(spark, folder, root=root).first()) == (1, 1, 1, 0)
     assert files.read_verdicts(spark, root).count() == 3
+
+
+def test_kafka_is_read_from_the_committed_positions(spark, monkeypatch):
+    commits = [("ours", 0, 5, ts(1)), ("ours", 0, 9, ts(2)), ("ours", 2, 4, ts(1)), ("others", 1, 7, ts(3))]
+    commits = spark.createDataFrame(commits, "group_id string, msg_partition int, next_offset bigint, committed_at timestamp")
+    monkeypatch.setattr(topic, "kafka_stream", lambda *arguments: arguments[1:])
+    found = topic.resumed_kafka_stream(spark, "broker:9092", "t", commits, "ours", 3, {"maxOffsetsPerTrigger": "10"})
+    assert found == ("broker:9092", "t", '{"t": {"0": 9, "1": -1, "2": 4}}', {"maxOffsetsPerTrigger": "10"})

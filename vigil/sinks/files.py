@@ -10,7 +10,8 @@ repeated after a restart. Readers see all batches as one partitioned table.
 
   - ``alarm_store`` (default): hash buckets of the tag, rows sorted by tag,
     so a batch writes a bounded number of files however many tags alarm, and
-    reading one tag touches one bucket and skips row groups by tag range;
+    reading one tag touches one bucket and skips row groups by tag range. Its
+    many small files can be merged (see ``merge_alarm_store``);
   - ``alarm_data``: one folder per tag (``tagName=<tag>``), each tag's
     snapshots a collection of their own, with one file per batch, so use it
     where the number of tags is moderate;
@@ -22,6 +23,7 @@ repeated after a restart. Readers see all batches as one partitioned table.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +33,13 @@ from pyspark.sql import types as T
 from vigil import schemas
 from vigil.functions.codecs import decode_result, encode_result
 from vigil.operators.joins import maybe_broadcast, measure, text_width
+from vigil.workspace import is_complete
 
 RESULTS = "results"
 ALARM_DATA = "alarm_data"
 ALARM_STORE = "alarm_store"
+MERGED = "alarm_store_merged"
+MERGES = "alarm_store_merges"
 QUARANTINE = "quarantine"
 SETTLED = "settled"
 COMMITS = "commits"
@@ -224,6 +229,56 @@ BUCKETED_SCHEMA = T.StructType(
 )
 
 
+MERGE_COLUMNS = "merge int, folder string, batches array<bigint>"
+MERGED_SCHEMA = T.StructType([f for f in BUCKETED_SCHEMA.fields if f.name != "batch_id"])
+
+
+def _last_merge(spark: SparkSession, root: str) -> tuple[int, str | None, list[int]]:
+    """Number, folder and batches of the latest merge of the bucketed store; zero, none and no batches before the first."""
+    merges = _read(spark, T.StructType.fromDDL(MERGE_COLUMNS), "parquet", os.path.join(root, MERGES))
+    last = merges.orderBy(F.desc("merge")).first()
+    return (last["merge"], last["folder"], last["batches"]) if last else (0, None, [])
+
+
+def _bucketed_alarms(spark: SparkSession, root: str, batches: list[int] | None = None) -> DataFrame:
+    """The latest merge and the batches stored since, all or those named."""
+    _, folder, covered = _last_merge(spark, root)
+    stored = _of_batches(_read(spark, BUCKETED_SCHEMA, "parquet", os.path.join(root, ALARM_STORE)), batches)
+    if folder is None:
+        return stored.drop("batch_id")
+    merged = _read(spark, MERGED_SCHEMA, "parquet", os.path.join(root, MERGED, folder))
+    return stored.where(~F.col("batch_id").isin(covered)).drop("batch_id").unionByName(merged)
+
+
+def merge_alarm_store(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge the bucketed store's files into one for each bucket, sorted by tag.
+
+    Every snapshot stays as it was stored, repeats included. The merged files go
+    to a folder of their own, and a one-row entry in the log of merges then makes
+    readers use them in place of the batches they cover. A merge that breaks off
+    before that changes nothing, and a covered batch that the service replays is
+    not counted again. Batches stored later are read next to the merged files
+    until the next merge.
+
+    The service may go on writing; a batch that is not complete is left for the
+    next merge. Run one merge at a time. The folders of covered batches and of
+    earlier merges are no longer read by new queries and can be deleted. One
+    number for each batch reaches the driver.
+    """
+    number, _, covered = _last_merge(spark, root)
+    stored = _read(spark, BUCKETED_SCHEMA, "parquet", os.path.join(root, ALARM_STORE))
+    new = sorted(r["batch_id"] for r in stored.where(~F.col("batch_id").isin(covered)).select("batch_id").distinct().collect())
+    # The service counts batches up and retries count down, so only the outermost can be unfinished.
+    new = [b for b in new if b not in (new[0], new[-1]) or is_complete(spark, batch_path(root, ALARM_STORE, b))]
+    if not new:
+        return
+    folder = uuid.uuid4().hex
+    alarms = _bucketed_alarms(spark, root, new).repartitionById(buckets, "tag_bucket").sortWithinPartitions("tag_bucket", "tagName")
+    alarms.write.partitionBy("tag_bucket").parquet(os.path.join(root, MERGED, folder))
+    entry = spark.createDataFrame([(number + 1, folder, covered + new)], MERGE_COLUMNS)
+    entry.coalesce(1).write.mode("append").parquet(os.path.join(root, MERGES))
+
+
 def read_alarm_store(spark: SparkSession, root: str, layout: str = BUCKETED) -> DataFrame:
     """All alarm snapshots. In the per-tag layout the tag comes from the folder name.
 
@@ -232,7 +287,7 @@ def read_alarm_store(spark: SparkSession, root: str, layout: str = BUCKETED) ->
     if layout == PER_TAG:
         df = _read(spark, PER_TAG_SCHEMA, "parquet", os.path.join(root, ALARM_DATA))
     else:
-        df = _read(spark, BUCKETED_SCHEMA, "parquet", os.path.join(root, ALARM_STORE))
+        df = _bucketed_alarms(spark, root)
     return df.select("tagName", "rule", "dataTime", "value")
 
 
@@ -243,7 +298,7 @@ def read_alarms_of_tag(
     if layout == PER_TAG:
         df = _read(spark, PER_TAG_SCHEMA, "parquet", os.path.join(root, ALARM_DATA))
         return df.where(F.col("tagName") == tag).select("tagName", "rule", "dataTime", "value")
-    df = _read(spark, BUCKETED_SCHEMA, "parquet", os.path.join(root, ALARM_STORE))
+    df = _bucketed_alarms(spark, root)
     # The bucket of a literal tag folds to a constant, so only its folders are listed.
     return df.where((F.col("tag_bucket") == tag_bucket(tag, buckets)) & (F.col("tagName") == tag)).select(
         "tagName", "rule", "dataTime", "value"

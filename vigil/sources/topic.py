@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil import schemas
-
+from vigil.operators.positions import group_positions
 
 #: Bytes of files in one micro-batch, unless the caller bounds it otherwise.
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -81,3 +81,22 @@ def kafka_starting_offsets(topic: str, positions: dict[int, int | None]) -> str:
     """
     offsets = {str(p): (-1 if o is None else int(o)) for p, o in sorted(positions.items())}
     return json.dumps({topic: offsets})
+
+
+def resumed_kafka_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    commits: DataFrame,
+    group_id: str,
+    partitions: int,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Subscribe to ``topic`` from where a consumer group stopped, by the log of ``commits``.
+
+    Kafka wants a start for each of the topic's ``partitions``. This counts for a
+    query's first start only; later ones go on from the query's checkpoint.
+    """
+    reached = {r["msg_partition"]: r["position"] for r in group_positions(commits, group_id).collect()}
+    starts = {p: reached.get(p) for p in range(partitions)}
+    return kafka_stream(spark, bootstrap_servers, topic, kafka_starting_offsets(topic, starts), options)
