@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -10,17 +11,22 @@ from vigil.llm import packing
 TEXTS = [None, "", "a", "it's  a   test\n\n x", "漢字😀 é\u0085 end ", "<|endoftext|> is text", "long word " * 3000, "z" * 5000, " " * 3000] + [f"text number {i} " * (i % 90) for i in range(700)]
 
 
+#: White space that runs on for millions of characters, before a word and at the end.
+LONG_RUNS = ["two " + " " * 2_000_000 + "words", "\n" * 1_200_000 + "word", "end<|endoftext|>" + " \n" * 600_000]
+
+
 def packed_rows(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return packing.packed_sequences(docs).collect()
 
 
-def test_pieces_hold_the_tokens_of_the_public_vocabulary(spark):
+@pytest.mark.parametrize("texts", [TEXTS, LONG_RUNS], ids=["texts", "long runs"])
+def test_pieces_hold_the_tokens_of_the_public_vocabulary(spark, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = {}
-    for r in packed_rows(spark, TEXTS):
+    for r in packed_rows(spark, texts):
         rows.setdefault(r["doc_id"], []).append(r)
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
         at = 0
         for n, r in enumerate(sorted(rows[i], key=lambda r: r["piece"])):

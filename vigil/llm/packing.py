@@ -12,7 +12,8 @@ import base64
 import os
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from vigil.llm.tables import in_small_batches, saved, table
 
@@ -39,6 +41,25 @@ def encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PARTS, mergeable_ranks=tokens, special_tokens=SPECIAL)
 
 
+def token_ids(ranks: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids.
+
+    ``tiktoken`` is fast but fails on white space that runs on for about a million
+    characters. ``tokenizers`` has no such limit; it reads the same vocabulary from
+    the JSON file beside the rank file.
+    """
+    fast = encoding(ranks)
+    unlimited = cache(lambda: Tokenizer.from_file(os.path.splitext(ranks)[0] + ".json"))
+
+    def ids(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all").astype(np.uint32)
+        except ValueError:
+            return np.array(unlimited().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return ids
+
+
 def pieces_of(ids: bytes, longest: int) -> list[tuple[int, int, int, int]]:
     """Pieces (number, start, length, CRC-32 of the ids) of at most ``longest`` ids; only the first may be shorter."""
     n = len(ids) // 4
@@ -52,10 +73,9 @@ def token_pieces(ranks: str, end_id: int, longest: int):
 
     @F.arrow_udf(PIECES)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer, end = encoding(ranks), np.uint32(end_id).tobytes()
+        ids, end = token_ids(ranks), np.uint32(end_id).tobytes()
         for texts in batches:
-            ids = (tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all") for text in texts)
-            pieces = [pieces_of(x.astype(np.uint32).tobytes() + end, longest) for x in ids]
+            pieces = [pieces_of(ids(text.as_py() or "").tobytes() + end, longest) for text in texts]
             yield pa.array([[dict(zip(PIECE.names, piece)) for piece in found] for found in pieces], pa.list_(PIECE))
 
     return cut.asNondeterministic()
