@@ -1,6 +1,8 @@
+import random
 import re
 import string
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -57,3 +59,27 @@ def test_masking_keeps_all_documents_and_columns(spark):
     assert rows[0]["text"] is None and rows[1]["text"] == "" and rows[2]["text"] == f"é [SECRET] and {KEY[:12]}"
     assert all(r["text"] is None or r["n_chars"] == len(r["text"]) for r in rows.values())
     assert not any(plain_scan(r["text"]) for r in rows.values())
+
+
+#: The body of a made-up private key: random letters in lines of 64, the last one short.
+BODY = ["".join(random.Random(n).choices(string.ascii_letters + string.digits + "+/", k=64)) for n in range(12)] + ["x7Qa/w=="]
+
+
+@pytest.mark.parametrize("end", ["\n-----END RSA PRIVATE KEY-----", ""], ids=["whole", "without its end"])
+@pytest.mark.parametrize("between", ["\n", "\r\n", "\\n", " ", "\n    ", "\n> ", '\\n" +\n  "'])
+@pytest.mark.parametrize("head", ["", "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C3D\n"])
+def test_nothing_of_a_private_key_remains(head, between, end):
+    key = "-----BEGIN RSA PRIVATE KEY-----" + head + between + between.join(BODY) + end
+    scanner = secrets.Scanner(RULES)
+    for text in (f"Before it.\n{key}\nAfter it, more text.", f"Before it.\n{key}\n{key}\nAfter it, more text."):
+        clean = secrets.mask(text, scanner.spans([text])[0])
+        assert clean.replace("[SECRET]", "").split() == "Before it. After it, more text.".split()
+
+
+def test_keys_cut_short_and_lines_without_a_key():
+    scanner = secrets.Scanner(RULES)
+    clean = lambda text: secrets.mask(text, scanner.spans([text])[0])
+    begin = "-----BEGIN PRIVATE KEY-----"
+    assert clean(f"{begin}\n{BODY[0]}\n{BODY[1][:9]}") == clean(f"{begin}\n{BODY[0][:9]}") == "[SECRET]"
+    assert clean(f"{begin}\nis how\na key starts - {begin}\n\nText") == "[SECRET]\nis how\na key starts - [SECRET]"
+    assert clean(f"A key starts with {begin}, then come\nlines") == "A key starts with [SECRET], then come\nlines"

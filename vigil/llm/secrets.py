@@ -38,6 +38,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]+", 16),
 )
+#: What may stand between the lines of a key: line ends, also as escapes, and the marks of quotes, comments, lists and joined strings.
+_BETWEEN = r"""(?:[\s"'`>#*|,;+]|\\+[nrt]|//|-(?!-))*+"""
+_BASE64 = "[A-Za-z0-9+/]"
+#: A private key to its END line. Without one, to the end of its base64 lines: long ones, a short one and a checksum.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]+|-(?!----))*+-----END [A-Z ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:{_BETWEEN}(?:Proc-Type|DEK-Info|Version|Comment):[^\n\\]*+)*+"
+    rf"(?:(?:{_BETWEEN}{_BASE64}{{16,}}+=*+)++(?:{_BETWEEN}{_BASE64}++(?:=++|(?=\s*(?:[\n\\\"']|\Z))))?+(?:{_BETWEEN}={_BASE64}{{4}})?+"
+    rf"|{_BETWEEN}{_BASE64}++\Z)?+)"
+)
 #: Formats that providers document for their keys.
 PROVIDER_RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
@@ -45,7 +56,7 @@ PROVIDER_RULES = (
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"[sr]k_live_[A-Za-z0-9]{20,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
 )
 
 #: A query: trigrams that must all occur, in one of several alternatives. No alternatives: nothing is known.
