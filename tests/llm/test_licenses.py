@@ -42,3 +42,9 @@ def test_every_wording_is_found_among_parts_of_others(spark):
 
 def test_wordings_have_a_cue():
     assert all(licenses.re.search(licenses.CUE, text, licenses.re.IGNORECASE) for _, text in licenses.WORDINGS)
+
+
+def test_a_passage_may_hold_thousands_of_notices(spark):
+    notices = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", MIT] * 1500
+    text = "\n".join(f"package {i}: {notice}" for i, notice in enumerate(notices))
+    assert [license for license, _, _ in found(spark, [text])[0]] == ["MIT", "Apache-2.0", "MIT"] * 1500

@@ -1,15 +1,15 @@
 """License scans by conditional compression.
 
-A passage that repeats a license's wording shrinks when it is compressed with
-that license as a dictionary. Passages that mention licensing are compressed
-with each known wording; the wordings that save most are compared word by word,
-and the differences decide.
+Passages that mention licensing are compared word by word with each known wording
+of which they hold enough words, and the differences decide. A passage that
+repeats a wording shrinks when it is compressed with that wording as a
+dictionary; the bytes saved are reported with each license.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -46,12 +46,14 @@ CUE = r"licen[cs]|copyright|redistribut|permission is hereby"
 WORD = re.compile(r"\w+(?:[.'-]\w+)*")
 #: Characters around a cue that belong to its passage: as many as the longest wording has.
 REACH = max(len(text) for _, text in WORDINGS)
-#: Wordings compared in full; if none of them is confirmed, the others follow in order.
-FINALISTS = 3
+
+
+def words_in(tokens: Iterable[re.Match]) -> list[str]:
+    return [m[0].lower() for m in tokens]
 
 
 def words_of(text: str) -> list[str]:
-    return [m[0].lower() for m in WORD.finditer(text)]
+    return words_in(WORD.finditer(text))
 
 
 def passages(text: str) -> Iterator[tuple[int, int]]:
@@ -77,14 +79,13 @@ def edits_to(wording: np.ndarray, words: np.ndarray) -> np.ndarray:
     return row
 
 
-def best_stretch(wording: list[str], words: list[str]) -> tuple[int, int, int]:
-    """(edits, start, end) of the stretch of ``words`` nearest to ``wording``."""
-    numbers = {word: i for i, word in enumerate(dict.fromkeys([*wording, *words]))}
-    a, b = (np.array([numbers[w] for w in x], np.int64) for x in (wording, words))
-    ends = edits_to(a, b)
-    end = int(ends.argmin())
-    starts = edits_to(a[::-1], b[:end][::-1])
-    return int(ends[end]), end - int(starts.argmin()), end
+def stretches(wording: np.ndarray, words: np.ndarray, most: int) -> Iterator[tuple[int, int, int]]:
+    """(edits, start, end) of each stretch of ``words`` that is nearer to ``wording`` than its neighbours and at most ``most`` edits away."""
+    ends = edits_to(wording, words)
+    around = np.concatenate([[most + 1], ends, [most + 1]])
+    for end in np.nonzero((ends <= most) & (ends < around[:-2]) & (ends <= around[2:]))[0].tolist():
+        before = words[max(0, end - len(wording) - most) : end]
+        yield int(ends[end]), end - int(edits_to(wording[::-1], before[::-1]).argmin()), end
 
 
 def differences(wording: list[str], words: list[str]) -> str:
@@ -96,42 +97,51 @@ def differences(wording: list[str], words: list[str]) -> str:
     return " ".join(found)
 
 
+class Wording:
+    """A wording of a license, ready to be compared."""
+
+    def __init__(self, license: str, text: str) -> None:
+        self.license, self.words = license, words_of(text)
+        self.different = set(self.words)
+        # Short notices must agree in every word, as one word may name another license.
+        self.most_edits = len(self.words) // 20
+        plain = " ".join(self.words).encode()
+        self.compressor = zstandard.ZstdCompressor(level=9, dict_data=zstandard.ZstdCompressionDict(plain, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+
+    def possible(self, numbers: dict[str, int]) -> bool:
+        """Whether so few words are missing that a passage with these words may hold the wording."""
+        return len(self.different - numbers.keys()) <= self.most_edits
+
+    def found(self, numbers: dict[str, int], words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        return stretches(np.array([numbers.get(word, -1) for word in self.words], np.int64), words, self.most_edits)
+
+
 class Scanner:
-    """Compressors for each wording, made once for each task."""
+    """All wordings, made ready once for each task."""
 
     def __init__(self, wordings=WORDINGS) -> None:
-        self.wordings = [(name, words_of(text)) for name, text in wordings]
-        plain = [" ".join(words).encode() for _, words in self.wordings]
-        dictionary = lambda text: zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.wordings = [Wording(*wording) for wording in wordings]
         self.alone = zstandard.ZstdCompressor(level=9)
-        self.given = [zstandard.ZstdCompressor(level=9, dict_data=dictionary(text)) for text in plain]
-        #: What each wording saves on itself: the most it can save.
-        self.most = [len(self.alone.compress(text)) - len(given.compress(text)) for given, text in zip(self.given, plain)]
-
-    def search(self, tokens: list[re.Match]) -> Iterator[dict]:
-        """Licenses among ``tokens``; what lies before and after one is searched again."""
-        words = [m[0].lower() for m in tokens]
-        if len(words) < 3 or not re.search(CUE, " ".join(words)):
-            return
+
+    def search(self, tokens: list[re.Match]) -> list[dict]:
+        """Licenses among ``tokens``, in order. Of those that overlap, the longest counts, then the one with the fewest edits."""
+        words = words_in(tokens)
+        numbers = {word: i for i, word in enumerate(dict.fromkeys(words))}
+        coded = np.array([numbers[word] for word in words], np.int64)
+        possible = [(i, wording) for i, wording in enumerate(self.wordings) if wording.possible(numbers)]
+        confirmed = sorted((start - end, edits, i, start, end) for i, wording in possible for edits, start, end in wording.found(numbers, coded))
+        free, chosen = np.ones(len(words), bool), []
+        for _, edits, i, start, end in confirmed:
+            if free[start:end].all():
+                free[start:end] = False
+                chosen.append((start, end, edits, self.wordings[i]))
         text = " ".join(words).encode()
-        alone = len(self.alone.compress(text))
-        gains = [alone - len(compressor.compress(text)) for compressor in self.given]
-        ranked = sorted(range(len(gains)), key=lambda i: -gains[i] / self.most[i])
-        confirmed = []
-        for place, i in enumerate(ranked):
-            if confirmed and place >= FINALISTS:
-                break
-            name, wording = self.wordings[i]
-            edits, start, end = best_stretch(wording, words)
-            # Short notices must agree in every word, as one word may name another license.
-            if edits <= len(wording) // 20:
-                confirmed.append((-(end - start), edits, i, start, end))
-        if confirmed:
-            _, edits, i, start, end = min(confirmed)
-            name, wording = self.wordings[i]
-            yield from self.search(tokens[:start])
-            yield {"license": name, "start": tokens[start].start(), "end": tokens[end - 1].end(), "saved_bytes": gains[i], "n_edits": edits, "differences": differences(wording, words[start:end])}
-            yield from self.search(tokens[end:])
+        alone = len(self.alone.compress(text)) if chosen else 0
+        saved = {wording: alone - len(wording.compressor.compress(text)) for wording in {x[3] for x in chosen}}
+        return [
+            {"license": wording.license, "start": tokens[start].start(), "end": tokens[end - 1].end(), "saved_bytes": saved[wording], "n_edits": edits, "differences": differences(wording.words, words[start:end])}
+            for start, end, edits, wording in sorted(chosen, key=lambda x: x[0])
+        ]
 
     def scan(self, text: str) -> list[dict]:
         return [found for start, end in passages(text) for found in self.search(list(WORD.finditer(text, start, end)))]
