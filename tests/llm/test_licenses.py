@@ -48,3 +48,19 @@ def test_a_passage_may_hold_thousands_of_notices(spark):
     notices = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", MIT] * 1500
     text = "\n".join(f"package {i}: {notice}" for i, notice in enumerate(notices))
     assert [license for license, _, _ in found(spark, [text])[0]] == ["MIT", "Apache-2.0", "MIT"] * 1500
+
+
+def test_the_words_that_name_a_license_decide(spark):
+    """However long a notice is, one other name or version makes it another license."""
+    gpl = next(text for name, text in licenses.WORDINGS if name == "GPL-3.0-or-later")
+    texts = {
+        gpl: ["GPL-3.0-or-later"],
+        gpl.replace("General", "Affero General"): ["AGPL-3.0-or-later"],
+        gpl.replace("General", "Lesser General"): ["LGPL-3.0-or-later"],
+        gpl.replace("General", "Library General").replace("version 3", "version 2"): ["LGPL-2.0-or-later"],
+        gpl.replace("program", "library"): ["GPL-3.0-or-later"],
+        gpl.replace("version 3", "version 2"): ["GPL-2.0-or-later"],
+        gpl.replace("version 3", "version 7"): [],
+        gpl.replace("General", "Affero General").replace("version 3", "version 1"): [],
+    }
+    assert [[license for license, _, _ in x] for x in found(spark, list(texts))] == list(texts.values())

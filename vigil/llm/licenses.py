@@ -21,6 +21,21 @@ from pyspark.sql import functions as F
 
 from vigil.llm.tables import table
 
+#: The GNU licenses' own notices differ in the name and the version only.
+GNU_LICENSES = (
+    ("GPL-3.0-or-later", "program", "General", "3"),
+    ("GPL-2.0-or-later", "program", "General", "2"),
+    ("AGPL-3.0-or-later", "program", "Affero General", "3"),
+    ("LGPL-3.0-or-later", "library", "Lesser General", "3"),
+    ("LGPL-2.1-or-later", "library", "Lesser General", "2.1"),
+    ("LGPL-2.0-or-later", "library", "Library General", "2"),
+)
+
+
+def _gnu_notice(work: str, name: str, version: str) -> str:
+    return f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+
+
 #: Wordings of license notices and texts, by SPDX identifier.
 WORDINGS = (
     ("MIT", "Released under the MIT License."),
@@ -28,8 +43,7 @@ WORDINGS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    *((license, _gnu_notice(*form)) for license, *form in GNU_LICENSES),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -44,6 +58,10 @@ WORDINGS = (
 #: Every wording has at least one of these.
 CUE = r"licen[cs]|copyright|redistribut|permission is hereby"
 WORD = re.compile(r"\w+(?:[.'-]\w+)*")
+#: Words that tell licenses apart, also as parts of words with hyphens.
+NAMES = frozenset("affero agpl apache artistic attribution boost bsd cc0 eclipse eupl general gnu gpl isc later lesser lgpl mit mozilla mpl nc nd noncommercial noderivatives noderivs sa sharealike unlicense zlib".split())
+#: Costs more edits than any wording allows.
+FORBIDDEN = 10_000
 #: Characters around a cue that belong to its passage: as many as the longest wording has.
 REACH = max(len(text) for _, text in WORDINGS)
 
@@ -69,23 +87,43 @@ def passages(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-def edits_to(wording: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """For each end in ``words``, the fewest word edits that turn a stretch ending there into ``wording``."""
-    steps = np.arange(len(words) + 1)
+def same_numbers(words: list[str]) -> list[str]:
+    """``words`` with version numbers in one form: 3 for v3 and 3.0."""
+    return [re.sub(r"^v?(\d+)(?:\.0)?$", r"\1", word) for word in words]
+
+
+def naming(words: list[str]) -> np.ndarray:
+    """Which of ``words`` name a license or its version, some of them only beside others."""
+
+    def names(before: str, word: str, after: str) -> bool:
+        if re.fullmatch(r"v?\d+(\.\d+)*", word):
+            return "." in word or before in NAMES or before in ("version", "v", "license", "licence")
+        return not NAMES.isdisjoint(word.split("-")) or (word == "library" and after == "general") or (word == "by" and before == "cc")
+
+    return np.array([names(*x) for x in zip(["", *words], words, [*words[1:], ""])], bool)
+
+
+def edits_to(wording: np.ndarray, words: np.ndarray, out: np.ndarray, put: np.ndarray) -> np.ndarray:
+    """For each end in ``words``, the least cost of word edits that turn a stretch ending there into ``wording``.
+
+    ``out`` and ``put`` are what it costs that a word of ``wording`` is missing and that one of ``words`` is added.
+    """
+    steps = np.concatenate([[0], np.cumsum(put)])
     row = np.zeros(len(words) + 1, np.int64)
-    for number, word in enumerate(wording, 1):
-        new = np.minimum(row + 1, np.concatenate([[number], row[:-1] + (words != word)]))
+    for word, cost in zip(wording, out):
+        new = np.minimum(row + cost, np.concatenate([row[:1] + cost, row[:-1] + (words != word) * np.maximum(cost, put)]))
         row = np.minimum.accumulate(new - steps) + steps
     return row
 
 
-def stretches(wording: np.ndarray, words: np.ndarray, most: int) -> Iterator[tuple[int, int, int]]:
+def stretches(wording: np.ndarray, words: np.ndarray, out: np.ndarray, put: np.ndarray, most: int) -> Iterator[tuple[int, int, int]]:
     """(edits, start, end) of each stretch of ``words`` that is nearer to ``wording`` than its neighbours and at most ``most`` edits away."""
-    ends = edits_to(wording, words)
+    ends = edits_to(wording, words, out, put)
     around = np.concatenate([[most + 1], ends, [most + 1]])
     for end in np.nonzero((ends <= most) & (ends < around[:-2]) & (ends <= around[2:]))[0].tolist():
-        before = words[max(0, end - len(wording) - most) : end]
-        yield int(ends[end]), end - int(edits_to(wording[::-1], before[::-1]).argmin()), end
+        before = slice(max(0, end - len(wording) - most), end)
+        starts = edits_to(wording[::-1], words[before][::-1], out[::-1], put[before][::-1])
+        yield int(ends[end]), end - int(starts.argmin()), end
 
 
 def differences(wording: list[str], words: list[str]) -> str:
@@ -101,19 +139,24 @@ class Wording:
     """A wording of a license, ready to be compared."""
 
     def __init__(self, license: str, text: str) -> None:
-        self.license, self.words = license, words_of(text)
-        self.different = set(self.words)
+        words = words_of(text)
+        self.license, self.words = license, same_numbers(words)
+        self.different, names = set(self.words), naming(words)
+        self.named = bool(names.any())
+        self.out = np.where(names, FORBIDDEN, 1)
         # Short notices must agree in every word, as one word may name another license.
         self.most_edits = len(self.words) // 20
-        plain = " ".join(self.words).encode()
+        plain = " ".join(words).encode()
         self.compressor = zstandard.ZstdCompressor(level=9, dict_data=zstandard.ZstdCompressionDict(plain, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
     def possible(self, numbers: dict[str, int]) -> bool:
         """Whether so few words are missing that a passage with these words may hold the wording."""
         return len(self.different - numbers.keys()) <= self.most_edits
 
-    def found(self, numbers: dict[str, int], words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        return stretches(np.array([numbers.get(word, -1) for word in self.words], np.int64), words, self.most_edits)
+    def found(self, numbers: dict[str, int], words: np.ndarray, names: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Stretches with this wording. Where it names a license, they name the same one; texts without a name may hold any."""
+        put = np.where(names & self.named, FORBIDDEN, 1)
+        return stretches(np.array([numbers.get(word, -1) for word in self.words], np.int64), words, self.out, put, self.most_edits)
 
 
 class Scanner:
@@ -125,17 +168,18 @@ class Scanner:
 
     def search(self, tokens: list[re.Match]) -> list[dict]:
         """Licenses among ``tokens``, in order. Of those that overlap, the longest counts, then the one with the fewest edits."""
-        words = words_in(tokens)
+        plain = words_in(tokens)
+        words, names = same_numbers(plain), naming(plain)
         numbers = {word: i for i, word in enumerate(dict.fromkeys(words))}
         coded = np.array([numbers[word] for word in words], np.int64)
         possible = [(i, wording) for i, wording in enumerate(self.wordings) if wording.possible(numbers)]
-        confirmed = sorted((start - end, edits, i, start, end) for i, wording in possible for edits, start, end in wording.found(numbers, coded))
+        confirmed = sorted((start - end, edits, i, start, end) for i, wording in possible for edits, start, end in wording.found(numbers, coded, names))
         free, chosen = np.ones(len(words), bool), []
         for _, edits, i, start, end in confirmed:
             if free[start:end].all():
                 free[start:end] = False
                 chosen.append((start, end, edits, self.wordings[i]))
-        text = " ".join(words).encode()
+        text = " ".join(plain).encode()
         alone = len(self.alone.compress(text)) if chosen else 0
         saved = {wording: alone - len(wording.compressor.compress(text)) for wording in {x[3] for x in chosen}}
         return [
