@@ -1,5 +1,7 @@
+import itertools
 import math
 import random
+import string
 
 from pyspark.sql import functions as F
 
@@ -55,3 +57,15 @@ def test_model_finds_held_out_hosts(spark):
     right = sum(verdicts[len(hosts) + i] == blocked for i, (_, blocked) in enumerate(held_out))
     # The held-out hosts are in the table as unmarked examples, which makes the task harder.
     assert right >= 0.9 * len(held_out)
+
+
+def test_rare_words_split_names_too(spark):
+    """However many other words are more frequent, a word of the texts is known."""
+    letters = string.ascii_lowercase
+    common = ["q" + "".join(x) for x in itertools.islice(itertools.product(letters, repeat=4), 60_000)]
+    rare = ["zymurgy", "xylophone", "yachting"]
+    texts = [" ".join(common), " ".join(common), " ".join(rare)]
+    pages = spark.createDataFrame([(i, "http://zymurgyxylophoneyachting.org/", text) for i, text in enumerate(texts)], "page_id long, url string, html string")
+    found = pages.select(F.lit(0).cast("long").alias("part"), "page_id", urls.host_of(F.col("url")).alias("host"), urls.path_of(F.col("url")).alias("path"))
+    split = urls.split_urls(found, urls.word_counts(pages.select("html")), urls.BLOCKED_WORDS)
+    assert {tuple(r["words"]) for r in split.collect()} == {("org", *sorted(rare))}

@@ -2,6 +2,7 @@
 
 Host names often join words without a separator. A unigram model of the words
 in page texts splits them, and naive Bayes scores the words of host and path.
+Neither model is ever held whole: each group of URLs gets the part it needs.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import math
 import re
 import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from vigil.llm.tables import saved, table
 
-#: Words kept by the models, the most frequent first.
-VOCABULARY = 50_000
+#: URLs that share a part of the models, on average.
+GROUP = 5_000
 #: No word of a host name is longer.
 LONGEST_WORD = 24
 
@@ -80,12 +81,6 @@ def most_frequent(counts: DataFrame, size: int) -> list:
     return counts.where(magnitude >= least).orderBy(F.desc("n"), "word").limit(size).collect()
 
 
-def log_chances(counts: DataFrame, size: int = VOCABULARY) -> dict[str, float]:
-    """Log probability of each of the ``size`` most frequent words, ties by word."""
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    return {r["word"]: math.log(r["n"] / total) for r in most_frequent(counts, size)}
-
-
 @dataclass
 class Segmenter:
     """Splits joined words where their probabilities multiply to the most (Viterbi).
@@ -94,9 +89,12 @@ class Segmenter:
     """
 
     chances: dict[str, float]
+    #: Log probability of a word seen once; by default that of the rarest of ``chances``.
+    unknown: float | None = None
 
     def __post_init__(self) -> None:
-        self.unknown = min(self.chances.values(), default=0.0)
+        if self.unknown is None:
+            self.unknown = min(self.chances.values(), default=0.0)
         self.known: dict[str, list[str]] = {}
 
     def chance(self, word: str) -> float:
@@ -121,42 +119,72 @@ class Segmenter:
         return self.known[text]
 
 
-def url_words(segmenter: Segmenter):
-    """A column function: the different words of host and path."""
-
-    @F.arrow_udf("array<string>")
-    def words(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([sorted({*segmenter.words(host), *segmenter.words(path)}) for host, path in zip(hosts.to_pylist(), paths.to_pylist())], pa.list_(pa.string()))
+def possible_words(host: str, path: str) -> set[str]:
+    """Every stretch of letters in host and path that may be a word."""
+    names = set(re.findall(r"[a-z]+", f"{host} {path}".lower()))
+    return {name[start:end] for name in names for start in range(len(name)) for end in range(start + 1, min(len(name), start + LONGEST_WORD) + 1)}
 
-    return words.asNondeterministic()
-
-
-@dataclass
-class NaiveBayes:
-    """Log odds that a URL is to be blocked: a prior and a weight for each known word."""
 
-    prior: float
-    weights: dict[str, float]
-
-    def score(self, words: list[str]) -> float:
-        return self.prior + sum(self.weights.get(word, 0.0) for word in words)
+def with_model(rows: DataFrame, columns: list[str], words_of: Callable[..., Iterable[str]], model: DataFrame, result: Callable[[dict[str, float], pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``result`` of each group of ``rows`` (by ``part``) and the part of ``model`` (word, value) that it needs.
 
+    ``words_of`` names the words a row needs, from its ``columns``. A group asks for
+    each word once, so common words don't pile up anywhere.
+    """
 
-def train(examples: DataFrame, smoothing: float = 0.1) -> NaiveBayes:
+    def needs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part, *values = (column.to_pylist() for column in batch.columns)
+            found = list({(p, word) for p, *row in zip(part, *values) for word in words_of(*row)})
+            for at in range(0, len(found), 100_000):
+                parts, words = zip(*found[at : at + 100_000])
+                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(words, pa.string())], names=["part", "word"])
+
+    def join(group: pa.Table, known: pa.Table) -> pa.Table:
+        return result(dict(zip(known["word"].to_pylist(), known["value"].to_pylist())), group)
+
+    needed = rows.select("part", *columns).mapInArrow(needs, "part long, word string").distinct().join(model, "word").select("part", "word", "value")
+    return rows.groupBy("part").cogroup(needed.groupBy("part")).applyInArrow(join, schema)
+
+
+def split_urls(urls: DataFrame, counts: DataFrame, blocked_words: list[str]) -> DataFrame:
+    """``urls`` (part, page_id, host, path) with the different ``words`` of each, those to learn from (``taught``), and whether the host is ``marked`` by one of ``blocked_words``."""
+    seen = counts.agg(F.sum("n").alias("total"), F.min("n").alias("least")).first()
+    total, least = seen["total"] or 1, seen["least"] or 1
+    fixed = {word: math.log(1e-6) for word in blocked_words}
+    unknown = min([math.log(least / total), *fixed.values()])
+
+    def split(chances: dict[str, float], group: pa.Table) -> pa.Table:
+        segmenter = Segmenter(chances | fixed, unknown)
+        urls = list(zip(group["host"].to_pylist(), group["path"].to_pylist()))
+        words = [sorted({*segmenter.words(host), *segmenter.words(path)}) for host, path in urls]
+        sections = [re.match(r"/([^/]*)/", path) for _, path in urls]
+        taught = [sorted({*segmenter.words(host), *segmenter.words(section[1] if section else "")}) for (host, _), section in zip(urls, sections)]
+        marked = [not fixed.keys().isdisjoint(segmenter.words(host)) for host, _ in urls]
+        kind = pa.list_(pa.string())
+        return group.append_column("words", pa.array(words, kind)).append_column("taught", pa.array(taught, kind)).append_column("marked", pa.array(marked, pa.bool_()))
+
+    chances = counts.select("word", F.log(F.col("n") / F.lit(total)).alias("value"))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema)
+    return with_model(urls, ["host", "path"], possible_words, chances, split, f"{schema}, words array<string>, taught array<string>, marked boolean")
+
+
+def train(examples: DataFrame, smoothing: float = 0.1) -> tuple[float, DataFrame]:
     """Multinomial naive Bayes from ``examples``: a row (host, blocked, word) for each different word of a host.
 
-    A host without words has one row with a null word; unlabelled rows are left out.
+    Returns the log odds that a host is to be blocked and, for each word, what it
+    adds to them: ``word`` and ``value``. A host without words has one row with a
+    null word.
     """
-    examples = examples.where(F.col("blocked").isNotNull())
     number = lambda blocked: F.sum((F.col("blocked") == blocked).cast("long"))
     hosts = examples.select("host", "blocked").distinct().agg(number(True).alias("bad"), number(False).alias("good")).first()
-    words = examples.where("word IS NOT NULL").groupBy("word").agg(number(True).alias("bad"), number(False).alias("good"), F.count("*").alias("n"))
+    words = examples.where("word IS NOT NULL").groupBy("word").agg(number(True).alias("bad"), number(False).alias("good"))
     total = words.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("n")).first()
     if not total["n"]:
-        return NaiveBayes(-math.inf, {})
+        return -math.inf, words.select("word", F.lit(0.0).alias("value"))
     bad, good = (math.log(x + smoothing * total["n"]) for x in (total["bad"], total["good"]))
-    weights = {r["word"]: math.log(r["bad"] + smoothing) - bad - math.log(r["good"] + smoothing) + good for r in most_frequent(words, VOCABULARY)}
-    return NaiveBayes(math.log((hosts["bad"] + smoothing) / (hosts["good"] + smoothing)), weights)
+    value = F.log(F.col("bad") + smoothing) - bad - F.log(F.col("good") + smoothing) + good
+    return math.log((hosts["bad"] + smoothing) / (hosts["good"] + smoothing)), words.select("word", value.alias("value"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, blocked_words: list[str] = BLOCKED_WORDS) -> DataFrame:
@@ -168,20 +196,22 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, blocked_words: l
     else if blocking is the likelier class. Null and odd URLs have no words and
     are allowed.
     """
-    segmenter = Segmenter(log_chances(saved(word_counts(pages.select("html")), "word-counts")) | {word: math.log(1e-6) for word in blocked_words})
-    words = url_words(segmenter)
+    session = pages.sparkSession
+    parts = max(-(-pages.count() // GROUP), 4 * int(session.conf.get("spark.sql.shuffle.partitions")))
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    # A host may have any number of sections, so their words are never gathered in one row.
-    split = urls.select("host", F.regexp_extract("path", r"^/([^/]*)/", 1).alias("section")).where("host <> ''").distinct()
-    blocked = F.arrays_overlap(words("host", F.lit("")), F.array(*map(F.lit, blocked_words)))
-    examples = split.select("host", blocked.alias("blocked"), F.explode_outer(words("host", "section")).alias("word")).distinct()
-    model = train(saved(examples, "example-words"))
-
-    @F.arrow_udf("double")
-    def score(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([model.score(sorted({*segmenter.words(h), *segmenter.words(p)})) if h else -math.inf for h, p in zip(hosts.to_pylist(), paths.to_pylist())], pa.float64())
-
-    judged = urls.withColumn("score", score("host", "path")).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+    urls = urls.select(F.pmod(F.xxhash64("page_id", "host", "path"), F.lit(parts)).alias("part"), "*")
+    split = saved(split_urls(urls, saved(word_counts(pages.select("html")), "word-counts"), blocked_words), "url-words")
+    # A host may have any number of pages, so their words are never gathered in one row.
+    examples = split.where("host <> ''").select("host", F.col("marked").alias("blocked"), F.explode_outer("taught").alias("word")).distinct()
+    prior, weights = train(saved(examples, "example-words"))
+
+    def score(weights: dict[str, float], group: pa.Table) -> pa.Table:
+        scores = [prior + sum(weights.get(word, 0.0) for word in words) if host else -math.inf for host, words in zip(group["host"].to_pylist(), group["words"].to_pylist())]
+        return group.select(["page_id", "host", "path"]).append_column("score", pa.array(scores, pa.float64()))
+
+    schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, host string, path string, score double"
+    scored = with_model(split.select("part", "page_id", "host", "path", "words"), ["words"], lambda words: words, weights, score, schema)
+    judged = scored.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.coalesce(*[F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()], F.lit(None).cast("string"))
     return judged.select("page_id", "host", "path", "rule", F.coalesce(by_rule, F.when(F.col("score") > 0, "block"), F.lit("allow")).alias("verdict"), "score")
 
