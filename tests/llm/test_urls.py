@@ -69,3 +69,12 @@ def test_rare_words_split_names_too(spark):
     found = pages.select(F.lit(0).cast("long").alias("part"), "page_id", urls.host_of(F.col("url")).alias("host"), urls.path_of(F.col("url")).alias("path"))
     split = urls.split_urls(found, urls.word_counts(pages.select("html")), urls.BLOCKED_WORDS)
     assert {tuple(r["words"]) for r in split.collect()} == {("org", *sorted(rare))}
+
+
+def test_words_deep_in_paths_count(spark):
+    marked = [f"http://casino{'abcdefghij'[i]}.org/en/play/lucky-bonus-spins" for i in range(10)]
+    others = [f"http://garden{'abcdefghijklmnopqrst'[i]}.org/en/read/river-school-news" for i in range(20)]
+    text = "casino garden org en play read lucky bonus spins river school news plain"
+    pages = spark.createDataFrame([(i, url, text) for i, url in enumerate([*marked, *others, "http://plain.org/en/x/lucky-bonus-spins", "http://plain.org/en/x/river-news"])], "page_id long, url string, html string")
+    verdicts = {r["page_id"]: r["verdict"] for r in urls.judge_urls(pages, {}).collect()}
+    assert (verdicts[30], verdicts[31]) == ("block", "allow")

@@ -148,7 +148,7 @@ def with_model(rows: DataFrame, columns: list[str], words_of: Callable[..., Iter
 
 
 def split_urls(urls: DataFrame, counts: DataFrame, blocked_words: list[str]) -> DataFrame:
-    """``urls`` (part, page_id, host, path) with the different ``words`` of each, those to learn from (``taught``), and whether the host is ``marked`` by one of ``blocked_words``."""
+    """``urls`` (part, page_id, host, path) with the different ``words`` of each and whether the host is ``marked`` by one of ``blocked_words``."""
     seen = counts.agg(F.sum("n").alias("total"), F.min("n").alias("least")).first()
     total, least = seen["total"] or 1, seen["least"] or 1
     fixed = {word: math.log(1e-6) for word in blocked_words}
@@ -158,19 +158,16 @@ def split_urls(urls: DataFrame, counts: DataFrame, blocked_words: list[str]) ->
         segmenter = Segmenter(chances | fixed, unknown)
         urls = list(zip(group["host"].to_pylist(), group["path"].to_pylist()))
         words = [sorted({*segmenter.words(host), *segmenter.words(path)}) for host, path in urls]
-        sections = [re.match(r"/([^/]*)/", path) for _, path in urls]
-        taught = [sorted({*segmenter.words(host), *segmenter.words(section[1] if section else "")}) for (host, _), section in zip(urls, sections)]
         marked = [not fixed.keys().isdisjoint(segmenter.words(host)) for host, _ in urls]
-        kind = pa.list_(pa.string())
-        return group.append_column("words", pa.array(words, kind)).append_column("taught", pa.array(taught, kind)).append_column("marked", pa.array(marked, pa.bool_()))
+        return group.append_column("words", pa.array(words, pa.list_(pa.string()))).append_column("marked", pa.array(marked, pa.bool_()))
 
     chances = counts.select("word", F.log(F.col("n") / F.lit(total)).alias("value"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema)
-    return with_model(urls, ["host", "path"], possible_words, chances, split, f"{schema}, words array<string>, taught array<string>, marked boolean")
+    return with_model(urls, ["host", "path"], possible_words, chances, split, f"{schema}, words array<string>, marked boolean")
 
 
 def train(examples: DataFrame, smoothing: float = 0.1) -> tuple[float, DataFrame]:
-    """Multinomial naive Bayes from ``examples``: a row (host, blocked, word) for each different word of a host.
+    """Multinomial naive Bayes from ``examples``: a row (host, blocked, word) for each different word of a host and its paths.
 
     Returns the log odds that a host is to be blocked and, for each word, what it
     adds to them: ``word`` and ``value``. A host without words has one row with a
@@ -192,9 +189,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, blocked_words: l
 
     Hosts are the examples: each counts once, however many pages it has, and is
     to be blocked if its name holds one of ``blocked_words``. The model learns
-    which other words go with that. A page is blocked by its rule if it has one,
-    else if blocking is the likelier class. Null and odd URLs have no words and
-    are allowed.
+    which other words of hosts and whole paths go with that. A page is blocked by
+    its rule if it has one, else if blocking is the likelier class. Null and odd
+    URLs have no words and are allowed.
     """
     session = pages.sparkSession
     parts = max(-(-pages.count() // GROUP), 4 * int(session.conf.get("spark.sql.shuffle.partitions")))
@@ -202,7 +199,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, blocked_words: l
     urls = urls.select(F.pmod(F.xxhash64("page_id", "host", "path"), F.lit(parts)).alias("part"), "*")
     split = saved(split_urls(urls, saved(word_counts(pages.select("html")), "word-counts"), blocked_words), "url-words")
     # A host may have any number of pages, so their words are never gathered in one row.
-    examples = split.where("host <> ''").select("host", F.col("marked").alias("blocked"), F.explode_outer("taught").alias("word")).distinct()
+    examples = split.where("host <> ''").select("host", F.col("marked").alias("blocked"), F.explode_outer("words").alias("word")).distinct()
     prior, weights = train(saved(examples, "example-words"))
 
     def score(weights: dict[str, float], group: pa.Table) -> pa.Table:
