@@ -22,8 +22,8 @@ def test_notices_are_found_whatever_surrounds_them(spark):
 
 
 def test_another_word_in_a_notice_is_another_license(spark):
-    texts = ["This work is licensed under the GNU General Public License, version 2.", "Released under the XYZ License.", "A driving license is needed. Copyright reserved."]
-    assert found(spark, texts) == [[], [], []]
+    texts = ["This work is licensed under the GNU General Public License, version 2.", "This work is licensed under the GNU General Public License, version 7.", "Released under the XYZ License.", "A driving license is needed. Copyright reserved."]
+    assert found(spark, texts) == [[("GPL-2.0", "", "licensed under the GNU General Public License, version 2")], [], [], []]
 
 
 def test_long_texts_may_differ_a_little(spark):
@@ -64,3 +64,22 @@ def test_the_words_that_name_a_license_decide(spark):
         gpl.replace("General", "Affero General").replace("version 3", "version 1"): [],
     }
     assert [[license for license, _, _ in x] for x in found(spark, list(texts))] == list(texts.values())
+
+
+def test_usual_notices_are_found_in_other_words(spark):
+    texts = {
+        "Licensed under the MIT License.": ["MIT"],
+        "Distributed under the terms of the MIT licence": ["MIT"],
+        "Licensed under the MIT-0 License": [],
+        "This project is licensed under the BSD 2-Clause License": ["BSD-2-Clause"],
+        "Licensed under the BSD 4-Clause License": [],
+        "Published under the ISC license.": ["ISC"],
+        "Licensed under GPLv3": ["GPL-3.0"],
+        "Licensed under the GPLv3+": ["GPL-3.0-or-later"],
+        "Licensed under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "// SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.": ["Unlicense"],
+    }
+    assert {text: [license for license, _, _ in x] for text, x in zip(texts, found(spark, list(texts)))} == texts

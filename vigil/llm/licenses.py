@@ -36,6 +36,47 @@ def _gnu_notice(work: str, name: str, version: str) -> str:
     return f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
 
 
+GNU_VERSIONS = (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))
+#: Names that short notices use, by SPDX identifier.
+LICENSE_NAMES = (
+    ("MIT", "MIT License"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache 2.0 License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-2-Clause", "Simplified BSD License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSD-3-Clause", "New BSD License"),
+    ("ISC", "ISC License"),
+    ("Zlib", "zlib License"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0"),
+    ("EPL-2.0", "Eclipse Public License, Version 2.0"),
+    ("EPL-1.0", "Eclipse Public License, Version 1.0"),
+    ("Artistic-2.0", "Artistic License 2.0"),
+    *(
+        (f"{short}-{version}{suffix}", f"{name} version {version}{more}")
+        for short, version in GNU_VERSIONS
+        for name in ({"GPL": "GNU", "LGPL": "GNU Lesser", "AGPL": "GNU Affero"}[short] + " General Public License", f"GNU {short}", short)
+        for suffix, more in (("", ""), ("-or-later", " or later"), ("-or-later", " or any later version"))
+    ),
+    *((f"{short}-{version}{suffix}", f"{short}v{version.removesuffix('.0')}{more}") for short, version in GNU_VERSIONS for suffix, more in (("", ""), ("-or-later", "+"), ("-or-later", " or later"))),
+    *(
+        (f"CC-{short}-{version}", f"{name} {version}{more}")
+        for short, long in (
+            ("BY", "Attribution"),
+            ("BY-SA", "Attribution-ShareAlike"),
+            ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        )
+        for version in ("2.0", "2.5", "3.0", "4.0")
+        for name, more in ((f"CC {short}", ""), (f"Creative Commons {long}", " License"), (f"Creative Commons {long}", " International License"), (f"Creative Commons {long}", " Unported License"))
+    ),
+)
+#: How short notices begin. Other words that do not name the license may differ.
+OPENINGS = ("Licensed under the", "Licensed under the terms of the")
+
 #: Wordings of license notices and texts, by SPDX identifier.
 WORDINGS = (
     ("MIT", "Released under the MIT License."),
@@ -53,13 +94,28 @@ WORDINGS = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not required. 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software. 3. This notice may not be removed or altered from any source distribution."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc."),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc."),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc."),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999 Copyright (C) 1991, 1999 Free Software Foundation, Inc."),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation, Inc."),
+    *((license, f"{opening} {name}") for license, name in LICENSE_NAMES for opening in OPENINGS),
+    *((license, f"SPDX-License-Identifier: {license}") for license in dict.fromkeys([*(license for license, _ in LICENSE_NAMES), "0BSD", "CC0-1.0", "Unlicense"])),
+    *((f"{short}-{version}{now}", f"SPDX-License-Identifier: {short}-{version}{written}") for short, version in GNU_VERSIONS for now, written in (("-only", "-only"), ("-or-later", "+"))),
 )
 
 #: Every wording has at least one of these.
-CUE = r"licen[cs]|copyright|redistribut|permission is hereby"
-WORD = re.compile(r"\w+(?:[.'-]\w+)*")
+CUE = r"licen[cs]|copyright|redistribut|permission (?:is|to use)|public domain"
+WORD = re.compile(r"\w+(?:[.'-]\w+)*\+?")
 #: Words that tell licenses apart, also as parts of words with hyphens.
-NAMES = frozenset("affero agpl apache artistic attribution boost bsd cc0 eclipse eupl general gnu gpl isc later lesser lgpl mit mozilla mpl nc nd noncommercial noderivatives noderivs sa sharealike unlicense zlib".split())
+NAMES = frozenset("affero agpl apache artistic attribution boost bsd cc0 clause eclipse eupl general gnu gpl isc later lesser lgpl mit mozilla mpl nc nd noncommercial noderivatives noderivs sa sharealike unlicense zlib".split())
 #: Costs more edits than any wording allows.
 FORBIDDEN = 10_000
 #: Characters around a cue that belong to its passage: as many as the longest wording has.
@@ -87,9 +143,9 @@ def passages(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-def same_numbers(words: list[str]) -> list[str]:
-    """``words`` with version numbers in one form: 3 for v3 and 3.0."""
-    return [re.sub(r"^v?(\d+)(?:\.0)?$", r"\1", word) for word in words]
+def in_one_form(words: list[str]) -> list[str]:
+    """``words`` with one spelling for "license", and 3 for v3 and 3.0."""
+    return ["license" if word == "licence" else re.sub(r"^v?(\d+)(?:\.0)?$", r"\1", word) for word in words]
 
 
 def naming(words: list[str]) -> np.ndarray:
@@ -98,7 +154,9 @@ def naming(words: list[str]) -> np.ndarray:
     def names(before: str, word: str, after: str) -> bool:
         if re.fullmatch(r"v?\d+(\.\d+)*", word):
             return "." in word or before in NAMES or before in ("version", "v", "license", "licence")
-        return not NAMES.isdisjoint(word.split("-")) or (word == "library" and after == "general") or (word == "by" and before == "cc")
+        if (word, after) in (("library", "general"), ("new", "bsd"), ("simplified", "bsd")) or (before, word) == ("cc", "by"):
+            return True
+        return not NAMES.isdisjoint(re.sub(r"v\d[\d.]*\+?$", "", word).split("-"))
 
     return np.array([names(*x) for x in zip(["", *words], words, [*words[1:], ""])], bool)
 
@@ -140,12 +198,15 @@ class Wording:
 
     def __init__(self, license: str, text: str) -> None:
         words = words_of(text)
-        self.license, self.words = license, same_numbers(words)
+        self.license, self.words = license, in_one_form(words)
         self.different, names = set(self.words), naming(words)
         self.named = bool(names.any())
         self.out = np.where(names, FORBIDDEN, 1)
-        # Short notices must agree in every word, as one word may name another license.
-        self.most_edits = len(self.words) // 20
+        # In short notices only the name and the word "license" must agree, and most of the others.
+        short = self.named and len(words) < 20
+        self.most_edits = (len(words) + 1) // 5 if short else len(words) // 20
+        if short:
+            self.out[[word == "license" for word in self.words]] = FORBIDDEN
         plain = " ".join(words).encode()
         self.compressor = zstandard.ZstdCompressor(level=9, dict_data=zstandard.ZstdCompressionDict(plain, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
@@ -169,7 +230,7 @@ class Scanner:
     def search(self, tokens: list[re.Match]) -> list[dict]:
         """Licenses among ``tokens``, in order. Of those that overlap, the longest counts, then the one with the fewest edits."""
         plain = words_in(tokens)
-        words, names = same_numbers(plain), naming(plain)
+        words, names = in_one_form(plain), naming(plain)
         numbers = {word: i for i, word in enumerate(dict.fromkeys(words))}
         coded = np.array([numbers[word] for word in words], np.int64)
         possible = [(i, wording) for i, wording in enumerate(self.wordings) if wording.possible(numbers)]
