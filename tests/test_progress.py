@@ -25,7 +25,7 @@ def test_progress_is_committed_and_a_second_run_consumes_nothing(spark, sf0001,
     handled = files.read_verdicts(spark, folder).count() + files.read_quarantine(spark, folder).count()
     assert handled == sum(r["consumed"] for r in first) > 0
 
-    log = streams.commit_log(spark, sf0001, folder)
+    log = batch.commit_log(spark, sf0001, folder)
     messages = src.read_messages(spark, src.table_path(sf0001, "reading_messages"), TOPIC)
     assert {r["pending"] for r in positions.consumer_lag(messages, log, ALARM_GROUP).collect()} == {0}
     others = F.col("group_id") != ALARM_GROUP
@@ -36,6 +36,21 @@ def test_progress_is_committed_and_a_second_run_consumes_nothing(spark, sf0001,
     assert {r["msg_partition"]: (r["start_offset"], r["consumed"], r["next_offset"]) for r in again} == {p: (n, 0, n) for p, n in reached.items()}
 
 
+def test_an_older_file_that_arrives_late_moves_no_position_back(spark, folder):
+    root = f"{folder}/service"
+    write_table(spark, folder, "rule_store", store_rows({"t": "x>6"}), schemas.RULE_STORE)
+    write_table(spark, folder, "offset_commits", [(ALARM_GROUP, 0, 5, ts(0))], schemas.OFFSET_COMMITS)
+    add_messages(spark, folder, (10, "t", 7.0, 1), (12, "t", 7.0, 2))
+    assert streams.commit_progress(spark, folder, root=root).first()["next_offset"] == 13
+    add_messages(spark, folder, (5, "t", 7.0, 3), (6, "t", 7.0, 4))
+    assert streams.commit_progress(spark, folder, root=root).first()["next_offset"] == 13
+    lag = batch.consumer_lag(spark, folder, root=root).first()
+    assert (lag["position"], lag["pending"]) == (13, 0)
+    assert files.read_verdicts(spark, root).count() == 4
+    add_messages(spark, folder, (13, "t", 7.0, 5))
+    assert [r["dataTime"] for r in streams.resume_stream(spark, folder, progress_root=root).collect()] == [5]
+
+
 def test_corrected_rules_settle_rejects_once(spark, folder):
     root = f"{folder}/service"
     add_messages(spark, folder, (1, "good", 5.0, 1), (2, "late rule", 5.0, 2), (2, "late rule", 5.0, 2), (3, "broken", 5.0, 3), (4, "none", 5.0, 4), (5, "", 5.0, 5))

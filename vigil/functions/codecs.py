@@ -29,10 +29,19 @@ _WRAPPED = T.StructType(
         T.StructField("_corrupt_record", T.StringType()),
     ]
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # A number as JSON spells it; dataTime must also be whole.
-JSON_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+JSON_NUMBER_TEXT = f"^{JSON_NUMBER}$"
+# A tagName member that is a number, with what follows it, and how Spark's parser may respell one.
+NUMERIC_TAG = rf'("tagName"[ \t\n\r]*:[ \t\n\r]*)({JSON_NUMBER})(?=[ \t\n\r]*[,}}])'
+RESPELLED_NUMBER = r'^-?[0-9]+[.E][0-9.E-]*$|^0$|^"?-?Infinity"?$'
 # A decimal number with optional exponent, or NaN / Infinity with optional sign.
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"
 # One JSON string literal, optionally surrounded by JSON white space, is left as a
@@ -93,10 +102,13 @@ def _whole_number(text: Column) -> Column:
 
 
 def _as_spelled(message: Column, tag: Column) -> Column:
-    """``tag``, with the digits of the message where the parser has rewritten a number."""
-    spelled = F.regexp_extract(message, r'"tagName"[ \t\n\r]*:[ \t\n\r]*(-?[0-9][0-9.eE+-]*)', 1)
-    rewritten = tag.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$") & (spelled.try_cast("double") == tag.try_cast("double"))
-    return F.when(rewritten, spelled).otherwise(tag)
+    """``tag`` as the message spells it.
+
+    The parser keeps strings, but rewrites numbers such as 1.10. Where a tag looks
+    like one, the message is parsed again with its numeric tags in quotes.
+    """
+    quoted = F.regexp_replace(message, NUMERIC_TAG, '$1"$2"')
+    return F.when(tag.rlike(RESPELLED_NUMBER), F.from_json(quoted, "tagName string", _JSON_OPTIONS)["tagName"]).otherwise(tag)
 
 
 def json_string_literal(text: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,10 @@ def _messages(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataF
     return src.read_messages(spark, src.table_path(tables_dir, "reading_messages"), topic)
 
 
-def _commits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.read_offset_commits(spark, src.table_path(tables_dir, "offset_commits"))
+def commit_log(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The table of commits, extended by those of the service's runs at ``root``."""
+    commits = src.read_offset_commits(spark, src.table_path(tables_dir, "offset_commits"))
+    return commits.unionByName(files.read_commits(spark, root)) if root else commits
 
 
 def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +169,7 @@ def skip_malformed(spark: SparkSession, tables_dir: str, topic: str = TOPIC) ->
 
 def partition_by_tag(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """Decoded readings hash-partitioned by tag: each tag's rows in one partition."""
-    decoded = codecs.decode_messages(_messages(spark, tables_dir).select("value"))
+    decoded = codecs.decode_messages(spread(_messages(spark, tables_dir).select("value")))
     readings = decoded.where(F.col("reason").isNull()).select("tagName", "dataTime", "value")
     return by_tag(readings, partitions)
 
@@ -180,14 +183,17 @@ def alarm_backfill(spark: SparkSession, tables_dir: str, root: str | None = None
 
     Writes three tables under ``root``: the verdict of every evaluated reading
     (``verdicts``), readings without one and the reason (``rejected``), and the
-    alarm store, whose content is returned. The rules are compiled once;
-    evaluating for each table costs less than storing all readings in between.
+    alarm store, whose content is returned. The history is evaluated once for all
+    three. Another call with the same ``root`` replaces them.
     """
     root = root or new_run_dir(spark, "alarm_backfill")
-    evaluated = ev.evaluate(_readings(spark, tables_dir), _rule_set(spark, tables_dir))
-    ev.results(evaluated).write.parquet(os.path.join(root, VERDICTS))
-    ev.rejected(evaluated).write.parquet(os.path.join(root, REJECTED))
-    files.write_alarm_snapshots(ev.alarms(evaluated), root, 0)
+    evaluated = _evaluated(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        ev.results(evaluated).write.mode("overwrite").parquet(os.path.join(root, VERDICTS))
+        ev.rejected(evaluated).write.mode("overwrite").parquet(os.path.join(root, REJECTED))
+        files.write_alarm_snapshots(ev.alarms(evaluated), root, 0)
+    finally:
+        evaluated.unpersist()
     return files.read_alarm_store(spark, root)
 
 
@@ -316,11 +322,13 @@ def tag_output_counts(spark: SparkSession, tables_dir: str, topic: str = TOPIC)
     )
 
 
-def committed_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current position of every consumer group on every partition."""
-    return pos.committed_positions(_commits(spark, tables_dir))
+def committed_positions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Current position of every consumer group on every partition, with what runs at ``root`` committed."""
+    return pos.committed_positions(commit_log(spark, tables_dir, root))
 
 
-def consumer_lag(spark: SparkSession, tables_dir: str, group_id: str = ALARM_GROUP, topic: str = TOPIC) -> DataFrame:
-    """How far the alarm service's consumer group is behind, per partition."""
-    return pos.consumer_lag(_messages(spark, tables_dir, topic), _commits(spark, tables_dir), group_id)
+def consumer_lag(
+    spark: SparkSession, tables_dir: str, group_id: str = ALARM_GROUP, topic: str = TOPIC, root: str | None = None
+) -> DataFrame:
+    """How far the alarm service's consumer group is behind, per partition, after its runs at ``root``."""
+    return pos.consumer_lag(_messages(spark, tables_dir, topic), commit_log(spark, tables_dir, root), group_id)

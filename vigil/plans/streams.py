@@ -21,6 +21,7 @@ from vigil.functions import codecs
 from vigil.operators import positions as pos
 from vigil.operators.partitioning import spread
 from vigil.operators.rules import load_rules, upsert_rules
+from vigil.plans.batch import commit_log
 from vigil.sinks import files
 from vigil.sources import tables as src
 from vigil.sources.topic import file_stream
@@ -199,26 +200,23 @@ def current_tag_state(spark: SparkSession, tables_dir: str, topic: str = TOPIC,
 START_POSITIONS = "start_positions"
 
 
-def commit_log(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    """The table of commits, extended by those of the runs at ``root``."""
-    commits = src.read_offset_commits(spark, src.table_path(tables_dir, "offset_commits"))
-    return commits.unionByName(files.read_commits(spark, root))
-
-
-def start_positions(spark: SparkSession, tables_dir: str, root: str, group_id: str, topic: str) -> dict[int, int]:
+def start_positions(
+    spark: SparkSession, tables_dir: str, root: str, group_id: str, topic: str, progress_root: str | None = None
+) -> dict[int, int]:
     """Per partition, where a resumed service starts reading.
 
     A committed partition starts at the group's position; a partition the
     group never committed starts at the latest record, i.e. after everything
     already in the topic. The positions are saved with the run, so a later
     restart from the run's checkpoint filters replayed batches identically.
-    One row per topic partition reaches the driver.
+    Positions that runs at ``progress_root`` committed count too. One row per
+    topic partition reaches the driver.
     """
     path = os.path.join(root, START_POSITIONS)
     schema = T.StructType([T.StructField("msg_partition", T.IntegerType()), T.StructField("position", T.LongType())])
     if is_complete(spark, path):
         return {r["msg_partition"]: r["position"] for r in spark.read.schema(schema).json(path).collect()}
-    commits = src.read_offset_commits(spark, src.table_path(tables_dir, "offset_commits"))
+    commits = commit_log(spark, tables_dir, progress_root)
     ends = (
         src.read_messages(spark, src.table_path(tables_dir, "reading_messages"), topic)
         .groupBy("msg_partition")
@@ -232,15 +230,21 @@ def start_positions(spark: SparkSession, tables_dir: str, root: str, group_id: s
 
 
 def resume_stream(
-    spark: SparkSession, tables_dir: str, group_id: str = ALARM_GROUP, topic: str = TOPIC, root: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    group_id: str = ALARM_GROUP,
+    topic: str = TOPIC,
+    root: str | None = None,
+    progress_root: str | None = None,
 ) -> DataFrame:
     """Restart the service from the consumer group's committed positions.
 
     Pass the ``root`` of an earlier run to restart from that run's own
-    checkpoint instead; it then continues after its last written batch.
+    checkpoint instead; it then continues after its last written batch. With
+    ``progress_root``, a new run goes on where ``commit_progress`` got there.
     """
     root = root or new_run_dir(spark, "resume_stream")
-    starts = start_positions(spark, tables_dir, root, group_id, topic)
+    starts = start_positions(spark, tables_dir, root, group_id, topic, progress_root)
     run_service(spark, tables_dir, "resume_stream", topic, source_filter=start_positions_filter(starts), root=root)
     return files.read_verdicts(spark, root)
 
@@ -264,7 +268,14 @@ def commit_progress(
     if new:
         files.write_commits(spark.createDataFrame(new, "msg_partition int, next_offset bigint"), group_id, root, -1)
     run_service(
-        spark, tables_dir, "commit_progress", topic, source_filter=start_positions_filter(starts), root=root, group_id=group_id
+        spark,
+        tables_dir,
+        "commit_progress",
+        topic,
+        source_filter=start_positions_filter(starts),
+        root=root,
+        group_id=group_id,
+        read_commits=lambda: commit_log(spark, tables_dir, root),
     )
     after = pos.group_positions(commit_log(spark, tables_dir, root), group_id).withColumnRenamed("position", "next_offset")
     messages = src.read_messages(spark, src.table_path(tables_dir, "reading_messages"), topic)

@@ -32,6 +32,7 @@ from vigil.functions.codecs import decode_messages
 from vigil.operators.evaluate import compile_rules, evaluate, rule_set_of, tag_matches
 from vigil.operators.joins import maybe_broadcast, measure, text_width
 from vigil.operators.partitioning import by_tag, spread
+from vigil.operators.positions import group_positions
 from vigil.operators.rules import load_rules, rule_history
 from vigil.sinks import files
 from vigil.workspace import checkpointed, is_complete
@@ -152,6 +153,8 @@ class AlarmService:
     alarm_layout: str = files.BUCKETED
     #: The consumer group for which each batch, once its outputs are written, adds its positions to the commit log.
     group_id: str | None = None
+    #: The whole commit log; without it, what runs at ``output_root`` added to it.
+    read_commits: Callable[[], DataFrame] | None = None
     batches: list[int] = field(default_factory=list)
 
     def _partitions(self, df: DataFrame) -> int:
@@ -192,12 +195,23 @@ class AlarmService:
             )
             files.write_quarantine(rejects, self.output_root, batch_id)
             if self.group_id is not None:
-                reached = evaluated.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
-                files.write_commits(reached, self.group_id, self.output_root, batch_id)
+                self.commit(evaluated.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset")), batch_id)
         finally:
             evaluated.unpersist()
         self.batches.append(batch_id)
 
+    def commit(self, reached: DataFrame, batch_id: int) -> None:
+        """Commit how far a batch got, but never a position below the group's own: old messages may arrive late.
+
+        One row for each topic partition reaches the driver.
+        """
+        spark = reached.sparkSession
+        log = self.read_commits() if self.read_commits else files.read_commits(spark, self.output_root)
+        so_far = {r["msg_partition"]: r["position"] for r in group_positions(log, self.group_id).collect()}
+        rows = [(r["msg_partition"], max(r["next_offset"], so_far.get(r["msg_partition"], 0))) for r in reached.collect()]
+        positions = spark.createDataFrame(rows, "msg_partition int, next_offset bigint")
+        files.write_commits(positions, self.group_id, self.output_root, batch_id)
+
     def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         return (
             messages.writeStream.foreachBatch(self.process)
