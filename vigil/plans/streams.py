@@ -60,34 +60,56 @@ def run_service(
     root: str | None = None,
     alarm_layout: str = files.BUCKETED,
     max_files_per_trigger: int | None = None,
+    messages: DataFrame | None = None,
+    trigger: dict | None = None,
     **options,
 ) -> str:
     """Run the alarm service over the topic until caught up; returns its output folder.
 
-    ``max_files_per_trigger`` bounds each micro-batch when the topic export
-    is a folder of many files. ``options`` are those of ``AlarmService``.
+    ``messages`` is any stream with the columns of the topic export, such as
+    ``kafka_stream``; without it the export in ``tables_dir`` is read, where
+    ``max_files_per_trigger`` bounds each micro-batch if it is a folder of many
+    files. With a ``trigger`` like ``{"processingTime": "10 seconds"}`` the service
+    runs until it is stopped. ``options`` are those of ``AlarmService``.
     """
     root = root or new_run_dir(spark, name)
     service = AlarmService(rules or current_rules(spark, tables_dir), root, keyed=keyed, alarm_layout=alarm_layout, **options)
-    stream = _messages_stream(spark, tables_dir, topic, max_files_per_trigger)
+    stream = _messages_stream(spark, tables_dir, topic, max_files_per_trigger) if messages is None else messages
     if source_filter is not None:
         stream = stream.where(source_filter)
-    run_until_caught_up(service.start(stream, checkpoint_dir(root)))
+    run_until_caught_up(service.start(stream, checkpoint_dir(root), trigger))
     return root
 
 
-def alarm_job(spark: SparkSession, tables_dir: str, topic: str = TOPIC, root: str | None = None) -> DataFrame:
+def alarm_job(
+    spark: SparkSession,
+    tables_dir: str,
+    topic: str = TOPIC,
+    root: str | None = None,
+    messages: DataFrame | None = None,
+    trigger: dict | None = None,
+    keyed: bool = False,
+) -> DataFrame:
     """The alarm service: verdicts of every decodable, evaluable message.
 
     With the ``root`` of an earlier run, only new messages are evaluated; the
-    verdicts of all runs are returned.
+    verdicts of all runs are returned. ``messages`` and ``trigger`` are those of
+    ``run_service``.
     """
-    return files.read_verdicts(spark, run_service(spark, tables_dir, "alarm_job", topic, root=root))
+    options = {"root": root, "messages": messages, "trigger": trigger, "keyed": keyed}
+    return files.read_verdicts(spark, run_service(spark, tables_dir, "alarm_job", topic, **options))
 
 
-def alarm_job_keyed(spark: SparkSession, tables_dir: str, topic: str = TOPIC, root: str | None = None) -> DataFrame:
+def alarm_job_keyed(
+    spark: SparkSession,
+    tables_dir: str,
+    topic: str = TOPIC,
+    root: str | None = None,
+    messages: DataFrame | None = None,
+    trigger: dict | None = None,
+) -> DataFrame:
     """The alarm service with readings and verdicts partitioned by tag."""
-    return files.read_verdicts(spark, run_service(spark, tables_dir, "alarm_job_keyed", topic, keyed=True, root=root))
+    return alarm_job(spark, tables_dir, topic, root, messages, trigger, keyed=True)
 
 
 def write_results(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> DataFrame:
