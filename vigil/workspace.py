@@ -48,3 +48,14 @@ def checkpointed(df):
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_root(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """``df`` written to a fresh folder under the shared root and read back.
+
+    For large tables that several steps of one job read: each step then reads
+    only the columns it needs, and a lost executor costs a part of one step.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
