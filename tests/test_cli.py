@@ -6,7 +6,7 @@ from vigil.__main__ import jobs, main
 
 def test_every_job_takes_a_session_and_a_tables_folder():
     found = jobs()
-    assert len(found) == 45
+    assert len(found) == 56
     assert {"alarm_job", "evaluate_rules", "rule_history", "consumer_lag"} <= set(found)
 
 

@@ -9,8 +9,9 @@ reason instead of failing. The same transforms run over tables (backfills,
 reports) and over streams (the alarm service).
 """
 
-# Defaults of the plant's deployment: the readings topic, the alarm service's
+# Defaults of the plant's deployment: the readings topic and its retries, the alarm service's
 # consumer group, and the grid frequency tag that alarm look-ups default to.
 TOPIC = "plant.readings.v1"
+RETRY_TOPIC = "plant.readings.retry"
 ALARM_GROUP = "alarm-eval"
 GRID_FREQUENCY_TAG = "GRID.MAIN.FREQ"

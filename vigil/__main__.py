@@ -19,14 +19,14 @@ import inspect
 from pyspark.sql import SparkSession
 
 from vigil import TOPIC
-from vigil.plans import batch, streams
+from vigil.plans import analysis, batch, monitoring, streams
 from vigil.sources import topic
 
 
 def jobs() -> dict:
-    """Every public job of the batch and streaming plans, by name."""
+    """Every public job of the plans, by name."""
     found = {}
-    for module in (batch, streams):
+    for module in (batch, streams, analysis, monitoring):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             params = list(sig.parameters.values())

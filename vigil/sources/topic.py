@@ -26,8 +26,8 @@ from vigil.operators.positions import group_positions
 MAX_BATCH_BYTES = 64 * 1024**3
 
 
-def file_stream(spark: SparkSession, path: str, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the records of ``topic`` from Parquet files.
+def file_stream(spark: SparkSession, path: str, topic: str | None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the records of ``topic``, or of all topics, from Parquet files.
 
     ``path`` is a folder of exports or a single export file; for a file, its
     folder is watched for that file name only. A micro-batch takes files of up
@@ -44,7 +44,8 @@ def file_stream(spark: SparkSession, path: str, topic: str, max_files_per_trigge
     if [os.path.basename(f) for f in files] == [os.path.basename(path)]:
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path) or "."
-    return reader.parquet(path).where(F.col("topic") == topic)
+    records = reader.parquet(path)
+    return records if topic is None else records.where(F.col("topic") == topic)
 
 
 def kafka_stream(
