@@ -83,3 +83,42 @@ def test_usual_notices_are_found_in_other_words(spark):
         "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.": ["Unlicense"],
     }
     assert {text: [license for license, _, _ in x] for text, x in zip(texts, found(spark, list(texts)))} == texts
+
+
+ZLIB = next(text for name, text in licenses.WORDINGS if name == "Zlib")
+UNLICENSE = next(text for name, text in licenses.WORDINGS if name == "Unlicense")
+
+
+def test_layout_does_not_matter(spark):
+    import textwrap
+
+    column = textwrap.indent(textwrap.fill(ZLIB, 28), " " * 12 + "// ")
+    texts = {f"code {{}}\n{column}\nmore()": ["Zlib"], UNLICENSE.replace("public domain", "public\n# domain"): ["Unlicense"]}
+    assert [[license for license, _, _ in x] for x in found(spark, list(texts))] == list(texts.values())
+
+
+def test_titles_and_several_licenses(spark):
+    texts = {
+        "License: MIT": ["MIT"],
+        "MIT License\n\nCopyright (c) A. Author": ["MIT"],
+        "Dual licensed under MIT and GPL.": ["MIT", "GPL-1.0-or-later"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0 OR GPL-2.0-or-later": ["MIT", "Apache-2.0", "GPL-2.0-or-later"],
+        "Licensed under the GPL version 7": [],
+        "A copyright note. The GPL is long.": [],
+    }
+    assert {text: [license for license, _, _ in x] for text, x in zip(texts, found(spark, list(texts)))} == texts
+
+
+def test_the_ranking_decides_what_is_confirmed_first(monkeypatch):
+    text = "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+    scanner = licenses.Scanner()
+    assert len(scanner.scan(text)) == 1 and scanner.scan(text)[0]["end"] == len(text)
+    ranked = scanner.ranked
+    monkeypatch.setattr(scanner, "ranked", lambda passage: ranked(passage)[::-1])
+    assert scanner.scan(text)[0]["end"] < len(text)
+
+
+def test_repeated_rows_and_an_empty_table(spark):
+    assert found(spark, ["License: MIT"] * 3) == [[("MIT", "", "License: MIT")]] * 3
+    nothing = spark.createDataFrame([], "doc_id long, text string")
+    assert nothing.select(licenses.licenses(nothing.text)).collect() == []

@@ -1,9 +1,11 @@
 """License scans by conditional compression.
 
-Passages that mention licensing are compared word by word with each known wording
-of which they hold enough words, and the differences decide. A passage that
-repeats a wording shrinks when it is compressed with that wording as a
-dictionary; the bytes saved are reported with each license.
+A passage that repeats a known wording shrinks when it is compressed with that
+wording as a dictionary. So each passage that mentions licensing is compressed
+with every wording, and the wordings are tried in order of the bytes they save.
+One is confirmed where the passage holds it word by word but for few differences,
+none of which may touch a license's name or version. It then explains its stretch
+of the passage, and the next wording is tried on the rest.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,9 @@ GNU_VERSIONS = (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0")
 #: Names that short notices use, by SPDX identifier.
 LICENSE_NAMES = (
     ("MIT", "MIT License"),
+    ("MIT", "MIT"),
+    ("GPL-1.0-or-later", "GPL"),
+    ("LGPL-2.0-or-later", "LGPL"),
     ("Apache-2.0", "Apache License, Version 2.0"),
     ("Apache-2.0", "Apache 2.0 License"),
     ("BSD-2-Clause", "BSD 2-Clause License"),
@@ -75,7 +81,7 @@ LICENSE_NAMES = (
     ),
 )
 #: How short notices begin. Other words that do not name the license may differ.
-OPENINGS = ("Licensed under the", "Licensed under the terms of the")
+OPENINGS = ("Licensed under the", "Licensed under the terms of the", "License:")
 
 #: Wordings of license notices and texts, by SPDX identifier.
 WORDINGS = (
@@ -111,17 +117,19 @@ WORDINGS = (
     *((f"{short}-{version}{now}", f"SPDX-License-Identifier: {short}-{version}{written}") for short, version in GNU_VERSIONS for now, written in (("-only", "-only"), ("-or-later", "+"))),
 )
 
-#: Every wording has at least one of these.
-CUE = r"licen[cs]|copyright|redistribut|permission (?:is|to use)|public domain"
+#: Names and identifiers, which count as titles if they end in "License", and after another license: "MIT or GPL".
+TITLES = tuple(dict.fromkeys([*LICENSE_NAMES, *((license, license) for license, _ in LICENSE_NAMES)]))
+JOINING = frozenset(("and", "or", "and/or", "plus"))
+
+#: Every wording but some titles has at least one of these, whatever stands between the words.
+CUE = r"licen[cs]|copyright|redistribut|permission\W+(?:is|to\W+use)|public\W+domain"
 WORD = re.compile(r"\w+(?:[.'-]\w+)*\+?")
 #: Words that tell licenses apart, also as parts of words with hyphens.
 NAMES = frozenset("affero agpl apache artistic attribution boost bsd cc0 clause eclipse eupl general gnu gpl isc later lesser lgpl mit mozilla mpl nc nd noncommercial noderivatives noderivs sa sharealike unlicense zlib".split())
+#: Level of compression.
+LEVEL = 3
 #: Costs more edits than any wording allows.
 FORBIDDEN = 10_000
-#: Characters around a cue that belong to its passage: as many as the longest wording has.
-REACH = max(len(text) for _, text in WORDINGS)
-
-
 def words_in(tokens: Iterable[re.Match]) -> list[str]:
     return [m[0].lower() for m in tokens]
 
@@ -130,17 +138,42 @@ def words_of(text: str) -> list[str]:
     return words_in(WORD.finditer(text))
 
 
+#: Words around a cue that belong to its passage: as many as the longest wording has.
+REACH = max(len(words_of(text)) for _, text in WORDINGS)
+
+
+def reached_back(text: str, at: int) -> int:
+    """Where the last ``REACH`` words before ``at`` start."""
+    size = 8 * REACH
+    while True:
+        start = max(0, at - size)
+        found = [m.start() for m in WORD.finditer(text, start, at)]
+        # The first word may be cut.
+        if start == 0 or len(found) > REACH:
+            return found[-REACH] if len(found) >= REACH else 0
+        size *= 2
+
+
+def reached_on(text: str, at: int) -> int:
+    """Where the first ``REACH`` words after ``at`` end."""
+    return max((m.end() for m in islice(WORD.finditer(text, at), REACH)), default=at)
+
+
 def passages(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each passage: the cues and what is within reach of them."""
-    start, end = 0, -1
+    """Start and end of each passage: the cues and the words within reach of them."""
+    start = last = None
     for cue in re.finditer(CUE, text, re.IGNORECASE):
-        if cue.start() - REACH > end:
-            if end >= 0:
+        # There are fewer words than characters between two cues.
+        if last is None or cue.start() - last > REACH:
+            back = reached_back(text, cue.start())
+            if last is None:
+                start = back
+            elif back > (end := reached_on(text, last)):
                 yield start, end
-            start = max(0, cue.start() - REACH)
-        end = cue.end() + REACH
-    if end >= 0:
-        yield start, end
+                start = back
+        last = cue.end()
+    if last is not None:
+        yield start, reached_on(text, last)
 
 
 def in_one_form(words: list[str]) -> list[str]:
@@ -194,21 +227,23 @@ def differences(wording: list[str], words: list[str]) -> str:
 
 
 class Wording:
-    """A wording of a license, ready to be compared."""
+    """A wording of a license, ready to be compared; a ``title`` is only a name."""
 
-    def __init__(self, license: str, text: str) -> None:
+    def __init__(self, license: str, text: str, title: bool = False) -> None:
         words = words_of(text)
-        self.license, self.words = license, in_one_form(words)
+        self.license, self.words, self.title = license, in_one_form(words), title
         self.different, names = set(self.words), naming(words)
         self.named = bool(names.any())
         self.out = np.where(names, FORBIDDEN, 1)
         # In short notices only the name and the word "license" must agree, and most of the others.
         short = self.named and len(words) < 20
-        self.most_edits = (len(words) + 1) // 5 if short else len(words) // 20
+        self.most_edits = 0 if title else (len(words) + 1) // 5 if short else len(words) // 20
         if short:
             self.out[[word == "license" for word in self.words]] = FORBIDDEN
         plain = " ".join(words).encode()
-        self.compressor = zstandard.ZstdCompressor(level=9, dict_data=zstandard.ZstdCompressionDict(plain, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+        self.dictionary = zstandard.ZstdCompressionDict(plain, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.dictionary.precompute_compress(level=LEVEL)
+        self.compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=self.dictionary)
 
     def possible(self, numbers: dict[str, int]) -> bool:
         """Whether so few words are missing that a passage with these words may hold the wording."""
@@ -223,29 +258,46 @@ class Wording:
 class Scanner:
     """All wordings, made ready once for each task."""
 
-    def __init__(self, wordings=WORDINGS) -> None:
-        self.wordings = [Wording(*wording) for wording in wordings]
-        self.alone = zstandard.ZstdCompressor(level=9)
+    def __init__(self, wordings=WORDINGS, titles=TITLES) -> None:
+        self.wordings = [Wording(*wording) for wording in wordings] + [Wording(*title, title=True) for title in titles]
+        self.alone = zstandard.ZstdCompressor(level=LEVEL)
+
+    def ranked(self, passage: bytes) -> list[tuple[int, Wording]]:
+        """All wordings with the bytes that each saves as a dictionary, the most first; of equal ones the longest."""
+        alone = len(self.alone.compress(passage))
+        saved = [(alone - len(wording.compressor.compress(passage)), wording) for wording in self.wordings]
+        return sorted(saved, key=lambda x: (-x[0], -len(x[1].words)))
 
     def search(self, tokens: list[re.Match]) -> list[dict]:
-        """Licenses among ``tokens``, in order. Of those that overlap, the longest counts, then the one with the fewest edits."""
+        """Licenses among ``tokens``, in order. Each wording is confirmed on what those before it have left unexplained."""
         plain = words_in(tokens)
         words, names = in_one_form(plain), naming(plain)
         numbers = {word: i for i, word in enumerate(dict.fromkeys(words))}
         coded = np.array([numbers[word] for word in words], np.int64)
-        possible = [(i, wording) for i, wording in enumerate(self.wordings) if wording.possible(numbers)]
-        confirmed = sorted((start - end, edits, i, start, end) for i, wording in possible for edits, start, end in wording.found(numbers, coded, names))
-        free, chosen = np.ones(len(words), bool), []
-        for _, edits, i, start, end in confirmed:
-            if free[start:end].all():
-                free[start:end] = False
-                chosen.append((start, end, edits, self.wordings[i]))
-        text = " ".join(plain).encode()
-        alone = len(self.alone.compress(text)) if chosen else 0
-        saved = {wording: alone - len(wording.compressor.compress(text)) for wording in {x[3] for x in chosen}}
+        free, chosen, joined = np.ones(len(words), bool), {}, {}
+
+        def take(start: int, end: int, edits: int, wording: Wording, saved: int) -> None:
+            free[start:end] = False
+            chosen[start] = (end, edits, wording, saved)
+
+        for saved, wording in self.ranked(" ".join(plain).encode()):
+            # A passage that lacks too many of the words cannot hold the wording, whatever it saves.
+            for edits, start, end in sorted(wording.found(numbers, coded, names)) if wording.possible(numbers) else ():
+                # "GPL" alone means any version, so none may follow.
+                if not free[start:end].all() or (wording.words[-1] in ("gpl", "lgpl") and re.match(r"v?\d|version$", " ".join(words[end : end + 1]))):
+                    continue
+                if wording.title and "license" not in wording.words:
+                    joined.setdefault(start, (start, end, edits, wording, saved))
+                else:
+                    take(start, end, edits, wording, saved)
+        # Names count where they go on after a license: "MIT or GPL", "MIT/GPL".
+        for end, *_ in sorted(chosen.values(), key=lambda x: x[0]):
+            while (after := joined.get(end + (end < len(words) and words[end] in JOINING))) and free[after[0] : after[1]].all():
+                take(*after)
+                end = after[1]
         return [
-            {"license": wording.license, "start": tokens[start].start(), "end": tokens[end - 1].end(), "saved_bytes": saved[wording], "n_edits": edits, "differences": differences(wording.words, words[start:end])}
-            for start, end, edits, wording in sorted(chosen, key=lambda x: x[0])
+            {"license": wording.license, "start": tokens[start].start(), "end": tokens[end - 1].end(), "saved_bytes": saved, "n_edits": edits, "differences": differences(wording.words, words[start:end])}
+            for start, (end, edits, wording, saved) in sorted(chosen.items())
         ]
 
     def scan(self, text: str) -> list[dict]:
