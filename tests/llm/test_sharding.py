@@ -40,3 +40,11 @@ def test_a_text_that_fills_several_shards_is_split(spark):
 def test_few_rows_and_none(spark):
     assert sharded(spark, []) == []
     assert [(r[3] in range(8), r[4]) for r in sharded(spark, [(1, None, 1)])] == [(True, 0)]
+
+
+def test_columns_with_clashing_names_are_kept(spark):
+    docs = spark.createDataFrame([(i, i, 10, f"r{i}", i % 3, "own", 9) for i in range(500)], "key long, place long, size long, range string, before int, shard string, row int")
+    found = sharding.shard_by_bytes(docs, 4)
+    assert found.columns == ["key", "place", "size", "range", "before", "row", "shard", "slot"]
+    assert {(r["key"], r["range"], r["before"], r["row"]) for r in found.collect()} == {(i, f"r{i}", i % 3, 9) for i in range(500)}
+    assert {r["shard"] for r in found.collect()} == {0, 1, 2, 3}

@@ -24,19 +24,13 @@ CASES = {
 
 def test_hosts_paths_and_rules(spark):
     pages = spark.createDataFrame([(i, url, "<p>text</p>") for i, url in enumerate(CASES)], "page_id long, url string, html string")
-    rows = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in urls.judge_urls(pages).collect()}
+    nothing_known = spark.createDataFrame([], "url string, blocked boolean")
+    rows = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in urls.judge_urls(pages, examples=nothing_known).collect()}
     for i, want in enumerate(CASES.values()):
         assert rows[i] == (*want, urls.RULES.get(want[2], "allow"))
     assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
-def test_most_frequent_words(spark):
-    counts = spark.createDataFrame([(f"w{i:03}", 1 + i % 40) for i in range(400)], "word string, n long")
-    wanted = sorted(((-r["n"], r["word"]) for r in counts.collect()))
-    for size in (1, 10, 95, 400, 1000):
-        assert [(-r["n"], r["word"]) for r in urls.most_frequent(counts, size)] == wanted[:size]
-
-
 def test_joined_names_are_split():
     words = {"free": 50, "casino": 20, "online": 40, "the": 500, "on": 300, "line": 10}
     split = urls.Segmenter({w: math.log(n / 1000) for w, n in words.items()}).split
@@ -44,19 +38,45 @@ def test_joined_names_are_split():
     assert split("theqzxon") == ["the", "qzx", "on"] and split("") == []
 
 
-def test_model_finds_held_out_hosts(spark):
-    """Hosts to block share words with the marked ones, but most of them hold no marked word."""
-    draw = random.Random(2)
+PAGES = "page_id long, url string, html string"
+
+
+def made_up_hosts(n, seed):
+    """Names of joined words, to be blocked or not, of which no list names any."""
+    draw = random.Random(seed)
     bad, good = "win cash bonus lucky prize free".split(), "garden news river school music travel".split()
-    hosts = [("".join(draw.sample(bad, 2)) + draw.choice(["casino", "poker"]), True) for _ in range(60)]
-    hosts += [("".join(draw.sample(good, 3)), False) for _ in range(200)]
-    held_out = [("".join(draw.sample(bad, 3)), True) for _ in range(40)] + [("".join(draw.sample(good, 2)), False) for _ in range(40)]
-    text = " ".join((bad + good) * 50)
-    pages = spark.createDataFrame([(i, f"http://{h}.org/", text) for i, (h, _) in enumerate(hosts + held_out)], "page_id long, url string, html string")
-    verdicts = {r["page_id"]: r["verdict"] == "block" for r in urls.judge_urls(pages, {}).where(F.col("page_id") >= len(hosts)).collect()}
-    right = sum(verdicts[len(hosts) + i] == blocked for i, (_, blocked) in enumerate(held_out))
-    # The held-out hosts are in the table as unmarked examples, which makes the task harder.
-    assert right >= 0.9 * len(held_out)
+    blocked = [draw.random() < 0.4 for _ in range(n)]
+    return [("".join(draw.sample(bad if b else good, 2) + draw.sample(bad + good, 1)), b) for b in blocked], " ".join((bad + good) * 50)
+
+
+def test_model_finds_held_out_hosts(spark):
+    hosts, text = made_up_hosts(300, 2)
+    examples = spark.createDataFrame([(f"http://{h}.org/", b) for h, b in hosts[:200]], "url string, blocked boolean")
+    pages = spark.createDataFrame([(i, f"http://{h}.org/", text) for i, (h, _) in enumerate(hosts[200:])], PAGES)
+    verdicts = {r["page_id"]: r["verdict"] == "block" for r in urls.judge_urls(pages, {}, examples).collect()}
+    assert len(verdicts) == 100
+    assert sum(verdicts[i] == b for i, (_, b) in enumerate(hosts[200:])) >= 90
+
+
+def test_rules_teach_the_model(spark):
+    """Hosts that no rule names are judged like those with similar words that one does."""
+    hosts, text = made_up_hosts(300, 3)
+    rules = {f"{h}.org/": "block" if b else "allow" for h, b in hosts[:40]}
+    pages = spark.createDataFrame([(i, f"http://{h}.org/", text) for i, (h, _) in enumerate(hosts)], PAGES)
+    rows = {r["page_id"]: r for r in urls.judge_urls(pages, rules).collect()}
+    unknown = [(rows[i]["verdict"] == "block", b) for i, (_, b) in enumerate(hosts) if rows[i]["rule"] is None]
+    assert len(unknown) > 200 and sum(x == b for x, b in unknown) >= 0.9 * len(unknown)
+
+
+def test_long_words_long_urls_and_repeated_rows(spark):
+    german = "rindfleischetikettierungsgesetz"
+    text = f"{german} wort " * 3
+    odd = [(1, f"http://wort{german}.de/", text), (1, f"http://wort{german}.de/", text), (2, "http://x.de/" + "a" * 1_000_000, ""), (3, "http://x.de/" + "wort/" * 100_000, None)]
+    pages = spark.createDataFrame(odd, PAGES)
+    assert sorted((r["page_id"], r["verdict"]) for r in urls.judge_urls(pages).collect()) == [(1, "allow"), (1, "allow"), (2, "allow"), (3, "allow")]
+    found = pages.select(F.lit(0).cast("long").alias("part"), "page_id", urls.host_of(F.col("url")).alias("host"), urls.path_of(F.col("url")).alias("path"))
+    words = {r["page_id"]: r["words"] for r in urls.split_urls(found, urls.word_counts(pages.select("html"))).collect()}
+    assert set(words[1]) >= {german, "wort"} and "a" * 1_000_000 in words[2] and "wort" in words[3]
 
 
 def test_rare_words_split_names_too(spark):
@@ -67,14 +87,15 @@ def test_rare_words_split_names_too(spark):
     texts = [" ".join(common), " ".join(common), " ".join(rare)]
     pages = spark.createDataFrame([(i, "http://zymurgyxylophoneyachting.org/", text) for i, text in enumerate(texts)], "page_id long, url string, html string")
     found = pages.select(F.lit(0).cast("long").alias("part"), "page_id", urls.host_of(F.col("url")).alias("host"), urls.path_of(F.col("url")).alias("path"))
-    split = urls.split_urls(found, urls.word_counts(pages.select("html")), urls.BLOCKED_WORDS)
+    split = urls.split_urls(found, urls.word_counts(pages.select("html")))
     assert {tuple(r["words"]) for r in split.collect()} == {("org", *sorted(rare))}
 
 
 def test_words_deep_in_paths_count(spark):
-    marked = [f"http://casino{'abcdefghij'[i]}.org/en/play/lucky-bonus-spins" for i in range(10)]
+    blocked = [f"http://casino{'abcdefghij'[i]}.org/en/play/lucky-bonus-spins" for i in range(10)]
     others = [f"http://garden{'abcdefghijklmnopqrst'[i]}.org/en/read/river-school-news" for i in range(20)]
     text = "casino garden org en play read lucky bonus spins river school news plain"
-    pages = spark.createDataFrame([(i, url, text) for i, url in enumerate([*marked, *others, "http://plain.org/en/x/lucky-bonus-spins", "http://plain.org/en/x/river-news"])], "page_id long, url string, html string")
-    verdicts = {r["page_id"]: r["verdict"] for r in urls.judge_urls(pages, {}).collect()}
-    assert (verdicts[30], verdicts[31]) == ("block", "allow")
+    examples = spark.createDataFrame([(url, url in blocked) for url in blocked + others], "url string, blocked boolean")
+    pages = spark.createDataFrame([(1, "http://plain.org/en/x/lucky-bonus-spins", text), (2, "http://plain.org/en/x/river-news", text)], PAGES)
+    verdicts = {r["page_id"]: r["verdict"] for r in urls.judge_urls(pages, {}, examples).collect()}
+    assert (verdicts[1], verdicts[2]) == ("block", "allow")

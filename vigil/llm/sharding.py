@@ -91,11 +91,14 @@ def shard_by_bytes(rows: DataFrame, shards: int, seed: int = 42) -> DataFrame:
 
     Shards hold nearly equal sums of ``size``. Rows with equal keys share a
     shard unless they fill more than one. Slots number a shard's rows from 0.
-    Only the sample and one row for each range reach the driver.
+    Columns of these two names are replaced, all others kept. Only the sample and one
+    row for each range reach the driver.
     """
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
+    rows = rows.select("key", "place", "size", F.struct(*kept).alias("row"))
     total = rows.agg(F.sum("size")).first()[0] or 0
     if not total:
-        return rows.select("*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
+        return rows.select("row.*", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     ranges = shards * RANGES
     splitters = sorted(boundaries(rows, total, ranges, seed))
     while True:
@@ -112,8 +115,7 @@ def shard_by_bytes(rows: DataFrame, shards: int, seed: int = 42) -> DataFrame:
     return (
         numbered.withColumn("slot", F.row_number().over(order) - 1)
         .join(F.broadcast(places), "range")
-        .withColumn("slot", F.col("slot") + F.col("before"))
-        .drop("range", "before")
+        .select("row.*", "shard", (F.col("slot") + F.col("before")).alias("slot"))
     )
 
 

@@ -1,8 +1,10 @@
 """URL filters: rules for known hosts, a word model for the rest.
 
 Host names often join words without a separator. A unigram model of the words
-in page texts splits them, and naive Bayes scores the words of host and path.
-Neither model is ever held whole: each group of URLs gets the part it needs.
+in page texts splits them, and naive Bayes scores the words of host and path. It
+learns from URLs whose verdict is known: those that the rules judge, or examples
+of the caller. Neither model is ever held whole: each group of URLs gets the part
+it needs.
 """
 
 from __future__ import annotations
@@ -22,14 +24,25 @@ from vigil.llm.tables import saved, table
 
 #: URLs that share a part of the models, on average.
 GROUP = 5_000
-#: No word of a host name is longer.
-LONGEST_WORD = 24
+#: Runs of more letters are no joined names but words of their own.
+LONGEST_NAME = 250
 
 #: Rules in the form host/path, and their verdicts.
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
-
-#: Words that mark a host as an example of what to block.
-BLOCKED_WORDS = "ads adult bet bets betting casino escort gambling jackpot lottery pharmacy pills poker porn sex slots spam viagra warez xxx".split()
+#: Made-up URLs of usual kinds of sites, from which the model learns when no rule says enough.
+BLOCKED_EXAMPLES = """
+best-online-casino.com/bonus casino-royal-slots.org/play poker-and-black-jack.net/tables sports-betting-tips.com/odds live-bets.org/football jackpot-lottery.net/win free-spins-bonus.com/slots
+adult-video-chat.org/rooms hot-adult-dating.net/profiles free-porn-videos.com/tube sex-cams-online.org/live escorts-in-the-city.net/girls xxx-movies.com/adult cheap-pills-online.org/viagra
+discount-pharmacy.net/pills buy-viagra-cheap.com/order weight-loss-pills.org/offer ads-tracker.net/click popup-ads.com/banner tracking-pixel.org/ads click-bait-ads.net/redirect spam-links.com/farm
+link-farm.org/backlinks cheap-backlinks.net/spam warez-download.com/crack free-keygens.org/serial torrent-movies.net/crack replica-watches.com/cheap payday-loans-fast.org/apply win-a-free-phone.net/prize
+""".split()
+ALLOWED_EXAMPLES = """
+city-library.com/books daily-news.org/politics weather-report.net/today cooking-at-home.com/soup garden-plants.org/roses school-of-music.net/courses history-museum.com/visit
+local-football-club.org/results travel-guide.net/paris mountain-hikes.com/trails university-physics.org/research open-source-tools.net/docs learn-programming.com/tutorial childrens-hospital.org/health
+family-doctor.net/advice book-reviews.com/novels film-festival.org/program art-gallery.net/exhibition car-repair-shop.com/service train-schedule.org/stations city-council.net/meetings
+farmers-market.com/vegetables bird-watching.org/species astronomy-club.net/stars math-forum.com/questions language-learning.org/course photography-blog.net/camera bike-routes.com/maps chess-club.org/games
+wood-working.net/projects science-teacher.com/lessons old-town-hotel.org/rooms village-church.net/events pet-health.com/dogs home-insulation.org/guide recycling-center.net/hours
+""".split()
 
 
 def host_of(url: Column) -> Column:
@@ -66,21 +79,6 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame, size: int) -> list:
-    """The ``size`` rows (word, n, ...) with the largest ``n``, ties by word.
-
-    Counting words by the magnitude of ``n`` first tells how rare a word can be
-    left out, so that only little more than the result is sorted and collected.
-    """
-    magnitude = F.floor(F.log2("n"))
-    held, least = 0, 0
-    for row in sorted(counts.groupBy(magnitude.alias("magnitude")).count().collect(), reverse=True):
-        held, least = held + row["count"], row["magnitude"]
-        if held >= size:
-            break
-    return counts.where(magnitude >= least).orderBy(F.desc("n"), "word").limit(size).collect()
-
-
 @dataclass
 class Segmenter:
     """Splits joined words where their probabilities multiply to the most (Viterbi).
@@ -91,6 +89,8 @@ class Segmenter:
     chances: dict[str, float]
     #: Log probability of a word seen once; by default that of the rarest of ``chances``.
     unknown: float | None = None
+    #: Letters of the longest known word.
+    longest: int = 24
 
     def __post_init__(self) -> None:
         if self.unknown is None:
@@ -101,9 +101,11 @@ class Segmenter:
         return self.chances.get(word, self.unknown - len(word) * math.log(10))
 
     def split(self, name: str) -> list[str]:
+        if len(name) > LONGEST_NAME:
+            return [name]
         best = [(0.0, 0)]
         for end in range(1, len(name) + 1):
-            best.append(max((best[start][0] + self.chance(name[start:end]), start) for start in range(max(0, end - LONGEST_WORD), end)))
+            best.append(max((best[start][0] + self.chance(name[start:end]), start) for start in range(max(0, end - self.longest), end)))
         words, end = [], len(name)
         while end:
             words.append(name[best[end][1] : end])
@@ -119,10 +121,10 @@ class Segmenter:
         return self.known[text]
 
 
-def possible_words(host: str, path: str) -> set[str]:
-    """Every stretch of letters in host and path that may be a word."""
-    names = set(re.findall(r"[a-z]+", f"{host} {path}".lower()))
-    return {name[start:end] for name in names for start in range(len(name)) for end in range(start + 1, min(len(name), start + LONGEST_WORD) + 1)}
+def possible_words(host: str, path: str, longest: int) -> set[str]:
+    """Every stretch of letters in host and path that may be a known word."""
+    names = {name for name in re.findall(r"[a-z]+", f"{host} {path}".lower()) if len(name) <= LONGEST_NAME}
+    return {name[start:end] for name in names for start in range(len(name)) for end in range(start + 1, min(len(name), start + longest) + 1)}
 
 
 def with_model(rows: DataFrame, columns: list[str], words_of: Callable[..., Iterable[str]], model: DataFrame, result: Callable[[dict[str, float], pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -147,23 +149,19 @@ def with_model(rows: DataFrame, columns: list[str], words_of: Callable[..., Iter
     return rows.groupBy("part").cogroup(needed.groupBy("part")).applyInArrow(join, schema)
 
 
-def split_urls(urls: DataFrame, counts: DataFrame, blocked_words: list[str]) -> DataFrame:
-    """``urls`` (part, page_id, host, path) with the different ``words`` of each and whether the host is ``marked`` by one of ``blocked_words``."""
-    seen = counts.agg(F.sum("n").alias("total"), F.min("n").alias("least")).first()
-    total, least = seen["total"] or 1, seen["least"] or 1
-    fixed = {word: math.log(1e-6) for word in blocked_words}
-    unknown = min([math.log(least / total), *fixed.values()])
+def split_urls(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """``urls`` (with part, host and path) with the different ``words`` of each."""
+    seen = counts.agg(F.sum("n").alias("total"), F.min("n").alias("least"), F.max(F.length("word")).alias("longest")).first()
+    total, unknown, longest = seen["total"] or 1, math.log((seen["least"] or 1) / (seen["total"] or 1)), min(seen["longest"] or 1, LONGEST_NAME)
 
     def split(chances: dict[str, float], group: pa.Table) -> pa.Table:
-        segmenter = Segmenter(chances | fixed, unknown)
-        urls = list(zip(group["host"].to_pylist(), group["path"].to_pylist()))
-        words = [sorted({*segmenter.words(host), *segmenter.words(path)}) for host, path in urls]
-        marked = [not fixed.keys().isdisjoint(segmenter.words(host)) for host, _ in urls]
-        return group.append_column("words", pa.array(words, pa.list_(pa.string()))).append_column("marked", pa.array(marked, pa.bool_()))
+        segmenter = Segmenter(chances, unknown, longest)
+        words = [sorted({*segmenter.words(host), *segmenter.words(path)}) for host, path in zip(group["host"].to_pylist(), group["path"].to_pylist())]
+        return group.append_column("words", pa.array(words, pa.list_(pa.string())))
 
     chances = counts.select("word", F.log(F.col("n") / F.lit(total)).alias("value"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema)
-    return with_model(urls, ["host", "path"], possible_words, chances, split, f"{schema}, words array<string>, marked boolean")
+    return with_model(urls, ["host", "path"], lambda host, path: possible_words(host, path, longest), chances, split, f"{schema}, words array<string>")
 
 
 def train(examples: DataFrame, smoothing: float = 0.1) -> tuple[float, DataFrame]:
@@ -184,23 +182,32 @@ def train(examples: DataFrame, smoothing: float = 0.1) -> tuple[float, DataFrame
     return math.log((hosts["bad"] + smoothing) / (hosts["good"] + smoothing)), words.select("word", value.alias("value"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, blocked_words: list[str] = BLOCKED_WORDS) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, examples: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of every page (page_id, url, html).
 
-    Hosts are the examples: each counts once, however many pages it has, and is
-    to be blocked if its name holds one of ``blocked_words``. The model learns
-    which other words of hosts and whole paths go with that. A page is blocked by
-    its rule if it has one, else if blocking is the likelier class. Null and odd
-    URLs have no words and are allowed.
+    A page is blocked by its rule if it has one, else if that is the likelier
+    class. The model learns from ``examples`` (url, blocked), or without them from
+    the pages that rules judge: which words of hosts and whole paths go with
+    blocking. Each word counts once for a host and verdict, however many pages
+    there are. Null and odd URLs have no words and are allowed; without any example
+    all are. Repeated rows are judged alike.
     """
     session = pages.sparkSession
     parts = max(-(-pages.count() // GROUP), 4 * int(session.conf.get("spark.sql.shuffle.partitions")))
-    urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    place = host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")
+    verdict = lambda rule: F.coalesce(*[F.when(rule == name, given) for name, given in rules.items()], F.lit(None).cast("string"))
+    urls = pages.select("page_id", *place, F.lit(True).alias("page"))
+    if examples is None:
+        urls = urls.withColumn("blocked", verdict(matching_rule(F.col("host"), F.col("path"), rules)) == "block")
+    else:
+        urls = urls.withColumn("blocked", F.lit(None).cast("boolean")).unionByName(examples.select(*place, "blocked", F.lit(False).alias("page")), allowMissingColumns=True)
     urls = urls.select(F.pmod(F.xxhash64("page_id", "host", "path"), F.lit(parts)).alias("part"), "*")
-    split = saved(split_urls(urls, saved(word_counts(pages.select("html")), "word-counts"), blocked_words), "url-words")
+    texts = pages.select("html") if examples is None else pages.select("html").unionAll(examples.select("url"))
+    split = saved(split_urls(urls, saved(word_counts(texts), "word-counts")), "url-words")
     # A host may have any number of pages, so their words are never gathered in one row.
-    examples = split.where("host <> ''").select("host", F.col("marked").alias("blocked"), F.explode_outer("words").alias("word")).distinct()
-    prior, weights = train(saved(examples, "example-words"))
+    known = split.where("host <> '' AND blocked IS NOT NULL").select("host", "blocked", F.explode_outer("words").alias("word")).distinct()
+    prior, weights = train(saved(known, "example-words"))
+    split = split.where("page")
 
     def score(weights: dict[str, float], group: pa.Table) -> pa.Table:
         scores = [prior + sum(weights.get(word, 0.0) for word in words) if host else -math.inf for host, words in zip(group["host"].to_pylist(), group["words"].to_pylist())]
@@ -209,10 +216,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, blocked_words: l
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, host string, path string, score double"
     scored = with_model(split.select("part", "page_id", "host", "path", "words"), ["words"], lambda words: words, weights, score, schema)
     judged = scored.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    by_rule = F.coalesce(*[F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()], F.lit(None).cast("string"))
-    return judged.select("page_id", "host", "path", "rule", F.coalesce(by_rule, F.when(F.col("score") > 0, "block"), F.lit("allow")).alias("verdict"), "score")
+    return judged.select("page_id", "host", "path", "rule", F.coalesce(verdict(F.col("rule")), F.when(F.col("score") > 0, "block"), F.lit("allow")).alias("verdict"), "score")
 
 
 def page_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict on the URL of every page."""
-    return judge_urls(table(spark, folder, "pages"))
+    """Verdict on the URL of every page; the rules here say nothing about other hosts, so the model learns from the examples above."""
+    examples = [(f"http://{url}", url in BLOCKED_EXAMPLES) for url in BLOCKED_EXAMPLES + ALLOWED_EXAMPLES]
+    return judge_urls(table(spark, folder, "pages"), examples=spark.createDataFrame(examples, "url string, blocked boolean"))
