@@ -5,9 +5,10 @@ import os
 import pickle
 from collections import Counter
 
+from tests.helpers import multiset
 from tests.test_progress import add_messages
-from tests.test_streams import folder, store_rows  # the fixture "folder" is used by name
-from vigil import TOPIC, __main__
+from tests.test_streams import folder, message, store_rows, ts, write_table  # the fixture "folder" is used by name
+from vigil import TOPIC, __main__, schemas
 from vigil.plans import streams
 from vigil.sinks import files
 from vigil.sinks.documents import bulk_alarm_writer
@@ -104,3 +105,23 @@ def test_the_command_line_names_a_broker(spark, sf0001, folder, monkeypatch):
     __main__.main(["alarm_job", sf0001, f"{folder}/out", "--broker", "broker:9092", "--topic", "t", "--start", "earliest"])
     assert asked == [("broker:9092", "t", "earliest")]
     assert spark.read.parquet(f"{folder}/out").count() > 0
+
+
+def test_values_and_readings_are_ingested_once_across_restarts(spark, folder):
+    root = lambda name: f"{folder}/{name}"
+    # Messages made up for the test: a reading, an empty and a missing one, text that is no JSON, and another topic's.
+    first = [(TOPIC, 0, 1, ts(1), None, message("t", 5.0)), (TOPIC, 0, 2, ts(2), None, None), (TOPIC, 0, 3, ts(3), "k", ""), ("other", 0, 4, ts(4), None, message("t", 6.0))]
+    later = [(TOPIC, 1, 1, ts(5), None, "not JSON"), (TOPIC, 1, 1, ts(5), None, "not JSON"), (TOPIC, 0, 9, ts(6), None, message("", 7.0)), (TOPIC, 0, 8, ts(0), None, message("ü", None))]
+    expected = []
+    for rows in (first, later, []):
+        if rows:
+            write_table(spark, folder, "reading_messages", rows, schemas.MESSAGES)
+        expected += [r for r in rows if r[0] == TOPIC]
+        values = streams.read_readings_stream(spark, folder, root=root("values"))
+        assert multiset(values.collect()) == multiset([(r[5],) for r in expected])
+        landed = streams.land_readings(spark, folder, root=root("landed"))
+        named = {message("t", 5.0): ("t", 1, 5.0), message("ü", None): ("ü", 1, None)}
+        assert multiset(landed.drop("broker_ts").collect()) == multiset([(*r[1:3], *named[r[5]]) for r in expected if r[5] in named])
+        rejected = files.read_quarantine(spark, root("landed")).select("msg_partition", "msg_offset", "message", "reason")
+        reason = lambda value: "missing_tag" if value == message("", 7.0) else "malformed"
+        assert multiset(rejected.collect()) == multiset([(*r[1:3], r[5], reason(r[5])) for r in expected if r[5] not in named])
