@@ -10,7 +10,7 @@ from vigil.llm.tables import saved
 
 def _mark(links: DataFrame) -> tuple:
     """Changes whenever a set of links does."""
-    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.pmod(F.xxhash64("b", "a"), F.lit(1 << 30)))).first())
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
