@@ -153,7 +153,7 @@ def test_brute_force_on_unusual_rules(spark):
              "!(x>1&&x<5||x==20)", "x<=4&&x>=4", "true&&x!=25"]
     values = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.0, -4.0, 4.0, 5.0, 25.0, 20.0, 1e308]
     readings = [(f"t{i}", j, v) for i in range(len(rules)) for j, v in enumerate(values)]
-    modes = ({}, {"max_native_shapes": 0}, {"max_native_shapes": 0, "interval_rules": False})
+    modes = ({}, {"max_frequent_shapes": 0}, {"max_frequent_shapes": 0, "interval_rules": False})
     for native in modes:
         rule_set = ev.compile_rule_set(
             spark.createDataFrame([(f"t{i}", r) for i, r in enumerate(rules)], "tagName string, rule string"), **native
@@ -163,3 +163,38 @@ def test_brute_force_on_unusual_rules(spark):
             rule = rules[int(r.tagName[1:])]
             expected = brute_force_verdict(rule, values[r.dataTime])
             assert (r.isAlarm if r.reason is None else None) == expected, (rule, values[r.dataTime], native)
+
+
+def test_hundreds_of_differently_built_arithmetic_rules(spark):
+    """Made-up rules, no two of the same structure, more than one projection holds."""
+    terms = ["x*2", "x/4+1", "abs(x-3)", "sqrt(x)", "x%3", "least(x,5)", "-x", "pow(x,2)", "log(x)", "x-0.5*x"]
+    rules = [f"{a}{op}{b}{more}" for a in terms for b in terms for op, more in ((">", ""), ("<=", "&&x<20"), ("!=", "||!(x>=4)"))]
+    assert len({compile_rule(rule).shape for rule in rules}) == 300
+    values = [None, math.nan, math.inf, -4.0, 0.0, 2.0, 4.0, 25.0]
+    rule_set = ev.compile_rule_set(
+        spark.createDataFrame([(f"t{i}", r) for i, r in enumerate(rules)], "tagName string, rule string")
+    )
+    assert len(rule_set.shapes) > 2
+    readings = [(f"t{i}", j, v) for i in range(len(rules)) for j, v in enumerate(values)]
+    out = ev.evaluate(spark.createDataFrame(readings, "tagName string, dataTime bigint, value double"), rule_set).collect()
+    assert len(out) == len(readings)
+    for r in out:
+        rule = rules[int(r.tagName[1:])]
+        expected = brute_force_verdict(rule, values[r.dataTime])
+        assert (r.isAlarm if r.reason is None else None) == expected, (rule, values[r.dataTime])
+
+
+def test_very_long_arithmetic_rules(spark):
+    """Rules too long for one expression: a sum of 1,000 terms, and 200 alternatives."""
+    rules = [("sum", "x" + "+1" * 1000 + ">1005"), ("any", "||".join(f"x*2=={2 * i}" for i in range(200))), ("short", "x*2>9")]
+    readings = [(tag, i, v) for tag, _ in rules for i, v in enumerate([None, 5.0, 5.5, 6.0, 199.0, 200.0])]
+    out = ev.evaluate(
+        spark.createDataFrame(readings, "tagName string, dataTime bigint, value double"),
+        ev.compile_rule_set(spark.createDataFrame(rules, "tagName string, rule string")),
+    ).collect()
+    got = {tag: [r.isAlarm for r in sorted(out, key=lambda r: r.dataTime) if r.tagName == tag] for tag, _ in rules}
+    assert got == {
+        "sum": [None, False, True, True, True, True],
+        "any": [None, True, False, True, True, False],
+        "short": [None, True, True, True, True, True],
+    }

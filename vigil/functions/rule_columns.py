@@ -1,14 +1,14 @@
 """Spark columns that classify, compile and evaluate alarm rules.
 
-Rules are data, so a reading's verdict cannot be one fixed expression. Three
-evaluators cover every usable rule, and all stay inside the JVM:
+Rules are data, so a reading's verdict cannot be one fixed expression. Rules
+that differ only in their numbers share one *shape*. Two kinds of native
+expressions cover every usable rule:
 
-* a *shape* expression, built once per frequent rule shape, that reads the
-  rule's numbers from its ``params`` array (whole-stage code generation);
-* for other rules that only compare ``x`` with literals, a membership test in
-  the rule's precomputed set of firing intervals (``exists``);
-* a generic postfix stack evaluator written with Spark's ``aggregate``
-  higher-order function, for every remaining usable rule.
+* the expression of a shape, which reads the rule's numbers from its
+  ``params`` array;
+* for rules that only compare ``x`` with literals, also a membership test in
+  the rule's precomputed set of firing intervals (``exists``), so that rare
+  shapes of this kind need no expression of their own.
 
 Only the rule table passes through Python (one Arrow batch at a time, to parse
 rule text); readings never do.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from vigil.functions import rule_language
-from vigil.functions.rule_language import OPCODES, compile_rule_text
+from vigil.functions.rule_language import compile_rule_text
 
 # The rule compiler runs in Python workers. Ship its two modules with the UDF,
 # so executors need not have this package installed.
@@ -39,8 +40,6 @@ COMPILED_TYPE = T.StructType(
         T.StructField("status", T.StringType()),
         T.StructField("shape", T.StringType()),
         T.StructField("params", T.ArrayType(T.DoubleType())),
-        T.StructField("ops", T.ArrayType(T.IntegerType())),
-        T.StructField("args", T.ArrayType(T.DoubleType())),
         T.StructField("cmp_only", T.BooleanType()),
         T.StructField("ivl_lo", T.ArrayType(T.DoubleType())),
         T.StructField("ivl_hi", T.ArrayType(T.DoubleType())),
@@ -49,13 +48,12 @@ COMPILED_TYPE = T.StructType(
     ]
 )
 
-PROGRAM_TYPE = "array<struct<op:int,arg:double>>"
 INTERVALS_TYPE = "array<struct<lo:double,hi:double,flags:int>>"
 
 
 @pandas_udf(COMPILED_TYPE)
 def compile_rules_udf(rules: pd.Series) -> pd.DataFrame:
-    """Parse a batch of rule texts into status, shape, params and program."""
+    """Parse a batch of rule texts into status, shape, params and intervals."""
     rows, seen = [], {}
     for text in rules:
         if text is None or (isinstance(text, float) and math.isnan(text)):
@@ -68,8 +66,6 @@ def compile_rules_udf(rules: pd.Series) -> pd.DataFrame:
                 c.status,
                 c.shape,
                 None if c.params is None else list(c.params),
-                None if c.ops is None else list(c.ops),
-                None if c.args is None else list(c.args),
                 c.cmp_only,
                 None if c.intervals is None else [i[0] for i in c.intervals],
                 None if c.intervals is None else [i[1] for i in c.intervals],
@@ -102,9 +98,12 @@ _BINARY = {
     "!=": lambda a, b: a != b,
     "&&": lambda a, b: a & b,
     "||": lambda a, b: a | b,
+    "pow": F.pow,
 }
 
-_UNARY_FUNCTIONS = {
+_UNARY = {
+    "neg": lambda a: -a,
+    "!": lambda a: ~a,
     "abs": F.abs,
     "sqrt": F.sqrt,
     "log": F.ln,
@@ -115,95 +114,64 @@ _UNARY_FUNCTIONS = {
 }
 
 
-def shape_expression(shape: str, params: Column, x: Column) -> Column:
-    """Build the native expression of one rule shape.
+def shape_steps(
+    shape: str, params: Column, x: Column, max_tokens: int, prefix: str
+) -> tuple[list[dict[str, Column]], Column]:
+    """Build the native expression of one rule shape, in steps if it is long.
 
     ``#`` tokens read ``params[0]``, ``params[1]``, ... in order, so every rule
     of the shape shares this expression and differs only in its numbers.
+
+    No expression grows beyond about ``max_tokens`` tokens. Where one would,
+    its operands become columns of their own, with names that start with
+    ``prefix``. Returns these columns, grouped into steps that each need only
+    the steps before, and the expression that is left to evaluate after them.
     """
-    stack: list[Column] = []
+    steps: list[dict[str, Column]] = []
+    stack: list[tuple[Column, int, int]] = []  # expression, its tokens, the steps it needs
+
+    def stored(part: Column, tokens: int, needs: int) -> tuple[Column, int, int]:
+        if tokens == 1:
+            return part, tokens, needs
+        if needs == len(steps):
+            steps.append({})
+        name = f"{prefix}{needs}_{len(steps[needs])}"
+        steps[needs][name] = part
+        # Spark merges a projection into the next one unless that reads a column twice.
+        return F.when(F.col(name).isNotNull(), F.col(name)), 1, needs + 1
+
+    def combine(count: int, build: Callable[..., Column]) -> None:
+        operands = stack[-count:]
+        del stack[-count:]
+        if sum(tokens for _, tokens, _ in operands) >= max_tokens:
+            operands = [stored(*operand) for operand in operands]
+        stack.append(
+            (
+                build(*(part for part, _, _ in operands)),
+                1 + sum(tokens for _, tokens, _ in operands),
+                max(needs for _, _, needs in operands),
+            )
+        )
+
     next_param = 0
     for token in shape.split(" "):
         if token == "#":
-            stack.append(params[next_param])
+            stack.append((params[next_param], 1, 0))
             next_param += 1
         elif token == "x":
-            stack.append(x)
+            stack.append((x, 1, 0))
         elif token in ("true", "false"):
-            stack.append(F.lit(token == "true"))
-        elif token == "neg":
-            stack.append(-stack.pop())
-        elif token == "!":
-            stack.append(~stack.pop())
+            stack.append((F.lit(token == "true"), 1, 0))
+        elif token in _UNARY:
+            combine(1, _UNARY[token])
         elif token in _BINARY:
-            b, a = stack.pop(), stack.pop()
-            stack.append(_BINARY[token](a, b))
-        elif token in _UNARY_FUNCTIONS:
-            stack.append(_UNARY_FUNCTIONS[token](stack.pop()))
-        elif token == "pow":
-            b, a = stack.pop(), stack.pop()
-            stack.append(F.pow(a, b))
+            combine(2, _BINARY[token])
         else:
             name, arity = token.split("/")
-            args = stack[-int(arity):]
-            del stack[-int(arity):]
-            stack.append(F.least(*args) if name == "least" else F.greatest(*args))
+            combine(int(arity), F.least if name == "least" else F.greatest)
     if len(stack) != 1:
         raise ValueError(f"malformed shape {shape!r}")
-    return stack[0]
-
-
-def program_expression(program: Column, x: Column) -> Column:
-    """Evaluate a postfix program with a stack held in an ``array<double>``.
-
-    Booleans live on the stack as 1.0 and 0.0 and null stays null, so SQL's
-    three-valued logic and Spark's NaN ordering apply exactly as in
-    :func:`shape_expression`.
-    """
-
-    def truth(c: Column) -> Column:
-        return c != F.lit(0.0)
-
-    def as_num(c: Column) -> Column:
-        return c.cast("double")
-
-    def step(stack: Column, ins: Column) -> Column:
-        op, arg = ins["op"], ins["arg"]
-        n = F.size(stack)
-        top = F.try_element_at(stack, F.lit(-1))
-        second = F.try_element_at(stack, F.lit(-2))
-
-        def push(keep: Column, value: Column) -> Column:
-            return F.concat(F.slice(stack, F.lit(1), keep), F.array(value.cast("double")))
-
-        def unary(value: Column) -> Column:
-            return push(n - 1, value)
-
-        def binary(value: Column) -> Column:
-            return push(n - 2, value)
-
-        expr = F.when(op == OPCODES["#"], push(n, arg)).when(op == OPCODES["x"], push(n, x))
-        expr = expr.when(op == OPCODES["true"], push(n, F.lit(1.0)))
-        expr = expr.when(op == OPCODES["false"], push(n, F.lit(0.0)))
-        expr = expr.when(op == OPCODES["neg"], unary(-top))
-        expr = expr.when(op == OPCODES["!"], unary(as_num(~truth(top))))
-        for sym in ("+", "-", "*", "/", "%"):
-            expr = expr.when(op == OPCODES[sym], binary(_BINARY[sym](second, top)))
-        for sym in ("<", "<=", ">", ">=", "==", "!="):
-            expr = expr.when(op == OPCODES[sym], binary(as_num(_BINARY[sym](second, top))))
-        expr = expr.when(op == OPCODES["&&"], binary(as_num(truth(second) & truth(top))))
-        expr = expr.when(op == OPCODES["||"], binary(as_num(truth(second) | truth(top))))
-        for name, fn in _UNARY_FUNCTIONS.items():
-            expr = expr.when(op == OPCODES[name], unary(fn(top)))
-        expr = expr.when(op == OPCODES["pow"], binary(F.pow(second, top)))
-        k = arg.cast("int")
-        window = F.slice(stack, -k, k)
-        expr = expr.when(op == OPCODES["least"], push(n - k, F.array_min(window)))
-        expr = expr.when(op == OPCODES["greatest"], push(n - k, F.array_max(window)))
-        return expr
-
-    empty = F.array().cast("array<double>")
-    return F.aggregate(program, empty, step, lambda stack: truth(F.element_at(stack, 1)))
+    return steps, stack[0][0]
 
 
 def intervals_column(lo: Column, hi: Column, flags: Column) -> Column:
@@ -223,8 +191,3 @@ def intervals_expression(intervals: Column, nan_fires: Column, x: Column) -> Col
         return above & below
 
     return F.when(F.isnan(x), nan_fires).otherwise(F.exists(intervals, inside))
-
-
-def program_column(ops: Column, args: Column) -> Column:
-    """Zip opcode and operand arrays into the program type."""
-    return F.arrays_zip(ops, args).cast(PROGRAM_TYPE)

@@ -2,10 +2,10 @@
 
 The rule table is compiled once (parsed on the rule side only), measured, and
 joined to the readings by exact tag name. Each reading then gets a verdict
-from a native expression: one ``CASE`` arm per frequent rule shape, reading
-that rule's numbers from its ``params`` array, and a generic stack evaluator
-for every other usable rule. Readings are never shuffled for evaluation when
-the rule table is broadcast.
+from a native expression: one ``CASE`` arm per rule shape, reading that rule's
+numbers from its ``params`` array, or, for rare shapes that only compare ``x``
+with literals, a test whether ``x`` lies in the rule's firing intervals.
+Readings are never shuffled for evaluation when the rule table is broadcast.
 
 Reasons a reading gets no verdict, in order: ``missing_tag`` (null or empty
 tag), ``no_rule`` (no ``rule:`` key for the tag), the rule's status when it
@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.codecs import MISSING_TAG
@@ -26,9 +26,7 @@ from vigil.functions.rule_columns import (
     compile_rules_udf,
     intervals_column,
     intervals_expression,
-    program_column,
-    program_expression,
-    shape_expression,
+    shape_steps,
 )
 from vigil.functions.rule_language import OK
 from vigil.operators.joins import SideSize, maybe_broadcast, measure, text_width
@@ -36,14 +34,14 @@ from vigil.operators.joins import SideSize, maybe_broadcast, measure, text_width
 NO_RULE = "no_rule"
 NULL_VERDICT = "null_verdict"
 
-# At most this many shapes get their own native arm, each of at most
-# MAX_ARM_TOKENS postfix tokens and all within NATIVE_TOKEN_BUDGET tokens: the
+# The arms of one projection hold at most TOKEN_BUDGET postfix tokens: the
 # generated code must stay small enough for the JVM to compile it to machine
-# code, or every row slows down. All other usable rules go through the
-# generic evaluator.
-MAX_NATIVE_SHAPES = 32
+# code, or every row slows down. The most frequent shapes (at most
+# MAX_FREQUENT_SHAPES, of at most MAX_ARM_TOKENS tokens each) come first. All
+# other shapes with arithmetic follow in as many projections as they need.
+MAX_FREQUENT_SHAPES = 32
 MAX_ARM_TOKENS = 48
-NATIVE_TOKEN_BUDGET = 384
+TOKEN_BUDGET = 384
 
 _R = "_r_"  # prefix of rule-side columns while joined to readings
 
@@ -53,11 +51,12 @@ class RuleSet:
     """A compiled rule table ready to be joined to readings.
 
     ``table`` has one row per rule with the join key ``_r_tag``; ``shapes``
-    lists the shapes evaluated by native arms, by arm number.
+    lists the shapes that have an arm, grouped by projection. Arms are numbered
+    from 1 through all groups.
     """
 
     table: DataFrame
-    shapes: list[tuple[str, bool]]
+    shapes: list[list[str]]
     size: SideSize
     extra: tuple[str, ...] = ()
 
@@ -66,78 +65,71 @@ class RuleSet:
 
 
 def compile_rules(rules: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Add the compiled form ``c`` (status, shape, params, intervals, program) to each rule."""
+    """Add the compiled form ``c`` (status, shape, params, intervals) to each rule."""
     return rules.select("tagName", "rule", *extra, compile_rules_udf(F.col("rule")).alias("c"))
 
 
 def compile_rule_set(
     rules: DataFrame,
-    max_native_shapes: int = MAX_NATIVE_SHAPES,
-    token_budget: int = NATIVE_TOKEN_BUDGET,
+    max_frequent_shapes: int = MAX_FREQUENT_SHAPES,
+    token_budget: int = TOKEN_BUDGET,
     extra: tuple[str, ...] = (),
     max_arm_tokens: int = MAX_ARM_TOKENS,
     interval_rules: bool = True,
 ) -> RuleSet:
     """Compile ``(tagName, rule)`` rows into a :class:`RuleSet`."""
     compiled = compile_rules(rules, extra)
-    return rule_set_of(compiled, max_native_shapes, token_budget, extra, max_arm_tokens, interval_rules)
+    return rule_set_of(compiled, max_frequent_shapes, token_budget, extra, max_arm_tokens, interval_rules)
 
 
 def rule_set_of(
     compiled: DataFrame,
-    max_native_shapes: int = MAX_NATIVE_SHAPES,
-    token_budget: int = NATIVE_TOKEN_BUDGET,
+    max_frequent_shapes: int = MAX_FREQUENT_SHAPES,
+    token_budget: int = TOKEN_BUDGET,
     extra: tuple[str, ...] = (),
     max_arm_tokens: int = MAX_ARM_TOKENS,
     interval_rules: bool = True,
 ) -> RuleSet:
     """Build a :class:`RuleSet` from rules already compiled by :func:`compile_rules`.
 
-    One small job over the rule table measures it and ranks the usable shapes
-    by rule count; only the top shape strings reach the driver.
+    One small job over the rule table measures it and counts the rules of each
+    usable shape. Only shape strings reach the driver: the most frequent ones,
+    and all with arithmetic, whose number is that of differently built rules,
+    not of tags.
     """
-    # One small job: a rollup gives the row count and bytes of the whole table
-    # (grouping id 3, sorted first) and the rule count of each usable shape.
+    # A rollup gives the row count and bytes of the whole table (grouping id 1)
+    # and the rule count of each usable shape.
     def elements(c: str) -> Column:
         return F.coalesce(F.size(c), F.lit(0))
 
-    width = (
-        text_width("tagName", "rule")
-        + F.lit(8) * elements("c.params")
-        + F.lit(12) * elements("c.ops")
-        + F.lit(20) * elements("c.ivl_lo")
-    )
+    width = text_width("tagName", "rule") + F.lit(8) * elements("c.params") + F.lit(20) * elements("c.ivl_lo")
+    has_intervals = F.col("c.ivl_lo").isNotNull() & F.lit(interval_rules)
+    by_frequency = Window.partitionBy("total", "needs_arm", "short").orderBy(F.desc("n"), "shape")
     stats = (
         compiled.select(
             F.when(F.col("c.status") == OK, F.col("c.shape")).alias("shape"),
-            F.col("c.cmp_only").alias("cmp_only"),
+            has_intervals.alias("has_intervals"),
             width.alias("w"),
         )
-        .rollup("shape", "cmp_only")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("b"), F.grouping_id().alias("g"))
-        .where(
-            ((F.col("g") == 0) & F.col("shape").isNotNull() & (F.size(F.split("shape", " ")) <= max_arm_tokens))
-            | (F.col("g") == 3)
+        .rollup("shape")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("w").alias("b"),
+            (F.grouping_id() == 1).alias("total"),
+            (~F.bool_and("has_intervals")).alias("needs_arm"),
         )
-        .orderBy(F.desc("g"), F.desc("n"), "shape")
-        .limit(max_native_shapes + 1)
+        .where(F.col("total") | F.col("shape").isNotNull())
+        .withColumn("short", F.size(F.split("shape", " ")) <= max_arm_tokens)
+        .withColumn("place", F.row_number().over(by_frequency))
+        .where(F.col("total") | F.col("needs_arm") | (F.col("short") & (F.col("place") <= max_frequent_shapes)))
+        .orderBy(F.desc("total"), F.desc("n"), "shape")
         .collect()
     )
-    if stats and stats[0]["g"] == 3:
-        size, top = SideSize(int(stats[0]["n"]), int(stats[0]["b"] or 0)), stats[1:]
-    else:  # an empty rule table
-        size, top = SideSize(0, 0), []
-    shapes, used = [], 0
-    for row in top:
-        tokens = row["shape"].count(" ") + 1
-        if used + tokens <= token_budget:
-            shapes.append((row["shape"], bool(row["cmp_only"])))
-            used += tokens
-    arm = F.lit(None).cast("int")
-    for i, (shape, _) in reversed(list(enumerate(shapes))):
-        arm = F.when(F.col("c.shape") == shape, F.lit(i)).otherwise(arm)
-    generic = (F.col("c.status") == OK) & arm.isNull()
-    by_intervals = generic & F.col("c.ivl_lo").isNotNull() & F.lit(interval_rules)
+    size = SideSize(int(stats[0]["n"]), int(stats[0]["b"] or 0)) if stats else SideSize(0, 0)
+    shapes = _arm_groups(stats[1:], max_frequent_shapes, token_budget)
+    arm = F.array_position(F.array(*[F.lit(s) for group in shapes for s in group]).cast("array<string>"), F.col("c.shape"))
+    arm = F.when((F.col("c.status") == OK) & (arm > 0), arm)
+    by_intervals = (F.col("c.status") == OK) & arm.isNull()
     table = compiled.select(
         F.col("tagName").alias(f"{_R}tag"),
         F.lit(True).alias(f"{_R}found"),
@@ -150,40 +142,62 @@ def rule_set_of(
             f"{_R}intervals"
         ),
         F.col("c.nan_fires").alias(f"{_R}nan_fires"),
-        F.when(generic & ~by_intervals, program_column(F.col("c.ops"), F.col("c.args"))).alias(f"{_R}program"),
         F.col("c.cmp_only").alias(f"{_R}cmp_only"),
     )
     return RuleSet(table, shapes, size, extra)
 
 
-def tag_matches(readings_tag: Column, rule_tag: Column) -> Column:
-    """Exact, case-sensitive tag equality; an empty tag matches nothing."""
-    return (readings_tag == rule_tag) & (readings_tag != F.lit(""))
-
-
-def native_expression(rule_set: RuleSet, x: Column, value: Column) -> Column:
-    """The verdict from the native shape arms; null for rules outside them.
+def _arm_groups(stats: list[Row], max_frequent_shapes: int, token_budget: int) -> list[list[str]]:
+    """Deal shapes, the most frequent ones first, to projections of at most ``token_budget`` tokens.
 
-    ``x`` is the value already bound for the row's rule (see :func:`bind_x`),
-    so every arm reads one column instead of repeating the binding.
+    Only the first projection takes shapes that have intervals as well. A shape
+    longer than the budget gets a projection of its own.
     """
-    params = F.col(f"{_R}params")
-    expr = F.when(value.isNull() & ~F.col(f"{_R}cmp_only"), F.lit(None).cast("boolean"))
-    for i, (shape, _) in enumerate(rule_set.shapes):
-        expr = expr.when(F.col(f"{_R}arm") == i, shape_expression(shape, params, x))
-    return expr
+    first: list[str] = []
+    later: list[list[str]] = []
+    used, used_later = 0, token_budget
+    for row in stats:
+        tokens = row["shape"].count(" ") + 1
+        if row["short"] and len(first) < max_frequent_shapes and used + tokens <= token_budget:
+            first.append(row["shape"])
+            used += tokens
+        elif row["needs_arm"]:
+            if used_later + tokens > token_budget:
+                later.append([])
+                used_later = 0
+            later[-1].append(row["shape"])
+            used_later += tokens
+    return [first, *later] if first else later
 
 
-def generic_expression(x: Column, value: Column) -> Column:
-    """The verdict for usable rules without a native arm.
+def tag_matches(readings_tag: Column, rule_tag: Column) -> Column:
+    """Exact, case-sensitive tag equality; an empty tag matches nothing."""
+    return (readings_tag == rule_tag) & (readings_tag != F.lit(""))
+
 
-    Rules that only compare ``x`` with literals test membership in their
-    firing intervals; all others run the generic stack evaluator.
-    """
-    needed = (F.col(f"{_R}status") == OK) & F.col(f"{_R}arm").isNull() & ~(value.isNull() & ~F.col(f"{_R}cmp_only"))
+def _with_verdicts(joined: DataFrame, rule_set: RuleSet, value: Column) -> DataFrame:
+    """Add ``_verdict`` to readings that are joined to their rules; null where there is none."""
+    arm, params, verdict = F.col(f"{_R}arm"), F.col(f"{_R}params"), F.col("_verdict")
+    needs_value = ~F.col(f"{_R}cmp_only")
+    usable = (F.col(f"{_R}status") == OK) & ~(value.isNull() & needs_value)
+    found = joined.withColumn("_x", bind_x(value, F.col(f"{_R}cmp_only"))).withColumn("_verdict", F.lit(None).cast("boolean"))
+    number = 0
+    for group in rule_set.shapes:
+        arms = F.when(~usable, F.lit(None).cast("boolean"))
+        for shape in group:
+            number += 1
+            steps, last = shape_steps(shape, params, F.col("_x"), TOKEN_BUDGET, f"_step{number}_")
+            for step in steps:
+                found = found.select("*", *[F.when(usable & (arm == number), c).alias(name) for name, c in step.items()])
+            arms = arms.when(arm == number, last)
+        found = found.withColumn("_verdict", F.when(verdict.isNotNull(), verdict).otherwise(arms))
+    # The test of intervals cannot be compiled into whole-stage code. Reading
+    # ``_verdict`` twice keeps each projection from being merged into the one
+    # before, so the scan, the join and the arms stay compiled.
     intervals = F.col(f"{_R}intervals")
-    return F.when(needed & intervals.isNotNull(), intervals_expression(intervals, F.col(f"{_R}nan_fires"), x)).when(
-        needed, program_expression(F.col(f"{_R}program"), x)
+    inside = intervals_expression(intervals, F.col(f"{_R}nan_fires"), F.col("_x"))
+    return found.withColumn(
+        "_verdict", F.when(verdict.isNotNull(), verdict).when(usable & intervals.isNotNull(), inside)
     )
 
 
@@ -210,15 +224,7 @@ def evaluate(
         on = on & condition(readings, side)
     joined = readings.join(side, on, "left")
     status = F.col(f"{_R}status")
-    bound = joined.withColumn("_x", bind_x(F.col(value), F.col(f"{_R}cmp_only")))
-    native = bound.withColumn("_native", F.when(status == OK, native_expression(rule_set, F.col("_x"), F.col(value))))
-    # The generic evaluator cannot be compiled into whole-stage code. Reading
-    # ``_native`` twice keeps this projection from being merged into the one
-    # above, so the scan, the join and the native arms stay compiled.
-    with_verdict = native.withColumn(
-        "_verdict",
-        F.when(F.col("_native").isNotNull(), F.col("_native")).otherwise(generic_expression(F.col("_x"), F.col(value))),
-    )
+    with_verdict = _with_verdicts(joined, rule_set, F.col(value))
     arms = [] if prior_reason is None else [(F.col(prior_reason).isNotNull(), F.col(prior_reason))]
     arms += [
         (F.col(tag).isNull() | (F.col(tag) == ""), F.lit(MISSING_TAG)),
