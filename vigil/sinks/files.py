@@ -14,7 +14,8 @@ repeated after a restart. Readers see all batches as one partitioned table.
     many small files can be merged (see ``merge_alarm_store``);
   - ``alarm_data``: one folder per tag (``tagName=<tag>``), each tag's
     snapshots a collection of their own, with one file per batch, so use it
-    where the number of tags is moderate;
+    where the number of tags is moderate. ``alarm_data_writes`` tells which
+    write of each batch counts;
 
 * quarantine: rejected messages and readings with their reason;
 * commits: the positions that a consumer group reached.
@@ -37,6 +38,7 @@ from vigil.workspace import is_complete
 
 RESULTS = "results"
 ALARM_DATA = "alarm_data"
+ALARM_DATA_WRITES = "alarm_data_writes"
 ALARM_STORE = "alarm_store"
 MERGED = "alarm_store_merged"
 MERGES = "alarm_store_merges"
@@ -135,21 +137,25 @@ def write_alarm_snapshots(
     tag's bucket across tasks and merge small ones; rows are sorted by tag.
     Per tag: a hash repartition on the tag over the session's shuffle
     partitions writes the tag folders in parallel, one file per tag, except
-    that a tag with more than ``rows_per_task`` alarms is split over tasks. A
-    tag has one folder, which holds one for each batch; a replay replaces those
-    of its own batch, which are the same ones as it uses the same rules.
+    that a tag with more than ``rows_per_task`` alarms is split over tasks.
+    Tasks put their files into the tags' folders themselves, and an entry for
+    the batch then names this write as the one that counts. So readers skip what
+    an earlier attempt at the batch left there.
     """
     out = alarms.select("tagName", "rule", "dataTime", "value")
     if layout == PER_TAG:
         n = int(alarms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = spread_hot_tags(out, n, rows_per_task)
+        write_id = F.lit(uuid.uuid4().hex).alias("write_id")
         (
-            out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("tagName", "batch_id")
+            spread_hot_tags(out, n, rows_per_task)
+            .select("*", write_id)
+            .write.mode("append")
+            .option("mapreduce.fileoutputcommitter.algorithm.version", "2")  # files are moved by tasks, not by the driver
+            .partitionBy("tagName")
             .parquet(os.path.join(root, ALARM_DATA))
         )
+        entry = alarms.sparkSession.range(1, numPartitions=1).select(write_id)
+        entry.write.mode("overwrite").parquet(batch_path(root, ALARM_DATA_WRITES, batch_id))
         return
     out = out.withColumn("tag_bucket", tag_bucket(F.col("tagName"), buckets))
     out = out.hint("rebalance", "tag_bucket").sortWithinPartitions("tag_bucket", "tagName")
@@ -212,8 +218,8 @@ PER_TAG_SCHEMA = T.StructType(
         T.StructField("rule", T.StringType()),
         T.StructField("dataTime", T.LongType()),
         T.StructField("value", T.DoubleType()),
+        T.StructField("write_id", T.StringType()),
         T.StructField("tagName", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 
@@ -279,13 +285,20 @@ def merge_alarm_store(spark: SparkSession, root: str, buckets: int = DEFAULT_BUC
     entry.coalesce(1).write.mode("append").parquet(os.path.join(root, MERGES))
 
 
+def _alarms_per_tag(spark: SparkSession, root: str) -> DataFrame:
+    """The alarms of the writes that count, one for each batch."""
+    writes = read_batches(spark, "write_id string", root, ALARM_DATA_WRITES)
+    stored = _read(spark, PER_TAG_SCHEMA, "parquet", os.path.join(root, ALARM_DATA))
+    return stored.join(writes, "write_id", "left_semi")
+
+
 def read_alarm_store(spark: SparkSession, root: str, layout: str = BUCKETED) -> DataFrame:
     """All alarm snapshots. In the per-tag layout the tag comes from the folder name.
 
     Explicit schemas keep tags such as ``0007`` as text.
     """
     if layout == PER_TAG:
-        df = _read(spark, PER_TAG_SCHEMA, "parquet", os.path.join(root, ALARM_DATA))
+        df = _alarms_per_tag(spark, root)
     else:
         df = _bucketed_alarms(spark, root)
     return df.select("tagName", "rule", "dataTime", "value")
@@ -296,7 +309,7 @@ def read_alarms_of_tag(
 ) -> DataFrame:
     """The alarm snapshots stored for exactly ``tag``; only its folder or bucket is read."""
     if layout == PER_TAG:
-        df = _read(spark, PER_TAG_SCHEMA, "parquet", os.path.join(root, ALARM_DATA))
+        df = _alarms_per_tag(spark, root)
         return df.where(F.col("tagName") == tag).select("tagName", "rule", "dataTime", "value")
     df = _bucketed_alarms(spark, root)
     # The bucket of a literal tag folds to a constant, so only its folders are listed.
