@@ -25,7 +25,7 @@ from vigil.plans.batch import commit_log
 from vigil.sinks import files
 from vigil.sources import tables as src
 from vigil.sources.topic import file_stream
-from vigil.streaming.board import start_board
+from vigil.streaming.board import read_board, start_board
 from vigil.streaming.rejects import retry_rejects
 from vigil.streaming.service import (
     AlarmService,
@@ -213,10 +213,8 @@ def current_tag_state(spark: SparkSession, tables_dir: str, topic: str = TOPIC,
     With the ``root`` of an earlier run, that run's board is carried on.
     """
     root = root or new_run_dir(spark, "current_tag_state")
-    store = src.table_path(tables_dir, "rule_store")
-    messages = _messages_stream(spark, tables_dir, topic)
-    run_until_caught_up(start_board(messages, lambda: src.read_rule_store(spark, store), root, checkpoint_dir(root)))
-    return files.read_board(spark, root)
+    run_until_caught_up(start_board(_messages_stream(spark, tables_dir, topic), root, checkpoint_dir(root)))
+    return read_board(spark, root, load_rules(src.read_rule_store(spark, src.table_path(tables_dir, "rule_store"))))
 
 
 START_POSITIONS = "start_positions"

@@ -45,7 +45,6 @@ MERGES = "alarm_store_merges"
 QUARANTINE = "quarantine"
 SETTLED = "settled"
 COMMITS = "commits"
-BOARD = "board"
 
 PER_TAG = "per_tag"
 BUCKETED = "bucketed"
@@ -178,10 +177,6 @@ def write_commits(positions: DataFrame, group_id: str, root: str, batch_id: int)
     commits.coalesce(1).write.mode("overwrite").parquet(batch_path(root, COMMITS, batch_id))
 
 
-def write_board(board: DataFrame, root: str, batch_id: int) -> None:
-    board.select(*BOARD_SCHEMA.fieldNames()[:-1]).write.mode("overwrite").parquet(batch_path(root, BOARD, batch_id))
-
-
 def _read(spark: SparkSession, schema: T.StructType, fmt: str, path: str) -> DataFrame:
     """Read a sink folder; a folder no batch has written yet reads as empty."""
     try:
@@ -330,22 +325,3 @@ def read_quarantine(spark: SparkSession, root: str, batches: list[int] | None =
 def read_commits(spark: SparkSession, root: str) -> DataFrame:
     """The positions that runs at ``root`` added to the commit log."""
     return _read(spark, schemas.OFFSET_COMMITS, "parquet", os.path.join(root, COMMITS)).select(*schemas.OFFSET_COMMITS.fieldNames())
-
-
-BOARD_SCHEMA = T.StructType(
-    [
-        T.StructField("tagName", T.StringType()),
-        T.StructField("dataTime", T.LongType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("broker_ts", T.TimestampType()),
-        T.StructField("isAlarm", T.BooleanType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
-def read_board(spark: SparkSession, root: str) -> DataFrame:
-    """The board of all tags as the last batch left it."""
-    boards = _read(spark, BOARD_SCHEMA, "parquet", os.path.join(root, BOARD))
-    return boards.where(F.col("batch_id") == boards.agg(F.max("batch_id")).first()[0]).drop("batch_id")
