@@ -22,7 +22,7 @@ def stored(spark, root):
 
 def merged_files(spark, root):
     """Tags of each file of the latest merge, by bucket."""
-    folder = os.path.join(root, files.MERGED, files._last_merge(spark, root)[1])
+    folder = os.path.join(root, files.MERGED, files._last_merge(spark, root)["folder"])
     found = {}
     for name in spark.read.parquet(folder).inputFiles():
         found.setdefault(name.split("tag_bucket=")[1].split("/")[0], []).append([r["tagName"] for r in spark.read.parquet(name).collect()])
@@ -41,7 +41,21 @@ def test_one_sorted_file_for_each_bucket_with_all_snapshots(spark, tmp_path):
     found = merged_files(spark, root)
     assert all(len(tags) == 1 and tags[0] == sorted(tags[0]) for tags in found.values())
     assert Counter(tag for tags in found.values() for tag in tags[0]) == {"b": 8, "B": 4, "b ": 4, "a": 4}
-    assert files.read_alarms_of_tag(spark, root, "b", buckets=2).count() == 8
+    assert files.read_alarms_of_tag(spark, root, "b").count() == 8
+
+
+def test_the_number_of_buckets_can_change(spark, tmp_path):
+    root = str(tmp_path)
+    store(spark, root, 0, ALARMS)
+    of_tag = lambda: table_rows(files.read_alarms_of_tag(spark, root, "b"))
+    before, own = stored(spark, root), of_tag()
+    files.merge_alarm_store(spark, root, buckets=7)
+    assert stored(spark, root) == before and of_tag() == own
+    store(spark, root, 1, ALARMS)  # in two buckets again
+    assert sum(of_tag().values()) == 4
+    files.merge_alarm_store(spark, root, buckets=3)
+    assert sum(of_tag().values()) == 4 and sum(stored(spark, root).values()) == 10
+    assert all(len(tags) == 1 for tags in merged_files(spark, root).values())
 
 
 def test_later_and_replayed_batches(spark, tmp_path):
@@ -84,5 +98,5 @@ def test_unfinished_batches_wait_and_an_empty_store_stays_empty(spark, tmp_path)
     store(spark, root, 1, ALARMS)
     os.remove(os.path.join(files.batch_path(root, files.ALARM_STORE, 1), "_SUCCESS"))
     files.merge_alarm_store(spark, root, buckets=2)
-    assert files._last_merge(spark, root)[2] == [0]
+    assert files._last_merge(spark, root)[2:] == (0, 0)
     assert sum(stored(spark, root).values()) == 10

@@ -10,7 +10,8 @@ repeated after a restart. Readers see all batches as one partitioned table.
 
   - ``alarm_store`` (default): hash buckets of the tag, rows sorted by tag,
     so a batch writes a bounded number of files however many tags alarm, and
-    reading one tag touches one bucket and skips row groups by tag range. Its
+    reading one tag touches one bucket and skips row groups by tag range. Each
+    folder tells the number of buckets, so that can change as the store grows. Its
     many small files can be merged (see ``merge_alarm_store``);
   - ``alarm_data``: one folder per tag (``tagName=<tag>``), each tag's
     snapshots a collection of their own, with one file per batch, so use it
@@ -27,7 +28,7 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,10 +98,13 @@ def kafka_verdict_writer(bootstrap_servers: str, topic: str):
     return write
 
 
-def tag_bucket(tag, buckets: int = DEFAULT_BUCKETS):
-    """The alarm store bucket of a tag (a column or a literal tag)."""
-    col = F.lit(tag) if isinstance(tag, str) else tag
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+def tag_bucket(tag: Column, buckets: Column) -> Column:
+    """The alarm store bucket of a tag."""
+    return F.pmod(F.xxhash64(tag), buckets).cast("int")
+
+
+def in_buckets(alarms: DataFrame, buckets: int) -> DataFrame:
+    return alarms.withColumns({"buckets": F.lit(buckets), "tag_bucket": tag_bucket(F.col("tagName"), F.lit(buckets))})
 
 
 def spread_hot_tags(df: DataFrame, partitions: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -156,9 +160,8 @@ def write_alarm_snapshots(
         entry = alarms.sparkSession.range(1, numPartitions=1).select(write_id)
         entry.write.mode("overwrite").parquet(batch_path(root, ALARM_DATA_WRITES, batch_id))
         return
-    out = out.withColumn("tag_bucket", tag_bucket(F.col("tagName"), buckets))
-    out = out.hint("rebalance", "tag_bucket").sortWithinPartitions("tag_bucket", "tagName")
-    out.write.mode("overwrite").partitionBy("tag_bucket").parquet(batch_path(root, ALARM_STORE, batch_id))
+    out = in_buckets(out, buckets).hint("rebalance", "tag_bucket").sortWithinPartitions("tag_bucket", "tagName")
+    out.write.mode("overwrite").partitionBy("buckets", "tag_bucket").parquet(batch_path(root, ALARM_STORE, batch_id))
 
 
 def write_quarantine(rejects: DataFrame, root: str, batch_id: int) -> None:
@@ -225,36 +228,40 @@ BUCKETED_SCHEMA = T.StructType(
         T.StructField("dataTime", T.LongType()),
         T.StructField("value", T.DoubleType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("buckets", T.IntegerType()),
         T.StructField("tag_bucket", T.IntegerType()),
     ]
 )
 
 
-MERGE_COLUMNS = "merge int, folder string, batches array<bigint>"
+MERGE_COLUMNS = "merge int, folder string, first_batch bigint, last_batch bigint"
 MERGED_SCHEMA = T.StructType([f for f in BUCKETED_SCHEMA.fields if f.name != "batch_id"])
 
 
-def _last_merge(spark: SparkSession, root: str) -> tuple[int, str | None, list[int]]:
-    """Number, folder and batches of the latest merge of the bucketed store; zero, none and no batches before the first."""
-    merges = _read(spark, T.StructType.fromDDL(MERGE_COLUMNS), "parquet", os.path.join(root, MERGES))
-    last = merges.orderBy(F.desc("merge")).first()
-    return (last["merge"], last["folder"], last["batches"]) if last else (0, None, [])
+def _last_merge(spark: SparkSession, root: str) -> Row | None:
+    """The latest merge of the bucketed store, which covers all batches from its first to its last."""
+    return _read(spark, T.StructType.fromDDL(MERGE_COLUMNS), "parquet", os.path.join(root, MERGES)).orderBy(F.desc("merge")).first()
+
 
+def _since(stored: DataFrame, merge: Row | None) -> DataFrame:
+    return stored if merge is None else stored.where(~F.col("batch_id").between(merge["first_batch"], merge["last_batch"]))
 
-def _bucketed_alarms(spark: SparkSession, root: str, batches: list[int] | None = None) -> DataFrame:
-    """The latest merge and the batches stored since, all or those named."""
-    _, folder, covered = _last_merge(spark, root)
-    stored = _of_batches(_read(spark, BUCKETED_SCHEMA, "parquet", os.path.join(root, ALARM_STORE)), batches)
-    if folder is None:
-        return stored.drop("batch_id")
-    merged = _read(spark, MERGED_SCHEMA, "parquet", os.path.join(root, MERGED, folder))
-    return stored.where(~F.col("batch_id").isin(covered)).drop("batch_id").unionByName(merged)
+
+def _bucketed_alarms(spark: SparkSession, root: str, upto: tuple[int, int] | None = None) -> DataFrame:
+    """The latest merge and the batches stored since, all or those in the range ``upto``."""
+    merge = _last_merge(spark, root)
+    stored = _since(_read(spark, BUCKETED_SCHEMA, "parquet", os.path.join(root, ALARM_STORE)), merge)
+    stored = (stored if upto is None else stored.where(F.col("batch_id").between(*upto))).drop("batch_id")
+    if merge is None:
+        return stored
+    return stored.unionByName(_read(spark, MERGED_SCHEMA, "parquet", os.path.join(root, MERGED, merge["folder"])))
 
 
 def merge_alarm_store(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge the bucketed store's files into one for each bucket, sorted by tag.
 
-    Every snapshot stays as it was stored, repeats included. The merged files go
+    Every snapshot stays as it was stored, repeats included, whatever the number of
+    buckets was until now. Choose one that keeps a bucket small enough for one task. The merged files go
     to a folder of their own, and a one-row entry in the log of merges then makes
     readers use them in place of the batches they cover. A merge that breaks off
     before that changes nothing, and a covered batch that the service replays is
@@ -266,17 +273,20 @@ def merge_alarm_store(spark: SparkSession, root: str, buckets: int = DEFAULT_BUC
     earlier merges are no longer read by new queries and can be deleted. One
     number for each batch reaches the driver.
     """
-    number, _, covered = _last_merge(spark, root)
-    stored = _read(spark, BUCKETED_SCHEMA, "parquet", os.path.join(root, ALARM_STORE))
-    new = sorted(r["batch_id"] for r in stored.where(~F.col("batch_id").isin(covered)).select("batch_id").distinct().collect())
+    merge = _last_merge(spark, root)
+    stored = _since(_read(spark, BUCKETED_SCHEMA, "parquet", os.path.join(root, ALARM_STORE)), merge)
+    new = sorted(r["batch_id"] for r in stored.select("batch_id").distinct().collect())
     # The service counts batches up and retries count down, so only the outermost can be unfinished.
     new = [b for b in new if b not in (new[0], new[-1]) or is_complete(spark, batch_path(root, ALARM_STORE, b))]
     if not new:
         return
+    ends = new if merge is None else [*new, merge["first_batch"], merge["last_batch"]]
+    covered = min(ends), max(ends)
     folder = uuid.uuid4().hex
-    alarms = _bucketed_alarms(spark, root, new).repartitionById(buckets, "tag_bucket").sortWithinPartitions("tag_bucket", "tagName")
-    alarms.write.partitionBy("tag_bucket").parquet(os.path.join(root, MERGED, folder))
-    entry = spark.createDataFrame([(number + 1, folder, covered + new)], MERGE_COLUMNS)
+    alarms = in_buckets(_bucketed_alarms(spark, root, covered), buckets)
+    alarms = alarms.repartitionById(buckets, "tag_bucket").sortWithinPartitions("tag_bucket", "tagName")
+    alarms.write.partitionBy("buckets", "tag_bucket").parquet(os.path.join(root, MERGED, folder))
+    entry = spark.createDataFrame([(merge["merge"] + 1 if merge else 1, folder, *covered)], MERGE_COLUMNS)
     entry.coalesce(1).write.mode("append").parquet(os.path.join(root, MERGES))
 
 
@@ -299,18 +309,14 @@ def read_alarm_store(spark: SparkSession, root: str, layout: str = BUCKETED) ->
     return df.select("tagName", "rule", "dataTime", "value")
 
 
-def read_alarms_of_tag(
-    spark: SparkSession, root: str, tag: str, layout: str = BUCKETED, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def read_alarms_of_tag(spark: SparkSession, root: str, tag: str, layout: str = BUCKETED) -> DataFrame:
     """The alarm snapshots stored for exactly ``tag``; only its folder or bucket is read."""
     if layout == PER_TAG:
         df = _alarms_per_tag(spark, root)
-        return df.where(F.col("tagName") == tag).select("tagName", "rule", "dataTime", "value")
-    df = _bucketed_alarms(spark, root)
-    # The bucket of a literal tag folds to a constant, so only its folders are listed.
-    return df.where((F.col("tag_bucket") == tag_bucket(tag, buckets)) & (F.col("tagName") == tag)).select(
-        "tagName", "rule", "dataTime", "value"
-    )
+    else:
+        # Both columns come from folder names, so other buckets are never opened.
+        df = _bucketed_alarms(spark, root).where(F.col("tag_bucket") == tag_bucket(F.lit(tag), F.col("buckets")))
+    return df.where(F.col("tagName") == tag).select("tagName", "rule", "dataTime", "value")
 
 
 def read_quarantine(spark: SparkSession, root: str, batches: list[int] | None = None) -> DataFrame:

@@ -151,6 +151,8 @@ class AlarmService:
     result_writer: Callable[[DataFrame, int], None] | None = None
     alarm_writer: Callable[[DataFrame, int], None] | None = None
     alarm_layout: str = files.BUCKETED
+    #: Buckets of the alarm store in the bucketed layout.
+    alarm_buckets: int = files.DEFAULT_BUCKETS
     #: The consumer group for which each batch, once its outputs are written, adds its positions to the commit log.
     group_id: str | None = None
     #: The whole commit log; without it, what runs at ``output_root`` added to it.
@@ -181,7 +183,7 @@ class AlarmService:
             if self.alarm_writer is not None:
                 self.alarm_writer(alarms, batch_id)
             else:
-                files.write_alarm_snapshots(alarms, self.output_root, batch_id, layout=self.alarm_layout)
+                files.write_alarm_snapshots(alarms, self.output_root, batch_id, self.alarm_layout, self.alarm_buckets)
             rejects = evaluated.where(F.col("reason").isNotNull()).select(
                 F.when(F.col("tagName").isNull(), F.lit("decode")).otherwise(F.lit("evaluate"))
                 .alias("stage"),
