@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from tests.helpers import table_rows
 from tests.test_streams import message, store_rows, ts, write_table
 from vigil import schemas
 from vigil.plans import batch, streams
@@ -59,3 +60,19 @@ def test_each_tag_has_one_location_over_all_batches(spark, folder, tmp_path):
     locations = [name for name in os.listdir(tmp_path / files.ALARM_DATA) if "=" in name]
     assert sorted(locations) == ["tagName=0007", "tagName=a%2Fb"]
     assert rows(files.read_alarm_store(spark, str(tmp_path), files.PER_TAG)) == sorted(ALARMS * 2)
+
+
+def test_tag_locations_on_a_mounted_file_system_and_elsewhere_hold_the_same_alarms(spark, tmp_path):
+    tags = ["a/b", "a:b", "%41", "x=y", " lead", "trail ", "测点", "Tag", "tag", "0007", "'[{^\"#*?\\", "\x01\x7f"]
+    alarms = spark.createDataFrame([(t, "x>1", i, v) for t in tags for i, v in ((1, 2.0), (1, 2.0), (None, None))], "tagName string, rule string, dataTime bigint, value double")
+    (tmp_path / "other").mkdir()
+    spark.conf.set("fs.viewfs.mounttable.plant.link./store", f"file:{tmp_path}/other")
+    roots = str(tmp_path / "mounted"), "viewfs://plant/store"
+    for root in roots:
+        files.write_alarm_snapshots(alarms, root, 0, files.PER_TAG, rows_per_task=2)
+    mounted, other = (table_rows(files.read_alarm_store(spark, root, files.PER_TAG)) for root in roots)
+    assert mounted == other == table_rows(alarms)
+    folders = [sorted(name for name in os.listdir(tmp_path / root / files.ALARM_DATA) if "=" in name) for root in ("mounted", "other")]
+    assert folders[0] == folders[1] and len(folders[0]) == len(tags)
+    # Hadoop, which starts processes for each file that it creates, leaves a checksum file beside each.
+    assert not list((tmp_path / "mounted" / files.ALARM_DATA).glob("tagName=*/.*"))
