@@ -60,3 +60,19 @@ def test_spread_only_widens_skinny_inputs(spark):
     assert sorted(r.id for r in widened.collect()) == list(range(1000))
     wide = spark.range(1000).repartition(16)
     assert spread(wide) is wide
+
+
+def test_spread_widens_a_file_whose_rows_lie_in_one_of_many_partitions(spark, tmp_path):
+    from vigil.operators.partitioning import spread
+
+    path, setting = str(tmp_path / "ids"), "spark.sql.files.maxPartitionBytes"
+    spark.range(100_000).coalesce(1).write.parquet(path)  # one row group
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "10000")
+    try:
+        ids = spark.read.parquet(path)
+        assert ids.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        held = [r["count"] for r in spread(ids).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(held) == 100_000 and max(held) < 2 * 100_000 / len(held) and len(held) > 1
