@@ -160,3 +160,20 @@ def test_unmatched_retries_are_delivered_once(spark, folder):
     assert run() == {1: (9, None), 2: (20, None), 3: (None, False), 4: (None, True), 5: (7, None)}
     assert [r["value"] for r in files.read_alarm_store(spark, root).orderBy("value").collect()] == [8.0, 9.0]
     assert files.read_verdicts(spark, root).count() == 3
+
+
+def test_retries_are_matched_once_for_each_batch(spark, folder, monkeypatch):
+    root, calls, match = f"{folder}/retries", [], monitoring.retry_ops.originals_of
+    monkeypatch.setattr(monitoring.retry_ops, "originals_of", lambda *args: calls.append(args) or match(*args))
+    write_table(spark, folder, "rule_store", store_rows({"t": "x>6"}), schemas.RULE_STORE)
+    run = lambda: {(r["msg_partition"], r["msg_offset"], r["original_offset"], r["isAlarm"]) for r in monitoring.retried_readings(spark, folder, root=root).collect()}
+    add = lambda *rows: write_table(spark, folder, "reading_messages", [(topic, p, n, ts(60 * hour), None, text) for topic, p, n, hour, text in rows], schemas.MESSAGES)
+    # Batches without a message of the two topics, and with messages made up so that none can be decoded.
+    add(("other", 0, 1, 99, message("t", 7.0)))
+    assert run() == set() and len(calls) == 1
+    add((RETRY_TOPIC, 0, 1, 99, "{"), (TOPIC, 0, 2, 99, None), (RETRY_TOPIC, 0, 3, 99, message("", 7.0)))
+    assert run() == set()
+    add((TOPIC, 0, 4, 1, message("t", 7.0)), (RETRY_TOPIC, 0, 5, 2, message("t", 7.0)), (RETRY_TOPIC, None, None, 3, message("t", None)), (RETRY_TOPIC, 0, 6, 50, message("t", 8.0)))
+    calls.clear()
+    assert run() == {(0, 5, 4, None), (None, None, None, None), (0, 6, None, True)}
+    assert len(calls) == 1

retried_readings: decode each message once and match retries once per batch

Symptom: one run read its readings about ten times over, put all of them in order three times to match the retries, and spent most of its time decoding.
Evidence: the filter behind the decoding was planned below it, so each message was parsed for the filter and again for its fields. Settling a batch, settling the rest and the returned rows each matched the same retries anew. For 2.5 M messages: 27,509,129 rows read, 432 MB shuffled, 1,044 CPU seconds a GB, 25 s.
Fix: messages without a reading are left out when the stored batch is read, not before it is written. Each batch matches the retries once and keeps the result for all later steps. The latest arrival is noted while a batch is written, so no scan is needed to find it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1494 -> 662 s, shuffle 4.44 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 2.55 GB, longest task 68 -> 27 s, peak JVM execution memory of a task 277 -> 201 MB; at 6 GB of input CPU 6449 -> 2987 s, shuffle 26.81 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 39.69 -> 15.37 GB, longest task 69 -> 34 s, peak JVM execution memory of a task 537 -> 449 MB; with hot keys, at 1 GB of input CPU 1524 -> 819 s, shuffle 4.44 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 2.54 GB, longest task 65 -> 28 s, peak JVM execution memory of a task 277 -> 201 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vigil import RETRY_TOPIC, TOPIC, schemas
@@ -24,7 +24,7 @@ from vigil.sources import tables as src
 from vigil.sources.topic import file_stream
 from vigil.streaming.partials import Partials
 from vigil.streaming.service import checkpoint_dir, run_until_caught_up
-from vigil.workspace import is_complete, new_run_dir
+from vigil.workspace import is_complete, new_run_dir, stored
 
 
 def _follow(messages: DataFrame, root: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -165,57 +165,61 @@ def retried_readings(
     apart = hours * silence.HOUR_US
     rules = lambda: compile_rule_set(load_rules(src.read_rule_store(spark, src.table_path(tables_dir, "rule_store"))))
 
-    def seen() -> tuple[DataFrame, DataFrame]:
-        rows = files.read_batches(spark, SEEN_SCHEMA, root, SEEN)
-        return rows.where(F.col("topic") == retry_topic), rows.where(F.col("topic") == topic)
+    def seen() -> DataFrame:
+        return files.read_batches(spark, SEEN_SCHEMA, root, SEEN).where("tagName IS NOT NULL")
 
-    def settle(batch_id: int, until_us: int | None) -> None:
+    def match() -> DataFrame:
+        """All retries so far with the readings that they repeat, kept for every step that needs them."""
+        retries, originals = seen().where(F.col("topic") == retry_topic), seen().where(F.col("topic") == topic)
+        return stored(retry_ops.originals_of(retries, originals, apart), "retried_readings")
+
+    def settle(batch_id: int, retries: DataFrame, until_us: int | None) -> None:
         """Evaluate retries that arrived by ``until_us``, repeat no reading and have no outcome yet.
 
         A call that broke off is finished by the next one with the same outcome.
         """
         path = files.batch_path(root, OUTCOMES, batch_id)
         if not is_complete(spark, path):
-            find_outcomes(batch_id, until_us).write.mode("overwrite").parquet(path)
+            known = files.read_batches(spark, OUTCOME_SCHEMA, root, OUTCOMES).where(F.col("batch_id") != batch_id)
+            due = retries if until_us is None else retries.where(F.unix_micros("broker_ts") <= until_us)
+            due = due.where("original_offset IS NULL").join(known, list(retry_ops.POSITION), "left_anti")
+            evaluate(due, rules()).write.mode("overwrite").parquet(path)
         outcome = spark.read.schema(f"{OUTCOME_SCHEMA}, rule string, tagName string, dataTime bigint, value double").parquet(path)
         files.write_verdicts(outcome.where("reason IS NULL"), root, batch_id)
         files.write_alarm_snapshots(outcome.where("isAlarm"), root, batch_id)
 
-    def find_outcomes(batch_id: int, until_us: int | None) -> DataFrame:
-        retries, originals = seen()
-        known = files.read_batches(spark, OUTCOME_SCHEMA, root, OUTCOMES).where(F.col("batch_id") != batch_id)
-        due = retries if until_us is None else retries.where(F.unix_micros("broker_ts") <= until_us)
-        due = due.join(known, list(retry_ops.POSITION), "left_anti")
-        span = due.agg(F.min(F.unix_micros("broker_ts")).alias("lo"), F.max(F.unix_micros("broker_ts")).alias("hi")).first()
-        lo, hi = span["lo"] or 0, span["hi"] or 0
-        near = originals.where(F.col("broker_ts").between(F.timestamp_micros(F.lit(lo - apart)), F.timestamp_micros(F.lit(hi + apart))))
-        return evaluate(retry_ops.originals_of(due, near, apart).where("original_offset IS NULL"), rules())
+    arrived = F.max(F.when(F.col("tagName").isNotNull(), F.unix_micros("broker_ts"))).alias("latest")
+    latest, last = seen().agg(arrived, F.max("batch_id")).first()
+    matched = None
 
     def add(batch: DataFrame, batch_id: int) -> None:
+        nonlocal latest, last, matched
         decoded = decode_messages(spread(batch.drop("msg_key")))
         columns = [c.split()[0] for c in SEEN_SCHEMA.split(", ")[:-1]]
-        decoded.where("reason IS NULL").select(columns).write.mode("overwrite").parquet(files.batch_path(root, SEEN, batch_id))
-        latest = files.read_batches(spark, SEEN_SCHEMA, root, SEEN).agg(F.unix_micros(F.max("broker_ts"))).first()[0]
+        # Messages without a reading are left out when this is read. Spark would test
+        # for them here before it decodes the messages, and so decode each one twice.
+        written = Observation()
+        decoded.select(columns).observe(written, arrived).write.mode("overwrite").parquet(files.batch_path(root, SEEN, batch_id))
+        newest = written.get["latest"]
+        if newest is not None:
+            latest, last = newest if latest is None else max(latest, newest), batch_id
         if latest is not None:
-            settle(batch_id, latest - apart)
+            matched = match()
+            settle(batch_id, matched, latest - apart)
 
     _follow(_stream(spark, tables_dir, None).where(F.col("topic").isin(topic, retry_topic)), root, add)
-    last = files.read_batches(spark, SEEN_SCHEMA, root, SEEN).agg(F.max("batch_id")).first()[0]
+    matched = match() if matched is None else matched
     # What is left at the end of a run gets a number of its own, which no batch has.
-    settle(-1 - (last or 0), None)
+    settle(-1 - (last or 0), matched, None)
     outcomes = files.read_batches(spark, OUTCOME_SCHEMA, root, OUTCOMES).drop("batch_id").dropDuplicates(list(retry_ops.POSITION))
     alone = F.col("original_offset").isNull()
-    return (
-        retry_ops.originals_of(*seen(), apart)
-        .join(outcomes, list(retry_ops.POSITION), "left")
-        .select(
-            *retry_ops.POSITION,
-            "tagName",
-            "dataTime",
-            "value",
-            "original_partition",
-            "original_offset",
-            F.when(alone, F.col("isAlarm")).alias("isAlarm"),
-            F.when(alone, F.col("reason")).alias("reason"),
-        )
+    return matched.join(outcomes, list(retry_ops.POSITION), "left").select(
+        *retry_ops.POSITION,
+        "tagName",
+        "dataTime",
+        "value",
+        "original_partition",
+        "original_offset",
+        F.when(alone, F.col("isAlarm")).alias("isAlarm"),
+        F.when(alone, F.col("reason")).alias("reason"),
     )
