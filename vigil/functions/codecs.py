write_results: work out each field of a message once while decoding

Symptom: nearly all the time of a run goes into decoding the messages.
Evidence: the plan reads the messages once, and all outputs use one kept evaluation. But the decoding worked out the tag, time and value anew in each condition that names them, with their patterns and decimal numbers. For 2.5 M messages: 572 CPU seconds a GB, 44 s of task time in the decoding stage, 4,706,212 rows read.
Fix: the fields are columns of their own before the conditions use them, and whole numbers are no longer turned into decimals first. All queries that decode messages gain from this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 976 -> 744 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 7.61 -> 7.61 GB, longest task 60 -> 43 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 4122 -> 2938 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 45.73 -> 45.73 GB, longest task 65 -> 49 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 906 -> 695 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 7.57 GB, longest task 54 -> 39 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -71,24 +71,33 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
         end.alias("_end"),
     )
     j = F.col("_j")["m"]
-    dt, v, tag = j["dataTime"], j["value"], _as_spelled(F.col("message"), j["tagName"])
-    dt_long = _whole_number(dt)
-    malformed = (
+    broken = (
         F.col("message").isNull()
         | j.isNull()
         | F.col("_j")["_corrupt_record"].isNotNull()
         | ~F.col("_j")["end"].eqNullSafe(F.col("_end"))
-        | (dt.isNotNull() & dt_long.isNull())
-        | (v.isNotNull() & ~v.rlike(NUMBER_TEXT))
+        | (j["value"].isNotNull() & ~j["value"].rlike(NUMBER_TEXT))
     )
+    # The conditions below name each of these several times; as columns they are worked out once.
+    fields = parsed.select(
+        *passthrough,
+        "message",
+        broken.alias("_broken"),
+        _as_spelled(F.col("message"), j["tagName"]).alias("_tag"),
+        j["dataTime"].alias("_time_text"),
+        _whole_number(j["dataTime"]).alias("_time"),
+        j["value"].alias("_value"),
+    )
+    tag, time = F.col("_tag"), F.col("_time")
+    malformed = F.col("_broken") | (F.col("_time_text").isNotNull() & time.isNull())
     reason = F.when(malformed, F.lit(MALFORMED)).when(tag.isNull() | (tag == ""), F.lit(MISSING_TAG))
     ok = reason.isNull()
-    return parsed.select(
+    return fields.select(
         *passthrough,
         "message",
         F.when(ok, tag).alias("tagName"),
-        F.when(ok, F.coalesce(dt_long, F.lit(0).cast("bigint"))).alias("dataTime"),
-        F.when(ok, v.try_cast("double")).alias("value"),
+        F.when(ok, F.coalesce(time, F.lit(0).cast("bigint"))).alias("dataTime"),
+        F.when(ok, F.col("_value").try_cast("double")).alias("value"),
         reason.alias("reason"),
     )
 
@@ -98,7 +107,8 @@ def _whole_number(text: Column) -> Column:
     exact = text.try_cast("decimal(38,18)")
     # Digits beyond the decimal's places would be rounded away; the double still shows them.
     whole = (exact == F.floor(exact)) & (exact.cast("double") == text.try_cast("double"))
-    return F.when(text.rlike(JSON_NUMBER_TEXT) & whole, F.coalesce(text.try_cast("bigint"), exact.try_cast("bigint")))
+    # Plain whole numbers, the usual case, need no decimals.
+    return F.when(text.rlike(JSON_NUMBER_TEXT), F.coalesce(text.try_cast("bigint"), F.when(whole, exact.try_cast("bigint"))))
 
 
 def _as_spelled(message: Column, tag: Column) -> Column:
