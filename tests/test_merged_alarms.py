@@ -100,3 +100,27 @@ def test_unfinished_batches_wait_and_an_empty_store_stays_empty(spark, tmp_path)
     files.merge_alarm_store(spark, root, buckets=2)
     assert files._last_merge(spark, root)[2:] == (0, 0)
     assert sum(stored(spark, root).values()) == 10
+
+
+def test_batches_are_found_without_reading_their_snapshots(spark, tmp_path):
+    root = str(tmp_path)
+    store(spark, root, 0, ALARMS)
+    store(spark, root, -1, ALARMS)
+    store(spark, root, 1, ALARMS[:0])
+    for name in spark.read.parquet(files.batch_path(root, files.ALARM_STORE, -1)).inputFiles():
+        with open(name.removeprefix("file://"), "wb") as file:
+            file.write(b"made up for the test: no Parquet")
+    assert sorted(files._finished_batches(spark, root)) == [-1, 0, 1]
+
+
+def test_batches_without_alarms_start_no_merge(spark, tmp_path):
+    root = str(tmp_path)
+    store(spark, root, 0, ALARMS[:0])
+    files.merge_alarm_store(spark, root, buckets=2)
+    assert files._last_merge(spark, root) is None
+    store(spark, root, 1, ALARMS)
+    files.merge_alarm_store(spark, root, buckets=2)
+    merge = files._last_merge(spark, root)
+    store(spark, root, 2, ALARMS[:0])
+    files.merge_alarm_store(spark, root, buckets=2)
+    assert files._last_merge(spark, root) == merge and sum(stored(spark, root).values()) == 5
